@@ -53,13 +53,13 @@ def weekly_top_cities(readings: DataFrame, as_of, k: int = 5) -> DataFrame:
     """The ``k`` cities with the highest peak AQI since Monday 00:00 UTC of ``as_of``'s week.
 
     Cities without any non-null value sort first (NULL peak), then by peak
-    descending and city ascending.  Columns ``city, max_aqi``.
+    descending and city ascending (NULL city last).  Columns ``city, max_aqi``.
     """
     return (
         readings.where(F.col(TS) >= ts_lit(week_start(as_of)))
         .groupBy("city")
         .agg(F.max("aqi").alias("max_aqi"))
-        .orderBy(F.desc_nulls_first("max_aqi"), F.asc_nulls_first("city"))
+        .orderBy(F.desc_nulls_first("max_aqi"), F.asc_nulls_last("city"))
         .limit(k)
     )
 

@@ -24,7 +24,7 @@ from smogwatch.sources import tables
 # history, after the poller started landing responses.
 AS_OF = "2025-03-28 10:30:00"
 # The two cities the comparison panel opens with.
-COMPARE_PAIR = ("Mu. Chiang Lamphan", "Nakhon Thepkhiri")
+COMPARE_PAIR = ("Lomrakwan", "Ko Chaiyaimon")
 # Period scanned for hourly gaps: the whole first quarter of 2025.
 HISTORY_START = "2025-01-01 00:00:00"
 HISTORY_END = "2025-04-01 00:00:00"
