@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from smogwatch.functions.clock import day_start, to_instant, ts_lit, use_utc
 from smogwatch.operators import alerts, backfill, ingest, quality, reports, rollup
+from smogwatch.plans import dashboard
 from smogwatch.sources import tables
 
 # Reporting instant of the bundled runs: a Friday morning inside the stored
@@ -294,3 +295,37 @@ def refreshed_after_backfill(spark, tables_dir, as_of=AS_OF, hours_back=12):
 
 def missing_hours_history(spark, tables_dir, start=HISTORY_START, end=HISTORY_END):
     return backfill.missing_hours_history(_locations(spark, tables_dir), _readings(spark, tables_dir), start, end)
+
+
+# Nightly maintenance ---------------------------------------------------------
+
+def maintenance_report(spark, tables_dir, as_of=AS_OF):
+    """Report rows of the nightly run: checks before removal, then rollup and gate on de-duplicated rows.
+
+    The rollup and the gate only look at ``as_of``'s day and last hour, and
+    the key includes the instant, so each de-duplicates just its own slice.
+    """
+    readings = _readings(spark, tables_dir)
+    day = _today(as_of)
+    checks = quality.validation_report(readings, as_of)
+    ts = F.col("timestamp_utc")
+    day_rows = quality.dedup_readings(
+        readings.where((ts >= ts_lit(day_start(day))) & (ts < ts_lit(day_start(day + dt.timedelta(days=1)))))
+    )
+    written = rollup.daily_city_avg(day_rows, day).agg(F.count(F.lit(1)).cast("long").alias("observed"))
+    recent = quality.dedup_readings(readings.where(ts >= ts_lit(to_instant(as_of) - dt.timedelta(hours=1))))
+    gate = alerts.gate_counts(recent, as_of)
+    return (
+        checks.unionByName(written.select(F.lit("rollup").alias("check"), "observed", F.lit(True).alias("passed")))
+        .unionByName(gate.select(F.lit("breaches").alias("check"), F.col("breaches").alias("observed"), "passed"))
+    )
+
+
+def dashboard_refresh(spark, tables_dir, as_of=AS_OF):
+    """Every dashboard dataset for one ``as_of``, as (panel, rows) counts of one job.
+
+    The panels share one pinned scan of the readings the dashboard needs
+    (everything, since the history panel lists all rows), and each panel is
+    computed from it; the result lists how many rows each panel holds.
+    """
+    return dashboard.refresh_counts(_readings(spark, tables_dir), as_of, COMPARE_PAIR)
