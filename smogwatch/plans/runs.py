@@ -20,6 +20,7 @@ from smogwatch.functions.clock import day_start, to_instant, ts_lit, use_utc
 from smogwatch.operators import alerts, backfill, ingest, quality, reports, rollup
 from smogwatch.plans import dashboard
 from smogwatch.sources import tables
+from smogwatch.sources.fetch import fetch_responses as fetch
 
 # Reporting instant of the bundled runs: a Friday morning inside the stored
 # history, after the poller started landing responses.
@@ -329,3 +330,9 @@ def dashboard_refresh(spark, tables_dir, as_of=AS_OF):
     computed from it; the result lists how many rows each panel holds.
     """
     return dashboard.refresh_counts(_readings(spark, tables_dir), as_of, COMPARE_PAIR)
+
+
+def fetch_responses(spark, tables_dir, base_url=API_URL, transport=None, pause_s=0.0):
+    """Fetch every location's current AQI; without a configured transport the calls report an error."""
+    requests = ingest.build_requests(_locations(spark, tables_dir), base_url)
+    return fetch(requests, transport, pause_s)
