@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from smogwatch import schemas
 from smogwatch.functions.clock import to_day, to_instant, use_utc
-from smogwatch.operators import alerts, backfill, ingest, quality, rollup
+from smogwatch.operators import alerts, ingest, quality, rollup
+from smogwatch.operators import backfill as slots
 from smogwatch.sources import store
 from smogwatch.sources.checkpoint import pin
 from smogwatch.sources.tables import read_landed_responses, read_locations, read_responses
@@ -204,14 +205,14 @@ def backfill(spark: SparkSession, locations_path: str, responses_path: str, stor
     readings = _readings(spark, store_root)
     locations = read_locations(spark, locations_path)
     snap = ingest.current_snapshot(locations, read_responses(spark, responses_path), as_of)
-    outcomes = pin(backfill.backfill_plan(locations, readings, snap, as_of, hours_back))
+    outcomes = pin(slots.backfill_plan(locations, readings, snap, as_of, hours_back))
     base = ingest.max_seq(readings)
     located = spark.read.schema(schemas.LOCATIONS).parquet(locations_path).select(
         "city", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
-    hours = backfill.slot_hours(as_of, hours_back)
+    hours = slots.slot_hours(as_of, hours_back)
     first = hours[0]
-    inserted = backfill.inserted_rows(outcomes).join(located, "city")
+    inserted = slots.inserted_rows(outcomes).join(located, "city")
     slot_no = ((F.unix_seconds(F.col(TS)) - F.lit(int((first - dt.datetime(1970, 1, 1)).total_seconds()))) / 3600).cast("long")
     numbered = ingest.with_landing_seq(located, inserted, base).withColumn(
         "ingest_seq", F.lit(base + 1) + (F.col("ingest_seq") - F.lit(base + 1)) * F.lit(hours_back) + slot_no
@@ -224,7 +225,7 @@ def backfill_and_refresh(spark: SparkSession, locations_path: str, responses_pat
                          rollup_root: str, as_of, hours_back: int = 12) -> DataFrame:
     """Backfill, then replace in the rollup every day that received imputed rows."""
     outcomes = backfill(spark, locations_path, responses_path, store_root, as_of, hours_back)
-    days = [r["d"] for r in backfill.inserted_rows(outcomes).select(F.to_date(TS).alias("d")).distinct().collect()]
+    days = [r["d"] for r in slots.inserted_rows(outcomes).select(F.to_date(TS).alias("d")).distinct().collect()]
     if not days:
         return rollup.rebuild_daily_avg(_readings(spark, store_root).limit(0))
     readings = _readings(spark, store_root)

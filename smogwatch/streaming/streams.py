@@ -131,7 +131,13 @@ def stream_latest_by_city(responses: DataFrame) -> DataFrame:
 # Readings feeds --------------------------------------------------------------
 
 def stream_dedup(readings: DataFrame, delay: str = LATE_BOUND) -> DataFrame:
-    """Drop repeated ``(city, timestamp_utc)`` keys as they arrive; state is kept for ``delay``."""
+    """Drop repeated ``(city, timestamp_utc)`` keys as they arrive; state is kept for ``delay``.
+
+    A key is remembered until the watermark (latest instant seen minus
+    ``delay``) passes it.  Rows arriving later than that cannot be checked
+    against evicted keys and are left out of this stream; they stay in the
+    stored table, where the nightly purge handles them.
+    """
     return readings.withWatermark(TS, delay).dropDuplicates(["city", TS])
 
 
