@@ -54,12 +54,15 @@ def outcome_col(status: str = "status_code") -> Column:
 def classify(df: DataFrame, body: str = "body", status: str = "status_code") -> DataFrame:
     """Add ``outcome`` and ``aqi`` (set only for ``ok``) to a responses DataFrame.
 
-    The variant is materialised in its own projection so the JSON is parsed
-    once per row even though several expressions read it.
+    The body is parsed once per row in its own projection.  Outcome and value
+    are then produced together by a one-row generator: the optimizer does not
+    push a later filter on ``outcome`` below a generator, so routing rows to
+    ``ok`` does not re-parse the JSON inside the filter.
     """
-    return (
-        with_payload(df, body)
-        .withColumn("outcome", outcome_col(status))
-        .withColumn("aqi", F.when(F.col("outcome") == OK, payload_aqi()).cast("int"))
-        .drop("_aqi_v")
+    parsed = with_payload(df, body)
+    ok = F.col(status) == 200
+    result = F.struct(
+        outcome_col(status).alias("outcome"),
+        F.when(ok, payload_aqi()).cast("int").alias("aqi"),
     )
+    return parsed.select(*[F.col(c) for c in df.columns], F.inline(F.array(result)))

@@ -141,14 +141,16 @@ def first_per_key(batch: DataFrame) -> DataFrame:
     )
 
 
-def new_keys(batch: DataFrame, readings: DataFrame) -> DataFrame:
+def new_keys(batch: DataFrame, readings: DataFrame, bounds_from: DataFrame | None = None) -> DataFrame:
     """Batch rows whose exact ``(city, timestamp_utc)`` key is not stored.
 
-    The stored side is cut to the batch's time range first (the range is one
-    small aggregate), so the anti join reads only the stored days the batch
-    touches.
+    The stored side is cut to the batch's time range first (one small
+    aggregate over ``bounds_from``, by default the batch itself; pass the
+    unparsed input to avoid evaluating the batch twice), so the anti join
+    reads only the stored days the batch touches.
     """
-    bounds = batch.agg(
+    source = bounds_from if bounds_from is not None else batch
+    bounds = source.agg(
         F.min(TS).cast("string").alias("lo"), F.max(TS).cast("string").alias("hi")
     ).first()
     if bounds is None or bounds["lo"] is None:

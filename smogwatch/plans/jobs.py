@@ -77,7 +77,7 @@ def insert_if_absent(spark: SparkSession, responses_path: str, store_root: str)
     first = batch.groupBy("city", TS).agg(
         F.min_by(F.struct("aqi", "_file", "_row"), "request_id").alias("_w")
     ).select("city", TS, "_w.*")
-    new = ingest.new_keys(first, readings)
+    new = ingest.new_keys(first, readings, bounds_from=landed)
     rows = pin(ingest.with_landing_seq(landed, new, ingest.max_seq(readings))
                .select("ingest_seq", "city", "aqi", TS))
     store.append_readings(rows, store_root)

@@ -254,8 +254,9 @@ def readings_after_append(spark, tables_dir):
 def insert_if_absent(spark, tables_dir):
     """Accepted responses whose key is not stored yet: the rows the insert appends."""
     readings = _readings(spark, tables_dir)
-    batch = ingest.first_per_key(ingest.accepted_batch(_responses(spark, tables_dir)))
-    return ingest.new_keys(batch, readings).select("city", "aqi", "timestamp_utc")
+    responses = _responses(spark, tables_dir)
+    batch = ingest.first_per_key(ingest.accepted_batch(responses))
+    return ingest.new_keys(batch, readings, bounds_from=responses).select("city", "aqi", "timestamp_utc")
 
 
 def gate_after_ingest(spark, tables_dir, as_of=AS_OF, threshold=150, hours=1):

@@ -114,7 +114,7 @@ def stream_ingest(spark: SparkSession, responses_path: str, store_root: str, qua
             .select("city", TS, "_w.*")
         )
         readings = store.read_store(spark, store_root)
-        new = ingest.new_keys(first, readings)
+        new = ingest.new_keys(first, readings, bounds_from=batch)
         rows = ingest.with_landing_seq(batch, new, ingest.max_seq(readings)).select("ingest_seq", "city", "aqi", TS)
         store.append_readings(pin(rows), store_root)
 
