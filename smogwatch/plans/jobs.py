@@ -29,9 +29,9 @@ class CheckFailed(RuntimeError):
     """A data check failed; the job's writes were kept."""
 
 
-def _readings(spark: SparkSession, root: str) -> DataFrame:
+def _readings(spark: SparkSession, root: str, since=None, until=None) -> DataFrame:
     use_utc(spark)
-    return store.read_store(spark, root)
+    return store.read_store(spark, root, since=since, until=until)
 
 
 def _strict_fail(report: DataFrame, strict: bool, what: str) -> None:
@@ -49,18 +49,18 @@ def ingest_poll(spark: SparkSession, responses_path: str, store_root: str) -> Da
     New ``ingest_seq`` values are above every stored one and follow landing
     order.  No duplicate check is made (see ``insert_if_absent``).
     """
-    readings = _readings(spark, store_root)
+    use_utc(spark)
     landed = read_landed_responses(spark, responses_path)
-    rows = pin(ingest.appended_rows(landed, ingest.max_seq(readings)))
+    rows = pin(ingest.appended_rows(landed, store.max_stored_seq(spark, store_root)))
     store.append_readings(rows, store_root)
     return ingest.ingest_outcomes(read_responses(spark, responses_path))
 
 
 def append_readings(spark: SparkSession, responses_path: str, store_root: str) -> DataFrame:
     """Append accepted responses without a duplicate check; returns the appended rows."""
-    readings = _readings(spark, store_root)
+    use_utc(spark)
     landed = read_landed_responses(spark, responses_path)
-    rows = pin(ingest.appended_rows(landed, ingest.max_seq(readings)))
+    rows = pin(ingest.appended_rows(landed, store.max_stored_seq(spark, store_root)))
     store.append_readings(rows, store_root)
     return rows
 
@@ -71,14 +71,15 @@ def insert_if_absent(spark: SparkSession, responses_path: str, store_root: str)
     Within the batch the smallest ``request_id`` of a key wins.  Stored rows
     are never changed, and a second run appends nothing.
     """
-    readings = _readings(spark, store_root)
+    use_utc(spark)
     landed = read_landed_responses(spark, responses_path)
+    readings = store.read_store_near(spark, store_root, landed)
     batch = ingest.accepted_batch(landed)
     first = batch.groupBy("city", TS).agg(
         F.min_by(F.struct("aqi", "_file", "_row"), "request_id").alias("_w")
     ).select("city", TS, "_w.*")
     new = ingest.new_keys(first, readings, bounds_from=landed)
-    rows = pin(ingest.with_landing_seq(landed, new, ingest.max_seq(readings))
+    rows = pin(ingest.with_landing_seq(landed, new, store.max_stored_seq(spark, store_root))
                .select("ingest_seq", "city", "aqi", TS))
     store.append_readings(rows, store_root)
     return rows.select("city", "aqi", TS)
@@ -107,7 +108,7 @@ def current_snapshot(spark: SparkSession, locations_path: str, responses_path: s
 def alert_gate(spark: SparkSession, store_root: str, as_of, threshold: int = 150, hours: int = 1,
                alerts_path: str | None = None, strict: bool = True) -> DataFrame:
     """Count breaches of the last ``hours``; append one message per breach to ``alerts_path``."""
-    readings = _readings(spark, store_root)
+    readings = _readings(spark, store_root, since=(to_instant(as_of) - dt.timedelta(hours=hours)).date())
     if alerts_path is not None:
         store.write_table(alerts.alert_messages(readings, as_of, threshold, hours), alerts_path)
     gate = pin(alerts.gate_counts(readings, as_of, threshold, hours))
@@ -162,7 +163,7 @@ def validate_and_clean(spark: SparkSession, store_root: str, as_of, strict: bool
 def refresh_daily_avg(spark: SparkSession, store_root: str, rollup_root: str, day) -> DataFrame:
     """Recompute one day of the rollup and replace that day in the rollup store."""
     day = to_day(day)
-    fresh = pin(rollup.daily_city_avg(_readings(spark, store_root), day))
+    fresh = pin(rollup.daily_city_avg(_readings(spark, store_root, since=day, until=day), day))
     store.replace_days(spark, rollup_root, fresh.select("city", "avg_aqi", "date"), [day])
     return fresh
 
@@ -202,15 +203,15 @@ def backfill(spark: SparkSession, locations_path: str, responses_path: str, stor
     with the same ``as_of`` finds the slots stored and inserts nothing.
     """
     use_utc(spark)
-    readings = _readings(spark, store_root)
+    hours = slots.slot_hours(as_of, hours_back)
+    readings = _readings(spark, store_root, since=hours[0].date(), until=hours[-1].date())
     locations = read_locations(spark, locations_path)
     snap = ingest.current_snapshot(locations, read_responses(spark, responses_path), as_of)
     outcomes = pin(slots.backfill_plan(locations, readings, snap, as_of, hours_back))
-    base = ingest.max_seq(readings)
+    base = store.max_stored_seq(spark, store_root)
     located = spark.read.schema(schemas.LOCATIONS).parquet(locations_path).select(
         "city", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
-    hours = slots.slot_hours(as_of, hours_back)
     first = hours[0]
     inserted = slots.inserted_rows(outcomes).join(located, "city")
     slot_no = ((F.unix_seconds(F.col(TS)) - F.lit(int((first - dt.datetime(1970, 1, 1)).total_seconds()))) / 3600).cast("long")
@@ -228,7 +229,7 @@ def backfill_and_refresh(spark: SparkSession, locations_path: str, responses_pat
     days = [r["d"] for r in slots.inserted_rows(outcomes).select(F.to_date(TS).alias("d")).distinct().collect()]
     if not days:
         return rollup.rebuild_daily_avg(_readings(spark, store_root).limit(0))
-    readings = _readings(spark, store_root)
+    readings = _readings(spark, store_root, since=min(days), until=max(days))
     in_days = F.to_date(F.col(TS)).isin(days)
     fresh = pin(rollup.rebuild_daily_avg(readings.where(in_days)))
     store.replace_days(spark, rollup_root, fresh.select("city", "avg_aqi", "date"), days)

@@ -21,6 +21,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from smogwatch import schemas
 from smogwatch.functions.clock import to_day, utc_date
@@ -82,9 +83,34 @@ def store_readings(readings: DataFrame, root: str) -> DataFrame:
     return stored.groupBy("date").agg(F.count(F.lit(1)).cast("long").alias("rows"))
 
 
-def read_store(spark: SparkSession, root: str, schema=schemas.READINGS) -> DataFrame:
-    """Scan a store with its declared schema (the partition column is dropped)."""
-    return read_table(spark, root, schema)
+def read_store(spark: SparkSession, root: str, schema=schemas.READINGS, since=None, until=None) -> DataFrame:
+    """Scan a store with its declared schema, optionally only the days ``since..until``.
+
+    The day bounds filter the ``date`` partition column, so Spark lists and
+    reads only those day folders; a filter on ``timestamp_utc`` alone would
+    still open every day.  The partition column is dropped from the result.
+    """
+    if since is None and until is None:
+        return read_table(spark, root, schema)
+    with_date = T.StructType(schema.fields + [T.StructField("date", T.DateType())])
+    df = spark.read.schema(with_date).parquet(root)
+    if since is not None:
+        df = df.where(F.col("date") >= F.lit(to_day(since)))
+    if until is not None:
+        df = df.where(F.col("date") <= F.lit(to_day(until)))
+    return df.select(*[f.name for f in schema.fields])
+
+
+def read_store_near(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
+    """The stored readings of the days a batch's ``timestamp_utc`` values span.
+
+    The span is one small aggregate over the batch; only those day folders
+    are read.  An empty batch reads no day.
+    """
+    row = batch.agg(F.to_date(F.min("timestamp_utc")).alias("lo"), F.to_date(F.max("timestamp_utc")).alias("hi")).first()
+    if row is None or row["lo"] is None:
+        return read_table(spark, root, schemas.READINGS).limit(0)
+    return read_store(spark, root, since=row["lo"], until=row["hi"])
 
 
 def append(df: DataFrame, root: str) -> None:
@@ -142,3 +168,32 @@ def write_table(df: DataFrame, path: str, mode: str = "append") -> None:
     """Write an unpartitioned table (quarantine, reports)."""
     _configure(df.sparkSession)
     df.write.mode(mode).parquet(path)
+
+
+def max_stored_seq(spark: SparkSession, root: str) -> int:
+    """Largest ``ingest_seq`` in a readings store (0 when empty), from Parquet footers.
+
+    The maximum is answered from each file's column statistics by the
+    DataSource V2 Parquet scan with aggregate push-down, so no data pages
+    are read however large the store is.  The two session settings this
+    needs are restored afterwards; a store whose files lack statistics falls
+    back to scanning the one column.
+    """
+    keys = ("spark.sql.sources.useV1SourceList", "spark.sql.parquet.aggregatePushdown")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    v1 = [s for s in (saved[keys[0]] or "").split(",") if s.strip() and s.strip() != "parquet"]
+    try:
+        spark.conf.set(keys[0], ",".join(v1))
+        spark.conf.set(keys[1], "true")
+        row = spark.read.schema(schemas.READINGS).parquet(root).agg(F.max("ingest_seq").alias("m")).first()
+    except Exception:
+        row = None
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    if row is None:
+        row = read_store(spark, root).agg(F.max("ingest_seq").alias("m")).first()
+    return int(row["m"]) if row and row["m"] is not None else 0

@@ -113,9 +113,9 @@ def stream_ingest(spark: SparkSession, responses_path: str, store_root: str, qua
             .agg(F.min_by(F.struct("aqi", "_file", "_row"), F.struct("_file", "_row")).alias("_w"))
             .select("city", TS, "_w.*")
         )
-        readings = store.read_store(spark, store_root)
+        readings = store.read_store_near(spark, store_root, batch)
         new = ingest.new_keys(first, readings, bounds_from=batch)
-        rows = ingest.with_landing_seq(batch, new, ingest.max_seq(readings)).select("ingest_seq", "city", "aqi", TS)
+        rows = ingest.with_landing_seq(batch, new, store.max_stored_seq(spark, store_root)).select("ingest_seq", "city", "aqi", TS)
         store.append_readings(pin(rows), store_root)
 
     return _start(landed, sink, checkpoint, "append", available_now, trigger_interval)
