@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from smogwatch.functions.clock import day_start, to_instant, ts_lit, use_utc
 from smogwatch.operators import alerts, backfill, ingest, quality, reports, rollup
 from smogwatch.plans import dashboard
-from smogwatch.sources import tables
+from smogwatch.sources import store, tables
+from smogwatch.sources.checkpoint import scratch_path
 from smogwatch.sources.fetch import fetch_responses as fetch
 
 # Reporting instant of the bundled runs: a Friday morning inside the stored
@@ -201,12 +202,9 @@ def read_readings(spark, tables_dir):
 
 
 def rows_by_date(spark, tables_dir):
-    """Rows per UTC date as the date-partitioned store holds them."""
-    return (
-        tables.readings_with_date(_readings(spark, tables_dir))
-        .groupBy("date")
-        .agg(F.count(F.lit(1)).cast("long").alias("rows"))
-    )
+    """Write the readings as a date-partitioned store (in a fresh folder under the
+    checkpoint folder) and count the rows stored under each day."""
+    return store.store_readings(_readings(spark, tables_dir), scratch_path(spark, "readings_by_date"))
 
 
 # Ingest --------------------------------------------------------------------

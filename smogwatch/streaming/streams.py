@@ -179,10 +179,21 @@ def stream_weekly_peaks(readings: DataFrame) -> DataFrame:
     )
 
 
-def top_per_week(peaks: DataFrame, k: int = 5) -> DataFrame:
-    """The first ``k`` cities of each week by peak (NULL peaks first), then city."""
-    w = Window.partitionBy("week").orderBy(F.desc_nulls_first("max_aqi"), F.asc_nulls_last("city"))
-    return peaks.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+def top_per_week(peaks: DataFrame, k: int = 5, spread: int = 64) -> DataFrame:
+    """The first ``k`` cities of each week by peak (NULL peaks first), then city.
+
+    Two rounds keep every ranking task small however many cities a week
+    has: the week's cities are first split over ``spread`` hash buckets and
+    each bucket keeps its own top ``k``, then the at most ``spread * k``
+    survivors of a week are ranked together.
+    """
+    order = [F.desc_nulls_first("max_aqi"), F.asc_nulls_last("city")]
+    bucket = F.pmod(F.hash("city"), F.lit(spread))
+    local = peaks.withColumn("_b", bucket).withColumn(
+        "_r", F.row_number().over(Window.partitionBy("week", "_b").orderBy(*order))
+    ).where(F.col("_r") <= k)
+    w = Window.partitionBy("week").orderBy(*order)
+    return local.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         "week", F.col("rank").cast("int").alias("rank"), "city", "max_aqi")
 
 
