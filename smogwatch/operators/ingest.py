@@ -58,41 +58,62 @@ def build_requests(locations: DataFrame, base_url: str) -> DataFrame:
 
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
-    """One row per request that yields no reading, with credentials removed from the error text."""
-    once = responses.dropDuplicates(["request_id"])
+    """One row per request that yields no reading, with credentials removed from the error text.
+
+    Bodies are dropped before copies of a request are folded, so the fold
+    only moves the narrow columns of rejected rows.
+    """
     return (
-        classify(once)
+        classify(responses)
         .where(F.col("outcome") != OK)
         .select("request_id", "city", TS, "status_code", "outcome",
                 redact_credentials(F.col("error")).alias("error"))
+        .dropDuplicates(["request_id"])
     )
 
 
 def ingest_outcome_counts(responses: DataFrame) -> DataFrame:
-    """Distinct requests per ``(city, outcome)``; a re-landed copy counts once."""
-    once = responses.dropDuplicates(["request_id"])
+    """Distinct requests per ``(city, outcome)``; a re-landed copy counts once.
+
+    Two hash aggregations over narrow columns: requests per
+    ``(city, outcome, request_id)``, then per ``(city, outcome)``.
+    """
     return (
-        classify(once)
+        classify(responses)
+        .select("city", "outcome", "request_id")
+        .distinct()
         .groupBy("city", "outcome")
         .agg(F.count(F.lit(1)).cast("long").alias("requests"))
     )
 
 
-def current_snapshot(locations: DataFrame, responses: DataFrame, as_of) -> DataFrame:
-    """Latest response per location at ``as_of``: ``city, state, country, timestamp_utc, outcome, aqi``.
+def latest_responses(responses: DataFrame, as_of) -> DataFrame:
+    """Per city, the latest response at ``as_of``: greatest instant, then greatest ``request_id``.
 
-    The latest response (greatest instant, then greatest ``request_id``) is
-    picked per city with a grouped ``max_by`` before anything is parsed, so
-    only one body per city is decoded.  Cities without a response get NULLs.
+    The winner is found on narrow columns with two hash aggregations (the
+    largest ``request_id`` per city and instant, then per city the one of
+    the latest instant), and only the winners are joined back to pick up
+    their bodies, so the full bodies are never sorted or shuffled by city.
     """
-    order = F.struct(F.col(TS), F.col("request_id"))
-    latest = (
+    narrow = (
         responses.where(F.col(TS) <= ts_lit(as_of))
+        .groupBy("city", TS)
+        .agg(F.max("request_id").alias("request_id"))
         .groupBy("city")
-        .agg(F.max_by(F.struct("request_id", TS, "status_code", "body"), order).alias("_r"))
-        .select("city", "_r.*")
+        .agg(F.max_by("request_id", TS).alias("request_id"))
     )
-    parsed = classify(latest).select(F.col("city").alias("_city"), TS, "outcome", "aqi")
+    bodies = responses.select("request_id", TS, "status_code", "body")
+    picked = narrow.join(bodies, "request_id")
+    return picked.dropDuplicates(["city"])
+
+
+def current_snapshot(locations: DataFrame, responses: DataFrame, as_of) -> DataFrame:
+    """Latest response per location at ``as_of``: ``city, state, country, timestamp_utc, outcome, aqi``.
+
+    Only one body per city is decoded.  Cities without a response get NULLs.
+    """
+    parsed = classify(latest_responses(responses, as_of)).select(
+        F.col("city").alias("_city"), TS, "outcome", "aqi")
     return locations.join(parsed, locations["city"] == parsed["_city"], "left").select(
         "city", "state", "country", TS, "outcome", "aqi"
     )
@@ -134,10 +155,15 @@ def appended_rows(landed: DataFrame, base_seq: int) -> DataFrame:
     return with_landing_seq(landed, batch, base_seq).select("ingest_seq", "city", "aqi", TS)
 
 
-def first_per_key(batch: DataFrame) -> DataFrame:
-    """Per ``(city, timestamp_utc)`` the batch row with the smallest ``request_id``."""
+def first_per_key(batch: DataFrame, order: str = "request_id", keep: tuple = ()) -> DataFrame:
+    """Per ``(city, timestamp_utc)`` the batch row with the smallest ``order``.
+
+    ``order`` and the ``keep`` columns must be numeric so the fold stays a
+    hash aggregation.
+    """
     return batch.groupBy("city", TS).agg(
-        F.min_by("aqi", "request_id").alias("aqi"), F.min("request_id").alias("request_id")
+        F.min_by("aqi", order).alias("aqi"), F.min(order).alias(order),
+        *[F.min_by(c, order).alias(c) for c in keep],
     )
 
 

@@ -74,13 +74,9 @@ def insert_if_absent(spark: SparkSession, responses_path: str, store_root: str)
     use_utc(spark)
     landed = read_landed_responses(spark, responses_path)
     readings = store.read_store_near(spark, store_root, landed)
-    batch = ingest.accepted_batch(landed)
-    first = batch.groupBy("city", TS).agg(
-        F.min_by(F.struct("aqi", "_file", "_row"), "request_id").alias("_w")
-    ).select("city", TS, "_w.*")
-    new = ingest.new_keys(first, readings, bounds_from=landed)
-    rows = pin(ingest.with_landing_seq(landed, new, store.max_stored_seq(spark, store_root))
-               .select("ingest_seq", "city", "aqi", TS))
+    numbered = ingest.with_landing_seq(landed, ingest.accepted_batch(landed), store.max_stored_seq(spark, store_root))
+    first = ingest.first_per_key(numbered, keep=("ingest_seq",))
+    rows = pin(ingest.new_keys(first, readings, bounds_from=landed).select("ingest_seq", "city", "aqi", TS))
     store.append_readings(rows, store_root)
     return rows.select("city", "aqi", TS)
 

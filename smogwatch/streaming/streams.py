@@ -107,15 +107,13 @@ def stream_ingest(spark: SparkSession, responses_path: str, store_root: str, qua
         rejected = routed.where(F.col("outcome") != OK).dropDuplicates(["request_id"]).select(
             "request_id", "city", TS, "status_code", "outcome", redact_credentials(F.col("error")).alias("error"))
         store.write_table(rejected, f"{quarantine_path.rstrip('/')}/batch_id={batch_id}", mode="overwrite")
-        first = (
-            routed.where(F.col("outcome") == OK)
-            .groupBy("city", TS)
-            .agg(F.min_by(F.struct("aqi", "_file", "_row"), F.struct("_file", "_row")).alias("_w"))
-            .select("city", TS, "_w.*")
-        )
+        accepted = routed.where(F.col("outcome") == OK)
+        numbered = ingest.with_landing_seq(batch, accepted, store.max_stored_seq(spark, store_root))
+        # The landing sequence orders rows as they landed, so the smallest
+        # one of a key is its first landed row.
+        first = ingest.first_per_key(numbered, order="ingest_seq")
         readings = store.read_store_near(spark, store_root, batch)
-        new = ingest.new_keys(first, readings, bounds_from=batch)
-        rows = ingest.with_landing_seq(batch, new, store.max_stored_seq(spark, store_root)).select("ingest_seq", "city", "aqi", TS)
+        rows = ingest.new_keys(first, readings, bounds_from=batch).select("ingest_seq", "city", "aqi", TS)
         store.append_readings(pin(rows), store_root)
 
     return _start(landed, sink, checkpoint, "append", available_now, trigger_interval)
