@@ -130,3 +130,25 @@ def refreshed_days(readings: DataFrame, outcomes: DataFrame) -> DataFrame:
         touched = on_day(F.col(TS), d) if touched is None else touched | on_day(F.col(TS), d)
     combined = readings.where(touched).select("city", "aqi", TS).unionByName(inserted)
     return rebuild_daily_avg(combined)
+
+
+def daily_gap_hours(locations: DataFrame, readings: DataFrame, start, end) -> DataFrame:
+    """Per location and UTC day of ``[start, end)``: whole hours without any reading.
+
+    ``start`` and ``end`` are days (``end`` exclusive).  One row per location
+    and day, 0 when every hour is covered, so the worst-served city-days can
+    be ranked for backfill.
+    """
+    first, last = to_instant(start), to_instant(end)
+    gaps = (
+        missing_hours_history(locations, readings, first, last)
+        .groupBy("city", F.to_date("hour_start").alias("date"))
+        .agg(F.count(F.lit(1)).cast("long").alias("missing_hours"))
+    )
+    n_days = (last.date() - first.date()).days
+    days = F.sequence(F.lit(first.date()), F.lit(first.date() + dt.timedelta(days=max(n_days - 1, 0))))
+    grid = locations.select("city", F.explode(days).alias("date"))
+    if n_days <= 0:
+        grid = grid.limit(0)
+    return grid.join(gaps, ["city", "date"], "left").select(
+        "city", "date", F.coalesce(F.col("missing_hours"), F.lit(0)).cast("long").alias("missing_hours"))

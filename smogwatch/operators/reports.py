@@ -210,3 +210,35 @@ def trend_table(changes: DataFrame) -> DataFrame:
     return changes.select(
         "city", "yesterday_avg", "today_avg", trend_label(F.col("percent_change")).alias("trend")
     )
+
+
+# US AQI category upper bounds (inclusive): good, moderate, unhealthy for
+# sensitive groups, unhealthy, very unhealthy; anything above is hazardous.
+AQI_CATEGORIES = [
+    ("good", 50),
+    ("moderate", 100),
+    ("unhealthy_sensitive", 150),
+    ("unhealthy", 200),
+    ("very_unhealthy", 300),
+    ("hazardous", None),
+]
+
+
+def aqi_category_counts(readings: DataFrame) -> DataFrame:
+    """Readings per city, UTC day and US AQI category.
+
+    Negative and missing values fall in no category.  One row per
+    ``(city, date)`` with any reading; a NULL city is one group.
+    """
+    aqi = F.col("aqi")
+    lower = 0
+    counts = []
+    for name, upper in AQI_CATEGORIES:
+        cond = aqi >= lower if upper is None else (aqi >= lower) & (aqi <= upper)
+        counts.append(F.count_if(cond).cast("long").alias(name))
+        lower = (upper or 0) + 1
+    return (
+        readings.where(F.col(TS).isNotNull())
+        .groupBy("city", utc_date(F.col(TS)).alias("date"))
+        .agg(*counts)
+    )

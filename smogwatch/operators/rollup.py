@@ -81,3 +81,24 @@ def stale_daily_avg(stored: DataFrame, readings: DataFrame) -> DataFrame:
             status.alias("status"),
         ).where(F.col("status").isNotNull())
     )
+
+
+def rollup_coverage(stored: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per UTC day: cities with readings, cities in the stored rollup, and cities in both.
+
+    Cities are compared exactly and NULL cities are not counted.  Days
+    present on either side appear; the distinct ``(date, city)`` pairs of
+    each side are folded before the join.
+    """
+    have = (
+        readings.where(F.col(TS).isNotNull() & F.col("city").isNotNull())
+        .select(utc_date(F.col(TS)).alias("date"), "city").distinct()
+        .withColumn("_r", F.lit(1))
+    )
+    kept = stored.where(F.col("city").isNotNull()).select("date", "city").distinct().withColumn("_s", F.lit(1))
+    both = have.join(kept, ["date", "city"], "full_outer")
+    return both.groupBy("date").agg(
+        F.count("_r").cast("long").alias("reading_cities"),
+        F.count("_s").cast("long").alias("stored_cities"),
+        F.count_if(F.col("_r").isNotNull() & F.col("_s").isNotNull()).cast("long").alias("covered_cities"),
+    )

@@ -335,3 +335,21 @@ def fetch_responses(spark, tables_dir, base_url=API_URL, transport=None, pause_s
     """Fetch every location's current AQI; without a configured transport the calls report an error."""
     requests = ingest.build_requests(_locations(spark, tables_dir), base_url)
     return fetch(requests, transport, pause_s)
+
+
+# Further data-quality and coverage reports -------------------------------------
+
+def city_name_variants(spark, tables_dir):
+    return quality.city_name_variants(_readings(spark, tables_dir))
+
+
+def aqi_category_counts(spark, tables_dir):
+    return reports.aqi_category_counts(_readings(spark, tables_dir))
+
+
+def rollup_coverage(spark, tables_dir):
+    return rollup.rollup_coverage(_daily_avg(spark, tables_dir), _readings(spark, tables_dir))
+
+
+def daily_gap_hours(spark, tables_dir, start=HISTORY_START, end=HISTORY_END):
+    return backfill.daily_gap_hours(_locations(spark, tables_dir), _readings(spark, tables_dir), start, end)
