@@ -322,11 +322,10 @@ def maintenance_report(spark, tables_dir, as_of=AS_OF):
 
 
 def dashboard_refresh(spark, tables_dir, as_of=AS_OF):
-    """Every dashboard dataset for one ``as_of``, as (panel, rows) counts of one job.
+    """Every dashboard dataset for one ``as_of``, run as one job: rows per panel.
 
-    The panels share one pinned scan of the readings the dashboard needs
-    (everything, since the history panel lists all rows), and each panel is
-    computed from it; the result lists how many rows each panel holds.
+    All panels are combined into one plan, and each reads only the columns
+    and the time range it needs.
     """
     return dashboard.refresh_counts(_readings(spark, tables_dir), as_of, COMPARE_PAIR)
 

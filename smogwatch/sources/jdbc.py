@@ -1,7 +1,7 @@
 """Readings in a relational database, over JDBC.
 
-The readings table can live in a database (PostgreSQL in the original
-deployment) instead of Parquet.  Reads are split into ``num_partitions``
+The readings table can live in a relational database such as PostgreSQL
+instead of Parquet.  Reads are split into ``num_partitions``
 ranges of ``ingest_seq`` so that several tasks read at once, with the range
 bounds taken from one small MIN/MAX query; writes append through the JDBC
 batch writer.  The table needs an ``ingest_seq`` column (for example a
