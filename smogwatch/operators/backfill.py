@@ -38,12 +38,14 @@ def backfill_grid(locations: DataFrame, as_of, hours_back: int = 12) -> DataFram
 
 
 def _stored_slots(readings: DataFrame, as_of, hours_back: int) -> DataFrame:
+    """Distinct stored keys inside the slot hours (repeats folded map-side)."""
     hours = slot_hours(as_of, hours_back)
     return (
         readings.where(
             (F.col(TS) >= ts_lit(hours[0])) & (F.col(TS) <= ts_lit(hours[-1])) & F.col("city").isNotNull()
         )
         .select("city", TS)
+        .distinct()
     )
 
 
@@ -70,7 +72,7 @@ def backfill_plan(locations: DataFrame, readings: DataFrame, snapshot: DataFrame
     is never reported as an error.
     """
     grid = backfill_grid(locations, as_of, hours_back).select("city", TS)
-    stored = _stored_slots(readings, as_of, hours_back).distinct().withColumn("_stored", F.lit(True))
+    stored = _stored_slots(readings, as_of, hours_back).withColumn("_stored", F.lit(True))
     snap = snapshot.select(F.col("city").alias("_scity"), F.col("outcome").alias("_snap"),
                            F.col("aqi").alias("_saqi"))
     flagged = grid.join(stored, ["city", TS], "left").join(

@@ -181,7 +181,9 @@ def new_keys(batch: DataFrame, readings: DataFrame, bounds_from: DataFrame | Non
     ).first()
     if bounds is None or bounds["lo"] is None:
         return batch.limit(0)
+    # Repeated stored keys are folded map-side first, so a key stored many
+    # times does not pile up in one join task.
     stored = readings.where(
         (F.col(TS) >= ts_lit(bounds["lo"])) & (F.col(TS) <= ts_lit(bounds["hi"])) & F.col("city").isNotNull()
-    ).select("city", TS)
+    ).select("city", TS).distinct()
     return batch.join(stored, ["city", TS], "left_anti")

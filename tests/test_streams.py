@@ -128,3 +128,22 @@ def test_latest_by_city(spark, tmp_path):
     got = {r["city"]: (r["request_id"], r["aqi"]) for r in
            streams.latest_rows(spark, str(tmp_path / "o"), ["city"], df.schema).collect()}
     assert got == {"A": (1, 11), "B": (2, 5)}
+
+
+def test_daily_avg_stream_equals_batch_for_on_time_rows(spark, tmp_path):
+    from smogwatch.operators import rollup
+
+    src = str(tmp_path / "landed")
+    by_day = {}
+    for r in BOUNDARY_ROWS:
+        by_day.setdefault(r[3].date(), []).append(r)
+    for i, day in enumerate(sorted(by_day)):
+        _land(spark, src, by_day[day], schemas.READINGS, f"f{i:02d}")
+    stream = streams.landed_stream(spark, src, schemas.READINGS, max_files_per_trigger=1)
+    df = streams.stream_daily_avg(stream)
+    _run(df, str(tmp_path / "o"), str(tmp_path / "ck"), "update")
+    got = {(r["city"], r["date"]): r["avg_aqi"] for r in
+           streams.latest_rows(spark, str(tmp_path / "o"), ["city", "date"], df.schema).collect()}
+    want = {(r["city"], r["date"]): r["avg_aqi"] for r in
+            rollup.rebuild_daily_avg(spark.createDataFrame(BOUNDARY_ROWS, schemas.READINGS)).collect()}
+    assert got == want
