@@ -141,3 +141,66 @@ def test_read_rejects_mismatched_schema(spark, tmp_path):
 def test_dedup_matches_window_definition(spark):
     r = readings(spark)
     assert quality.dedup_readings(r).count() == 17
+
+
+def _locations(spark, tmp_path):
+    path = str(tmp_path / "locations")
+    spark.createDataFrame(LOCATIONS, schemas.LOCATIONS).coalesce(1).write.parquet(path)
+    return path
+
+
+def test_alert_gate_writes_messages_then_fails(spark, stored, tmp_path):
+    out = str(tmp_path / "alerts")
+    with pytest.raises(jobs.CheckFailed):
+        jobs.alert_gate(spark, stored, AS_OF, alerts_path=out, strict=True)
+    assert sorted(r["ingest_seq"] for r in spark.read.parquet(out).collect()) == [11, 12]
+    assert jobs.alert_gate(spark, stored, AS_OF, threshold=500, strict=True).first()["breaches"] == 0
+
+
+def test_ingest_then_alert_reads_the_updated_table(spark, stored, tmp_path):
+    landed = _landed(spark, tmp_path, [(1, "Q", t("2025-03-26 10:10:00"), 200, payload("180"), None)])
+    gate = jobs.ingest_and_alert(spark, landed, stored, AS_OF, strict=False).first()
+    assert gate["breaches"] == 3 and gate["passed"] is False
+
+
+def test_snapshot_strict_mode(spark, tmp_path):
+    loc = _locations(spark, tmp_path)
+    landed = _landed(spark, tmp_path, [(1, "A", t("2025-03-26 10:00:03"), None, None, "timeout")])
+    with pytest.raises(jobs.CheckFailed):
+        jobs.current_snapshot(spark, loc, landed, AS_OF, strict=True)
+    snap = jobs.current_snapshot(spark, loc, landed, AS_OF, strict=False)
+    assert snap.count() == len(LOCATIONS)
+
+
+def test_quarantine_holds_no_credential(spark, tmp_path):
+    # Made-up failure text with a fake credential.
+    landed = _landed(spark, tmp_path, [(1, "A", t("2025-03-26 10:00:03"), None, None, "GET /v2?key=XYZ&x=1 failed"),
+                                       (2, "B", t("2025-03-26 10:00:03"), 200, payload("5"), None)])
+    out = str(tmp_path / "quarantine")
+    jobs.quarantine_rejected(spark, landed, out)
+    rows = spark.read.parquet(out).collect()
+    assert [(r["request_id"], r["error"]) for r in rows] == [(1, "GET /v2?key=***&x=1 failed")]
+
+
+def test_backfill_and_refresh_replaces_touched_days(spark, stored, tmp_path):
+    loc = _locations(spark, tmp_path)
+    landed = _landed(spark, tmp_path, [(1, "A", t("2025-03-26 10:00:03"), 200, payload("77"), None)])
+    rollup_root = str(tmp_path / "rollup")
+    store.store_daily_avg(spark.createDataFrame([("A", dt.date(2025, 3, 25), 1), ("A", dt.date(2025, 3, 1), 9)],
+                                                schemas.DAILY_AVG), rollup_root)
+    fresh = {(r["city"], r["date"]): r["avg_aqi"] for r in
+             jobs.backfill_and_refresh(spark, loc, landed, stored, rollup_root, AS_OF).collect()}
+    # Slots 22:00 on the 25th to 09:00 on the 26th: A gets 77 in each missing slot.
+    assert fresh[("A", dt.date(2025, 3, 25))] == round((100 + 77 * 2) / 3)
+    stored_rollup = {(r["city"], r["date"]): r["avg_aqi"] for r in store.read_daily_avg_store(spark, rollup_root).collect()}
+    assert stored_rollup[("A", dt.date(2025, 3, 1))] == 9
+    assert stored_rollup[("A", dt.date(2025, 3, 25))] == fresh[("A", dt.date(2025, 3, 25))]
+
+
+def test_rebuild_replaces_the_whole_rollup(spark, stored, tmp_path):
+    rollup_root = str(tmp_path / "rollup")
+    store.store_daily_avg(spark.createDataFrame([("Z", dt.date(2024, 1, 1), 3)], schemas.DAILY_AVG), rollup_root)
+    jobs.rebuild_daily_avg(spark, stored, rollup_root)
+    got = store.read_daily_avg_store(spark, rollup_root)
+    assert got.where("city = 'Z'").count() == 0
+    assert got.count() == 16  # city-days of the boundary table
