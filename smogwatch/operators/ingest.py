@@ -100,10 +100,16 @@ def latest_responses(responses: DataFrame, as_of) -> DataFrame:
         .groupBy("city", TS)
         .agg(F.max("request_id").alias("request_id"))
         .groupBy("city")
-        .agg(F.max_by("request_id", TS).alias("request_id"))
+        .agg(F.max_by("request_id", TS).alias("request_id"), F.max(TS).alias("_latest"))
     )
-    bodies = responses.select("request_id", TS, "status_code", "body")
-    picked = narrow.join(bodies, "request_id")
+    # The winners are recent, so the body side is cut to the instants from
+    # the oldest winner to as_of before the join (one small aggregate).
+    oldest = narrow.agg(F.min("_latest").cast("string").alias("lo")).first()
+    if oldest is None or oldest["lo"] is None:
+        return responses.select("city", "request_id", TS, "status_code", "body").limit(0)
+    bodies = responses.where((F.col(TS) >= ts_lit(oldest["lo"])) & (F.col(TS) <= ts_lit(as_of))).select(
+        "request_id", TS, "status_code", "body")
+    picked = narrow.drop("_latest").join(bodies, "request_id")
     return picked.dropDuplicates(["city"])
 
 

@@ -64,11 +64,13 @@ def with_reading_date(readings: DataFrame) -> DataFrame:
 def write_store(df: DataFrame, root: str, mode: str = "overwrite") -> None:
     """Write rows that carry a ``date`` column as a date-partitioned store.
 
-    Rows are clustered by day before the write, so each task writes few
-    day folders instead of one small file per day it happens to hold.
+    No shuffle by day: a day of a large table is far too big for one task.
+    Each task writes one file per day it holds (the writer sorts its rows by
+    day locally); input that arrives in time order, as landed readings do,
+    holds few days per task.
     """
     _configure(df.sparkSession)
-    df.repartition("date").write.mode(mode).partitionBy("date").parquet(root)
+    df.write.mode(mode).partitionBy("date").parquet(root)
 
 
 def store_readings(readings: DataFrame, root: str) -> DataFrame:
@@ -134,7 +136,7 @@ def replace_days(spark: SparkSession, root: str, fresh: DataFrame, days) -> None
     run = uuid.uuid4().hex
     staging = f"{root.rstrip('/')}/_staging/{run}"
     trash = f"{root.rstrip('/')}/_trash/{run}"
-    fresh.repartition("date").write.mode("overwrite").partitionBy("date").parquet(staging)
+    fresh.write.mode("overwrite").partitionBy("date").parquet(staging)
     fs, _ = _jvm_path(spark, root)
     jvm = spark.sparkContext._jvm
     fs.mkdirs(jvm.org.apache.hadoop.fs.Path(trash))
