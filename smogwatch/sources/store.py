@@ -8,8 +8,9 @@ filtering on a day prune the others.
 Appends rely on Spark's file commit protocol: files become visible when the
 write job commits.  Rewriting days is staged: the new content of every
 affected day is written under ``_staging/<run>/`` first, and only after that
-write has succeeded is each old day folder moved aside and the staged one
-moved into place, so a failed rewrite leaves the stored days as they were.
+write has succeeded is each old day folder moved aside to ``_trash/<run>/``
+and the staged one moved into place, so a failed rewrite leaves the stored
+days as they were and a replaced day can be restored.
 The swap is per day and assumes a single writer; a reader racing it can miss
 a day for the moment between two renames.  Timestamps are written as
 ``TIMESTAMP_MICROS`` so row-group statistics can skip on time ranges.
@@ -130,7 +131,10 @@ def replace_days(spark: SparkSession, root: str, fresh: DataFrame, days) -> None
 
     A day in ``days`` without rows in ``fresh`` ends up empty.  Days not
     listed are untouched.  ``days`` holds ``date`` values, ``None`` standing
-    for the folder of rows without a date.
+    for the folder of rows without a date.  The replaced day folders are not
+    deleted: they are moved to ``_trash/<run>/`` (which readers skip, as
+    they skip every ``_`` folder), where a retention policy can expire them
+    and from where a day can be restored.
     """
     _configure(spark)
     run = uuid.uuid4().hex
@@ -138,23 +142,22 @@ def replace_days(spark: SparkSession, root: str, fresh: DataFrame, days) -> None
     trash = f"{root.rstrip('/')}/_trash/{run}"
     fresh.write.mode("overwrite").partitionBy("date").parquet(staging)
     fs, _ = _jvm_path(spark, root)
-    jvm = spark.sparkContext._jvm
-    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(trash))
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs.mkdirs(hpath(trash))
     for day in days:
-        live = jvm.org.apache.hadoop.fs.Path(_day_dir(root, day))
-        staged = jvm.org.apache.hadoop.fs.Path(_day_dir(staging, day))
-        if fs.exists(live):
-            fs.rename(live, jvm.org.apache.hadoop.fs.Path(_day_dir(trash, day)))
-        if fs.exists(staged):
-            fs.rename(staged, live)
-    fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
-    fs.delete(jvm.org.apache.hadoop.fs.Path(trash), True)
-    base = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_staging")
-    if fs.exists(base) and len(fs.listStatus(base)) == 0:
-        fs.delete(base, True)
-    base = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_trash")
-    if fs.exists(base) and len(fs.listStatus(base)) == 0:
-        fs.delete(base, True)
+        live = hpath(_day_dir(root, day))
+        staged = hpath(_day_dir(staging, day))
+        old = hpath(_day_dir(trash, day))
+        moved = fs.exists(live)
+        if moved and not fs.rename(live, old):
+            raise OSError(f"could not move {live} aside; staged rows stay in {staging}")
+        if fs.exists(staged) and not fs.rename(staged, live):
+            if moved:
+                fs.rename(old, live)
+            raise OSError(f"could not move {staged} into place; the old day was put back")
+    # Only this run's staging folder is removed; all its day folders have
+    # been moved into place by now.
+    fs.delete(hpath(staging), True)
 
 
 def store_daily_avg(rollup: DataFrame, root: str) -> None:
