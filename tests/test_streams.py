@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from smogwatch import schemas
-from smogwatch.operators import ingest, quality, reports
+from smogwatch.operators import reports
 from smogwatch.sources import store
 from smogwatch.streaming import streams
 from tests.fixtures import BOUNDARY_ROWS, payload, t
@@ -37,7 +37,7 @@ def _land_readings(spark, folder):
     return BOUNDARY_ROWS + late
 
 
-def _run(df, out, ck, mode, stop_after=None):
+def _run(df, out, ck, mode):
     q = streams.run_to_log(df, out, ck, output_mode=mode)
     q.awaitTermination()
 
