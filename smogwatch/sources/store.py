@@ -94,7 +94,9 @@ def read_store(spark: SparkSession, root: str, schema=schemas.READINGS, since=No
     still open every day.  The partition column is dropped from the result.
     """
     if since is None and until is None:
-        return read_table(spark, root, schema)
+        # Stores are written by this module with the declared schema, so the
+        # footer check of external tables (a second listing) is skipped.
+        return read_table(spark, root, schema, check=False)
     with_date = T.StructType(schema.fields + [T.StructField("date", T.DateType())])
     df = spark.read.schema(with_date).parquet(root)
     if since is not None:
