@@ -150,8 +150,7 @@ def validation_report(spark, tables_dir, as_of=AS_OF):
 
 def purge_count(spark, tables_dir):
     """How many rows the duplicate purge removes: one row ``removed``."""
-    counts = quality.quality_counts(_readings(spark, tables_dir), AS_OF)
-    return counts.select(F.col("duplicates").alias("removed"))
+    return quality.duplicate_count(_readings(spark, tables_dir))
 
 
 # Alerts --------------------------------------------------------------------
