@@ -22,8 +22,16 @@ ERROR = "error"
 
 
 def with_payload(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``_aqi_v``: the variant at the AQI path, NULL when missing or unparsable."""
-    return df.withColumn("_aqi_v", F.expr(f"variant_get(try_parse_json({body}), '{AQI_PATH}')"))
+    """Add ``_aqi_v``: the variant at the AQI path, NULL when missing or unparsable.
+
+    The JSON parser stops after the first complete value, so a body with
+    text after its closing brace is refused here (an object, the only JSON
+    value that can hold the path, ends with ``}``).  A key repeated inside an
+    object keeps its last value, as common JSON decoders do.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = F.expr(f"variant_get(try_parse_json({body}), '{AQI_PATH}')")
+    return df.withColumn("_aqi_v", F.when(F.col(body).rlike(r"\}\s*$"), parsed))
 
 
 def payload_aqi() -> Column:

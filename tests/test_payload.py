@@ -29,6 +29,9 @@ CASES = [
     (200, '{"data":{}}', None, "error", None),
     (200, "<html><body>maintenance</body></html>", None, "error", None),
     (200, '{"data":{"current":{"pollution":{"aqius":1', None, "error", None),
+    (200, payload("61") + " <!-- cached -->", None, "error", None),
+    (200, '{"data":{"current":{"pollution":{"aqius":5,"aqius":9}}}}', None, "ok", 9),
+    (200, " " + payload("33") + "\n", None, "ok", 33),
     (400, payload("50"), None, "http_error", None),
     (429, "Too Many Requests", None, "http_error", None),
     (503, None, None, "http_error", None),
@@ -48,7 +51,8 @@ def test_route_and_parse(spark):
 
 def test_parse_ignores_status(spark):
     got = {r["request_id"]: r["aqi"] for r in ingest.parse_responses(_responses(spark)).collect()}
-    assert got[15] == 50 and got[0] == 118 and got[4] is None and got[3] is None
+    http_400 = next(i for i, c in enumerate(CASES) if c[0] == 400)
+    assert got[http_400] == 50 and got[0] == 118 and got[4] is None and got[3] is None
 
 
 def test_stamp_and_counts(spark):
