@@ -62,16 +62,23 @@ def with_reading_date(readings: DataFrame) -> DataFrame:
     )
 
 
-def write_store(df: DataFrame, root: str, mode: str = "overwrite") -> None:
-    """Write rows that carry a ``date`` column as a date-partitioned store.
+def _clustered(df: DataFrame) -> DataFrame:
+    """Range-partition rows by day and instant before a partitioned write.
 
-    No shuffle by day: a day of a large table is far too big for one task.
-    Each task writes one file per day it holds (the writer sorts its rows by
-    day locally); input that arrives in time order, as landed readings do,
-    holds few days per task.
+    Hashing by day would put a whole day in one task; a range split on
+    ``(date, <instant>)`` instead cuts a large day over several tasks and
+    gives each task a contiguous run of few days, so every task writes few,
+    well-filled files whose row groups carry tight time statistics.
     """
+    order = ["date"] + [c for c in ("timestamp_utc", "city") if c in df.columns]
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+
+
+def write_store(df: DataFrame, root: str, mode: str = "overwrite") -> None:
+    """Write rows that carry a ``date`` column as a date-partitioned store."""
     _configure(df.sparkSession)
-    df.write.mode(mode).partitionBy("date").parquet(root)
+    _clustered(df).write.mode(mode).partitionBy("date").parquet(root)
 
 
 def store_readings(readings: DataFrame, root: str) -> DataFrame:
@@ -142,7 +149,7 @@ def replace_days(spark: SparkSession, root: str, fresh: DataFrame, days) -> None
     run = uuid.uuid4().hex
     staging = f"{root.rstrip('/')}/_staging/{run}"
     trash = f"{root.rstrip('/')}/_trash/{run}"
-    fresh.write.mode("overwrite").partitionBy("date").parquet(staging)
+    _clustered(fresh).write.mode("overwrite").partitionBy("date").parquet(staging)
     fs, _ = _jvm_path(spark, root)
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     fs.mkdirs(hpath(trash))
