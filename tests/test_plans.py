@@ -40,3 +40,15 @@ def test_no_python_on_executors(spark, tables, name):
 def test_dedup_aggregates_partially_before_the_shuffle(spark, tables):
     plan = _plan(runs.dedup_readings(spark, tables))
     assert "partial_min" in plan
+
+
+def test_store_reads_prune_days(spark, tmp_path):
+    from smogwatch.sources import store
+    from tests.fixtures import readings
+
+    root = str(tmp_path / "store")
+    store.store_readings(readings(spark), root)
+    df = store.read_store(spark, root, since="2025-03-25", until="2025-03-26")
+    plan = _plan(df)
+    assert "PartitionFilters: [" in plan and "date" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert sorted(r["ingest_seq"] for r in df.collect()) == list(range(7, 19))
