@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogwatch import schemas
-from smogwatch.functions.clock import to_day, to_instant, use_utc
+from smogwatch.functions.clock import to_day, to_instant, ts_lit, use_utc
+from smogwatch.functions.payload import classify
 from smogwatch.operators import alerts, ingest, quality, rollup
 from smogwatch.operators import backfill as slots
 from smogwatch.sources import store
 from smogwatch.sources.checkpoint import pin
+from smogwatch.sources.fetch import fetch_responses
 from smogwatch.sources.tables import read_landed_responses, read_locations, read_responses
 
 TS = "timestamp_utc"
@@ -230,3 +232,66 @@ def backfill_and_refresh(spark: SparkSession, locations_path: str, responses_pat
     fresh = pin(rollup.rebuild_daily_avg(readings.where(in_days)))
     store.replace_days(spark, rollup_root, fresh.select("city", "avg_aqi", "date"), days)
     return fresh
+
+
+# Polling -------------------------------------------------------------------
+
+def _requests_for_poll(spark: SparkSession, locations_path: str, as_of, base_url: str) -> DataFrame:
+    """One request per location, with a ``request_id`` unique across polls.
+
+    The id is the poll's epoch second times 2^32 plus the location's
+    position in the locations files, so a re-run of the same poll reuses
+    the same ids.
+    """
+    located = spark.read.schema(schemas.LOCATIONS).parquet(locations_path).select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    numbered = ingest.with_landing_seq(located, located, 0)
+    epoch = int((to_instant(as_of) - dt.datetime(1970, 1, 1)).total_seconds())
+    requests = ingest.build_requests(numbered, base_url).join(
+        numbered.select("city", (F.lit(epoch) * F.lit(1 << 32) + F.col("ingest_seq")).alias("request_id")), "city")
+    return requests
+
+
+def poll(spark: SparkSession, locations_path: str, landing_root: str, store_root: str, as_of,
+         transport=None, base_url: str = "https://api.airfeed.invalid/v2/city", pause_s: float = 15.0,
+         partitions: int | None = None) -> DataFrame:
+    """One scheduled poll: call the API for every location, land the answers, store accepted readings.
+
+    Every answer is landed under ``<landing_root>/poll=<epoch second>`` with
+    the poll instant ``as_of`` as its ``timestamp_utc``, so all cities of a
+    poll share one instant.  Accepted readings are appended to the store; the
+    job succeeds even when every city fails; like any append, running the
+    same poll twice stores its readings twice (the nightly purge keeps the
+    first).  Returns one outcome per location.
+    """
+    use_utc(spark)
+    requests = _requests_for_poll(spark, locations_path, as_of, base_url)
+    epoch = int((to_instant(as_of) - dt.datetime(1970, 1, 1)).total_seconds())
+    target = f"{landing_root.rstrip('/')}/poll={epoch}"
+    fetched = fetch_responses(requests, transport, pause_s, partitions)
+    # Landing first means the API is called once, whatever reads the answers.
+    landed = fetched.select("request_id", "city", ts_lit(as_of).alias(TS), "status_code", "body", "error")
+    store.write_table(landed, target, mode="overwrite")
+    ingest_poll(spark, target, store_root)
+    return ingest.route_responses(read_responses(spark, target)).select("city", "outcome")
+
+
+def poll_snapshot(spark: SparkSession, locations_path: str, as_of, transport=None,
+                  base_url: str = "https://api.airfeed.invalid/v2/city", pause_s: float = 15.0,
+                  strict: bool = True) -> DataFrame:
+    """Call the API for every location and report ``city, aqi, outcome`` without storing.
+
+    A bad status is only reported; a transport or payload error fails the
+    job in strict mode, after the report is computed.
+    """
+    use_utc(spark)
+    requests = _requests_for_poll(spark, locations_path, as_of, base_url)
+    report = pin(classify_fetched(fetch_responses(requests, transport, pause_s)))
+    if strict and report.where(F.col("outcome") == "error").limit(1).count() > 0:
+        raise CheckFailed("poll snapshot: at least one city failed")
+    return report
+
+
+def classify_fetched(fetched: DataFrame) -> DataFrame:
+    """``city, aqi, outcome`` of freshly fetched answers."""
+    return classify(fetched).select("city", "aqi", "outcome")

@@ -89,7 +89,8 @@ def store_readings(readings: DataFrame, root: str) -> DataFrame:
     """
     write_store(with_reading_date(readings), root)
     spark = readings.sparkSession
-    stored = spark.read.parquet(root)
+    with_date = T.StructType(schemas.READINGS.fields + [T.StructField("date", T.DateType())])
+    stored = spark.read.schema(with_date).parquet(root)
     return stored.groupBy("date").agg(F.count(F.lit(1)).cast("long").alias("rows"))
 
 

@@ -1,13 +1,17 @@
 """The API fetcher with an injected transport; nothing leaves the machine."""
 
+import datetime as dt
 import sys
 import time
 
+import pytest
 from pyspark import cloudpickle
 
 import tests.fixtures
 from smogwatch import schemas
 from smogwatch.operators import ingest
+from smogwatch.plans import jobs
+from smogwatch.sources import store
 from smogwatch.sources.fetch import fetch_responses, land_responses
 from tests.fixtures import payload
 
@@ -53,3 +57,22 @@ def test_landed_responses_route(spark, tmp_path):
                              "current_timestamp() as timestamp_utc", "status_code", "body", "error")
     outcomes = {r["city"]: r["outcome"] for r in ingest.route_responses(resp).collect()}
     assert outcomes == {"Good": "ok", "Slow": "http_error", "Down": "error"}
+
+
+def test_poll_lands_and_stores_one_instant(spark, tmp_path):
+    loc_path = str(tmp_path / "locations")
+    spark.createDataFrame([("Good", "s", "c"), ("Slow", "s", "c"), ("Down", None, "c")],
+                          schemas.LOCATIONS).coalesce(1).write.parquet(loc_path)
+    root = str(tmp_path / "readings")
+    store.store_readings(spark.createDataFrame([], schemas.READINGS), root)
+    outcomes = {r["city"]: r["outcome"] for r in
+                jobs.poll(spark, loc_path, str(tmp_path / "landing"), root, "2025-03-26 10:00:05",
+                          transport=FakeTransport(), pause_s=0).collect()}
+    assert outcomes == {"Good": "ok", "Slow": "http_error", "Down": "error"}
+    stored = store.read_store(spark, root).collect()
+    assert [(r["city"], r["aqi"], r["timestamp_utc"]) for r in stored] == [("Good", 42, dt.datetime(2025, 3, 26, 10, 0, 5))]
+    snap = {r["city"]: (r["aqi"], r["outcome"]) for r in
+            jobs.poll_snapshot(spark, loc_path, "2025-03-26 11:00:00", FakeTransport(), pause_s=0, strict=False).collect()}
+    assert snap == {"Good": (42, "ok"), "Slow": (None, "http_error"), "Down": (None, "error")}
+    with pytest.raises(jobs.CheckFailed):
+        jobs.poll_snapshot(spark, loc_path, "2025-03-26 11:00:00", FakeTransport(), pause_s=0, strict=True)
