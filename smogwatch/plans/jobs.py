@@ -192,25 +192,15 @@ def maintenance_day(spark: SparkSession, store_root: str, rollup_root: str, as_o
 
 # Backfill ------------------------------------------------------------------
 
-def backfill(spark: SparkSession, locations_path: str, responses_path: str, store_root: str, as_of,
-             hours_back: int = 12) -> DataFrame:
-    """Fill missing slots of the last ``hours_back`` hours with each city's current value.
-
-    Returns the outcome of every slot.  Inserted rows get ``ingest_seq``
-    values above every stored one, ordered by location row and hour.  A re-run
-    with the same ``as_of`` finds the slots stored and inserts nothing.
-    """
-    use_utc(spark)
-    hours = slots.slot_hours(as_of, hours_back)
-    readings = _readings(spark, store_root, since=hours[0].date(), until=hours[-1].date())
-    locations = read_locations(spark, locations_path)
-    snap = ingest.current_snapshot(locations, read_responses(spark, responses_path), as_of)
-    outcomes = pin(slots.backfill_plan(locations, readings, snap, as_of, hours_back))
+def _store_backfill(spark: SparkSession, locations_path: str, store_root: str, as_of, hours_back: int,
+                    readings: DataFrame, locations: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Decide every slot's outcome from ``snapshot`` and append the inserted slots."""
+    outcomes = pin(slots.backfill_plan(locations, readings, snapshot, as_of, hours_back))
     base = store.max_stored_seq(spark, store_root)
     located = spark.read.schema(schemas.LOCATIONS).parquet(locations_path).select(
         "city", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
-    first = hours[0]
+    first = slots.slot_hours(as_of, hours_back)[0]
     inserted = slots.inserted_rows(outcomes).join(located, "city")
     slot_no = ((F.unix_seconds(F.col(TS)) - F.lit(int((first - dt.datetime(1970, 1, 1)).total_seconds()))) / 3600).cast("long")
     numbered = ingest.with_landing_seq(located, inserted, base).withColumn(
@@ -220,6 +210,41 @@ def backfill(spark: SparkSession, locations_path: str, responses_path: str, stor
     return outcomes
 
 
+def backfill(spark: SparkSession, locations_path: str, responses_path: str, store_root: str, as_of,
+             hours_back: int = 12) -> DataFrame:
+    """Fill missing slots of the last ``hours_back`` hours with each city's current value.
+
+    The current value is the latest landed response at ``as_of``.  Returns
+    the outcome of every slot.  Inserted rows get ``ingest_seq`` values above
+    every stored one, ordered by location row and hour.  A re-run with the
+    same ``as_of`` finds the slots stored and inserts nothing.
+    """
+    use_utc(spark)
+    hours = slots.slot_hours(as_of, hours_back)
+    readings = _readings(spark, store_root, since=hours[0].date(), until=hours[-1].date())
+    locations = read_locations(spark, locations_path)
+    snap = ingest.current_snapshot(locations, read_responses(spark, responses_path), as_of)
+    return _store_backfill(spark, locations_path, store_root, as_of, hours_back, readings, locations, snap)
+
+
+def backfill_live(spark: SparkSession, locations_path: str, store_root: str, as_of, transport=None,
+                  hours_back: int = 12, base_url: str = "https://api.airfeed.invalid/v2/city",
+                  pause_s: float = 5.0) -> DataFrame:
+    """Backfill with values fetched now, calling the API once per city that has a missing slot.
+
+    Stored slots are found first, so a city whose slots are all stored is
+    not called at all and its slots are reported ``skipped``.
+    """
+    use_utc(spark)
+    hours = slots.slot_hours(as_of, hours_back)
+    readings = _readings(spark, store_root, since=hours[0].date(), until=hours[-1].date())
+    locations = read_locations(spark, locations_path)
+    needy = slots.missing_slots(locations, readings, as_of, hours_back).select("city").distinct()
+    requests = _requests_for_poll(spark, locations_path, as_of, base_url).join(needy, "city", "left_semi")
+    snap = pin(classify_fetched(fetch_responses(requests, transport, pause_s)))
+    return _store_backfill(spark, locations_path, store_root, as_of, hours_back, readings, locations, snap)
+
+
 def backfill_and_refresh(spark: SparkSession, locations_path: str, responses_path: str, store_root: str,
                          rollup_root: str, as_of, hours_back: int = 12) -> DataFrame:
     """Backfill, then replace in the rollup every day that received imputed rows."""

@@ -76,3 +76,30 @@ def test_poll_lands_and_stores_one_instant(spark, tmp_path):
     assert snap == {"Good": (42, "ok"), "Slow": (None, "http_error"), "Down": (None, "error")}
     with pytest.raises(jobs.CheckFailed):
         jobs.poll_snapshot(spark, loc_path, "2025-03-26 11:00:00", FakeTransport(), pause_s=0, strict=True)
+
+
+class CountingTransport(FakeTransport):
+    """Made-up answers, counting calls in a file so the count survives the trip to the workers."""
+
+    def __init__(self, log_path):
+        self.log_path = log_path
+
+    def __call__(self, url):
+        with open(self.log_path, "a") as f:
+            f.write(url + "\n")
+        return super().__call__(url)
+
+
+def test_live_backfill_calls_only_cities_with_gaps(spark, tmp_path):
+    loc_path = str(tmp_path / "locations")
+    spark.createDataFrame([("Good", "s", "c"), ("Full", "s", "c")], schemas.LOCATIONS).coalesce(1).write.parquet(loc_path)
+    hours = [dt.datetime(2025, 3, 26, h) for h in range(0, 10)] + [dt.datetime(2025, 3, 25, 22), dt.datetime(2025, 3, 25, 23)]
+    root = str(tmp_path / "readings")
+    store.store_readings(spark.createDataFrame([(i + 1, "Full", 50, h) for i, h in enumerate(hours)], schemas.READINGS), root)
+    log = str(tmp_path / "calls.log")
+    outcomes = jobs.backfill_live(spark, loc_path, root, "2025-03-26 10:30:00", CountingTransport(log), pause_s=0)
+    got = {(r["city"], r["outcome"]) for r in outcomes.collect()}
+    assert got == {("Good", "inserted"), ("Full", "skipped")}
+    assert [line for line in open(log).read().splitlines() if line] == [
+        "https://api.airfeed.invalid/v2/city?city=Good&state=s&country=c"]
+    assert store.read_store(spark, root).where("city = 'Good' AND aqi = 42").count() == 12
