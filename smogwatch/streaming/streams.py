@@ -103,6 +103,14 @@ def stream_ingest(spark: SparkSession, responses_path: str, store_root: str, qua
     landed = landed_stream(spark, responses_path, schemas.RESPONSES, max_files_per_trigger, with_position=True)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        # The micro-batch feeds several writes; keep it cached for their span.
+        batch = batch.persist()
+        try:
+            _ingest_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _ingest_batch(batch: DataFrame, batch_id: int) -> None:
         routed = classify(batch)
         rejected = routed.where(F.col("outcome") != OK).dropDuplicates(["request_id"]).select(
             "request_id", "city", TS, "status_code", "outcome", redact_credentials(F.col("error")).alias("error"))
