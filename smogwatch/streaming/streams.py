@@ -30,6 +30,7 @@ from smogwatch.functions.text import alert_message, redact_credentials
 from smogwatch.operators import ingest
 from smogwatch.sources import store
 from smogwatch.sources.checkpoint import pin
+from smogwatch.sources.tables import spread
 
 TS = "timestamp_utc"
 LATE_BOUND = "14 hours"
@@ -103,25 +104,25 @@ def stream_ingest(spark: SparkSession, responses_path: str, store_root: str, qua
     landed = landed_stream(spark, responses_path, schemas.RESPONSES, max_files_per_trigger, with_position=True)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch feeds several writes; keep it cached for their span.
-        batch = batch.persist()
+        # Bodies are parsed once per micro-batch: the routed rows, without
+        # their bodies, are cached for the writes that follow.
+        routed = classify(spread(batch, "request_id")).drop("body").persist()
         try:
-            _ingest_batch(batch, batch_id)
+            _ingest_batch(routed, batch_id)
         finally:
-            batch.unpersist()
+            routed.unpersist()
 
-    def _ingest_batch(batch: DataFrame, batch_id: int) -> None:
-        routed = classify(batch)
+    def _ingest_batch(routed: DataFrame, batch_id: int) -> None:
         rejected = routed.where(F.col("outcome") != OK).dropDuplicates(["request_id"]).select(
             "request_id", "city", TS, "status_code", "outcome", redact_credentials(F.col("error")).alias("error"))
         store.write_table(rejected, f"{quarantine_path.rstrip('/')}/batch_id={batch_id}", mode="overwrite")
         accepted = routed.where(F.col("outcome") == OK)
-        numbered = ingest.with_landing_seq(batch, accepted, store.max_stored_seq(spark, store_root))
+        numbered = ingest.with_landing_seq(routed, accepted, store.max_stored_seq(spark, store_root))
         # The landing sequence orders rows as they landed, so the smallest
         # one of a key is its first landed row.
         first = ingest.first_per_key(numbered, order="ingest_seq")
-        readings = store.read_store_near(spark, store_root, batch)
-        rows = ingest.new_keys(first, readings, bounds_from=batch).select("ingest_seq", "city", "aqi", TS)
+        readings = store.read_store_near(spark, store_root, routed)
+        rows = ingest.new_keys(first, readings, bounds_from=routed).select("ingest_seq", "city", "aqi", TS)
         store.append_readings(pin(rows), store_root)
 
     return _start(landed, sink, checkpoint, "append", available_now, trigger_interval)
