@@ -21,7 +21,7 @@ from smogwatch.operators import alerts, ingest, quality, rollup
 from smogwatch.operators import backfill as slots
 from smogwatch.sources import store
 from smogwatch.sources.checkpoint import pin
-from smogwatch.sources.fetch import fetch_responses
+from smogwatch.sources.fetch import API_URL, fetch_responses
 from smogwatch.sources.tables import read_landed_responses, read_locations, read_responses
 
 TS = "timestamp_utc"
@@ -228,7 +228,7 @@ def backfill(spark: SparkSession, locations_path: str, responses_path: str, stor
 
 
 def backfill_live(spark: SparkSession, locations_path: str, store_root: str, as_of, transport=None,
-                  hours_back: int = 12, base_url: str = "https://api.airfeed.invalid/v2/city",
+                  hours_back: int = 12, base_url: str = API_URL,
                   pause_s: float = 5.0) -> DataFrame:
     """Backfill with values fetched now, calling the API once per city that has a missing slot.
 
@@ -278,7 +278,7 @@ def _requests_for_poll(spark: SparkSession, locations_path: str, as_of, base_url
 
 
 def poll(spark: SparkSession, locations_path: str, landing_root: str, store_root: str, as_of,
-         transport=None, base_url: str = "https://api.airfeed.invalid/v2/city", pause_s: float = 15.0,
+         transport=None, base_url: str = API_URL, pause_s: float = 15.0,
          partitions: int | None = None) -> DataFrame:
     """One scheduled poll: call the API for every location, land the answers, store accepted readings.
 
@@ -302,7 +302,7 @@ def poll(spark: SparkSession, locations_path: str, landing_root: str, store_root
 
 
 def poll_snapshot(spark: SparkSession, locations_path: str, as_of, transport=None,
-                  base_url: str = "https://api.airfeed.invalid/v2/city", pause_s: float = 15.0,
+                  base_url: str = API_URL, pause_s: float = 15.0,
                   strict: bool = True) -> DataFrame:
     """Call the API for every location and report ``city, aqi, outcome`` without storing.
 

@@ -4,9 +4,10 @@ Each function takes a SparkSession and a folder holding ``readings.parquet``,
 ``responses.parquet``, ``locations.parquet`` and ``daily_avg.parquet`` and
 returns the DataFrame of one report.  Parameters default to the settings the
 dashboard and the scheduled jobs use; ``as_of`` is the reporting instant
-(the scheduler passes the run's logical time).  Functions in this module never
-write: jobs that change stored tables are in ``smogwatch.plans.jobs`` and the
-functions here return what those jobs would write or report.
+(the scheduler passes the run's logical time).  These functions do not change
+stored tables: jobs that do are in ``smogwatch.plans.jobs``, and the functions
+here return what those jobs would write or report.  Only ``rows_by_date``
+writes, to a fresh store under the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from smogwatch.operators import alerts, backfill, ingest, quality, reports, roll
 from smogwatch.plans import dashboard
 from smogwatch.sources import store, tables
 from smogwatch.sources.checkpoint import scratch_path
+from smogwatch.sources.fetch import API_URL
 from smogwatch.sources.fetch import fetch_responses as fetch
 
 # Reporting instant of the bundled runs: a Friday morning inside the stored
@@ -31,8 +33,6 @@ COMPARE_PAIR = ("Lomrakwan", "Ko Chaiyaimon")
 # Period scanned for hourly gaps: the whole first quarter of 2025.
 HISTORY_START = "2025-01-01 00:00:00"
 HISTORY_END = "2025-04-01 00:00:00"
-# Endpoint the request builder targets.
-API_URL = "https://api.airfeed.invalid/v2/city"
 
 
 def _readings(spark: SparkSession, d: str) -> DataFrame:

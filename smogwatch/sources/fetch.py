@@ -29,6 +29,9 @@ from smogwatch.sources.store import write_table
 
 _KEY_VALUE = re.compile(r"key=[^&\s)]*")
 
+# City endpoint of the AQI API; request URLs add city, state and country.
+API_URL = "https://api.airfeed.invalid/v2/city"
+
 
 def strip_credentials(text: str | None) -> str | None:
     """Replace the value of every ``key=`` parameter with ``***``."""
