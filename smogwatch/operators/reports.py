@@ -242,3 +242,43 @@ def aqi_category_counts(readings: DataFrame) -> DataFrame:
         .groupBy("city", utc_date(F.col(TS)).alias("date"))
         .agg(*counts)
     )
+
+
+def hourly_profile(readings: DataFrame) -> DataFrame:
+    """Mean AQI per city and UTC hour of day (0-23) over all stored readings.
+
+    Shows each city's daily cycle.  Means are over non-null values, rounded
+    half away from zero, NULL when a city-hour has none; ``readings`` counts
+    every row.  A NULL city is one group.
+    """
+    s, n = _sum_count()
+    return (
+        readings.where(F.col(TS).isNotNull())
+        .groupBy("city", F.hour(TS).alias("hour"))
+        .agg(F.count(F.lit(1)).cast("long").alias("readings"), s.alias("_s"), n.alias("_n"))
+        .select("city", "hour", "readings", rounded_mean("_s", "_n").alias("avg_aqi"))
+    )
+
+
+def monthly_city_summary(readings: DataFrame, threshold: int = 150) -> DataFrame:
+    """Per city and calendar month (UTC): rows, mean and peak AQI, and days with a breach.
+
+    ``breach_days`` counts distinct UTC days holding a reading at or above
+    ``threshold``.  The grouping is by city and month and folds partially
+    before the shuffle; the breach days are folded from distinct city-days.
+    """
+    month = F.trunc(F.to_date(F.col(TS)), "month")
+    s, n = _sum_count()
+    base = readings.where(F.col(TS).isNotNull()).withColumn("month", month)
+    summary = base.groupBy("city", "month").agg(
+        F.count(F.lit(1)).cast("long").alias("readings"), s.alias("_s"), n.alias("_n"),
+        F.max("aqi").alias("max_aqi"))
+    breach = (
+        base.where(F.col("aqi") >= F.lit(threshold))
+        .select("city", "month", F.to_date(F.col(TS)).alias("_d")).distinct()
+        .groupBy("city", "month").agg(F.count(F.lit(1)).cast("long").alias("breach_days"))
+    )
+    cond = [summary["city"].eqNullSafe(breach["city"]), summary["month"] == breach["month"]]
+    return summary.join(breach, cond, "left").select(
+        summary["city"], summary["month"], "readings", rounded_mean("_s", "_n").alias("avg_aqi"), "max_aqi",
+        F.coalesce(F.col("breach_days"), F.lit(0)).cast("long").alias("breach_days"))

@@ -351,3 +351,11 @@ def rollup_coverage(spark, tables_dir):
 
 def daily_gap_hours(spark, tables_dir, start=HISTORY_START, end=HISTORY_END):
     return backfill.daily_gap_hours(_locations(spark, tables_dir), _readings(spark, tables_dir), start, end)
+
+
+def hourly_profile(spark, tables_dir):
+    return reports.hourly_profile(_readings(spark, tables_dir))
+
+
+def monthly_city_summary(spark, tables_dir, threshold=150):
+    return reports.monthly_city_summary(_readings(spark, tables_dir), threshold)
