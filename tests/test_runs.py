@@ -6,6 +6,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from smogwatch.functions.payload import classify
+from smogwatch.__main__ import main
 from smogwatch.plans import runs
 
 
@@ -59,3 +60,9 @@ def test_appended_rows_follow_landing_order(spark, data_dir):
     landed = spark.read.parquet(f"{folder}/responses.parquet").select("*", F.col("_metadata.row_index").alias("_pos"))
     ok = classify(landed).where("outcome = 'ok'").orderBy("_pos").select("city", "aqi", "timestamp_utc")
     assert new == [tuple(r) for r in ok.collect()]
+
+
+def test_command_line_runs_a_report(spark, data_dir, tmp_path):
+    out = str(tmp_path / "bounds")
+    assert main(["report", "date_bounds", "--tables", os.path.join(data_dir, "sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 1
