@@ -1,4 +1,7 @@
-"""Small hand-built inputs that sit on the time, threshold, rounding and NULL boundaries."""
+"""Small hand-built inputs that sit on the time, threshold, rounding and NULL boundaries.
+
+Every row, city name and response body here is made up for the tests.
+"""
 
 import datetime as dt
 

@@ -25,6 +25,7 @@ def _seqs(spark, root):
 
 
 def _landed(spark, tmp_path, rows):
+    """Land made-up responses as one Parquet folder."""
     path = str(tmp_path / "landed")
     spark.createDataFrame(rows, schemas.RESPONSES).coalesce(1).write.mode("overwrite").parquet(path)
     return path

@@ -17,7 +17,7 @@ ARROW = {"bigint": pa.int64(), "string": pa.string(), "int": pa.int32(), "timest
 
 
 def _land(spark, folder, rows, schema, name):
-    """Land one Parquet file ``<folder>/<name>.parquet`` holding ``rows``."""
+    """Land one Parquet file ``<folder>/<name>.parquet`` holding made-up ``rows``."""
     os.makedirs(folder, exist_ok=True)
     arrow = pa.schema([pa.field(f.name, ARROW[f.dataType.simpleString()]) for f in schema.fields])
     cols = list(zip(*rows)) if rows else [[] for _ in schema.fields]
