@@ -3,7 +3,8 @@
 The readings table can live in a relational database such as PostgreSQL
 instead of Parquet.  Reads are split into ``num_partitions``
 ranges of ``ingest_seq`` so that several tasks read at once, with the range
-bounds taken from one small MIN/MAX query; writes append through the JDBC
+bounds taken from one small MIN/MAX query (column names in ANSI double
+quotes, as the JDBC writer creates them); writes append through the JDBC
 batch writer.  The table needs an ``ingest_seq`` column (for example a
 ``BIGSERIAL``) besides ``city, aqi, timestamp_utc``.
 """
