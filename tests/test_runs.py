@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from smogwatch.functions.payload import classify
 from smogwatch.__main__ import main
 from smogwatch.plans import runs
+from smogwatch.sources import store
+from tests.fixtures import readings
 
 
 def _duck(folder, sql):
@@ -66,3 +68,11 @@ def test_command_line_runs_a_report(spark, data_dir, tmp_path):
     out = str(tmp_path / "bounds")
     assert main(["report", "date_bounds", "--tables", os.path.join(data_dir, "sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() == 1
+
+
+def test_command_line_jobs_exit_non_zero_on_failed_checks(spark, tmp_path):
+    root, rollup_root = str(tmp_path / "readings"), str(tmp_path / "rollup")
+    store.store_readings(readings(spark), root)
+    assert main(["validate", "--store", root, "--as-of", "2025-03-26 10:30:00"]) == 1
+    assert main(["refresh", "--store", root, "--rollup", rollup_root, "--day", "2025-03-26"]) == 0
+    assert store.read_daily_avg_store(spark, rollup_root).count() == 7
