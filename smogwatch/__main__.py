@@ -6,8 +6,8 @@
     python -m smogwatch validate --store <root> --as-of <ts>
 
 On a cluster, submit ``smogwatch/__main__.py`` with ``spark-submit`` and the
-package on ``--py-files``.  A report is printed, or written as Parquet to
-``--out``.  The session runs without the web UI.  Jobs run in strict mode and exit non-zero
+package on ``--py-files``.  A report is printed, or written as Parquet to a
+new folder ``--out``.  The session runs without the web UI.  Jobs run in strict mode and exit non-zero
 when a check fails, after their writes.
 """
 
@@ -51,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
             kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in inspect.signature(fn).parameters else {}
             df = fn(spark, args.tables, **kwargs)
             if args.out:
-                df.write.mode("overwrite").parquet(args.out)
+                df.write.mode("errorifexists").parquet(args.out)
             else:
                 df.show(50, truncate=False)
         elif args.command == "maintenance":

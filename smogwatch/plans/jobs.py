@@ -296,7 +296,7 @@ def poll(spark: SparkSession, locations_path: str, landing_root: str, store_root
     fetched = fetch_responses(requests, transport, pause_s, partitions)
     # Landing first means the API is called once, whatever reads the answers.
     landed = fetched.select("request_id", "city", ts_lit(as_of).alias(TS), "status_code", "body", "error")
-    store.write_table(landed, target, mode="overwrite")
+    store.write_once(landed, target)
     ingest_poll(spark, target, store_root)
     return ingest.route_responses(read_responses(spark, target)).select("city", "outcome")
 

@@ -18,6 +18,7 @@ a day for the moment between two renames.  Timestamps are written as
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +50,6 @@ def is_dir(spark: SparkSession, path: str) -> bool:
 
 def _configure(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
 
 
 def _day_dir(root: str, day) -> str:
@@ -75,7 +75,7 @@ def _clustered(df: DataFrame) -> DataFrame:
     return df.repartitionByRange(n, *order).sortWithinPartitions(*order)
 
 
-def write_store(df: DataFrame, root: str, mode: str = "overwrite") -> None:
+def write_store(df: DataFrame, root: str, mode: str = "errorifexists") -> None:
     """Write rows that carry a ``date`` column as a date-partitioned store."""
     _configure(df.sparkSession)
     _clustered(df).write.mode(mode).partitionBy("date").parquet(root)
@@ -84,11 +84,10 @@ def write_store(df: DataFrame, root: str, mode: str = "overwrite") -> None:
 def store_readings(readings: DataFrame, root: str) -> DataFrame:
     """Write readings as a store partitioned by UTC date; returns rows per stored day.
 
-    Re-running replaces the store.  The input is read before anything is
-    replaced, so the source must not be the store itself.
+    Re-running replaces the store's days (see ``replace_store``).
     """
-    write_store(with_reading_date(readings), root)
     spark = readings.sparkSession
+    replace_store(spark, root, with_reading_date(readings))
     with_date = T.StructType(schemas.READINGS.fields + [T.StructField("date", T.DateType())])
     stored = spark.read.schema(with_date).parquet(root)
     return stored.groupBy("date").agg(F.count(F.lit(1)).cast("long").alias("rows"))
@@ -150,7 +149,7 @@ def replace_days(spark: SparkSession, root: str, fresh: DataFrame, days) -> None
     run = uuid.uuid4().hex
     staging = f"{root.rstrip('/')}/_staging/{run}"
     trash = f"{root.rstrip('/')}/_trash/{run}"
-    _clustered(fresh).write.mode("overwrite").partitionBy("date").parquet(staging)
+    _clustered(fresh).write.mode("errorifexists").partitionBy("date").parquet(staging)
     fs, _ = _jvm_path(spark, root)
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     fs.mkdirs(hpath(trash))
@@ -171,8 +170,37 @@ def replace_days(spark: SparkSession, root: str, fresh: DataFrame, days) -> None
 
 
 def store_daily_avg(rollup: DataFrame, root: str) -> None:
-    """Write a rollup ``city, date, avg_aqi`` as a date-partitioned store (replacing it)."""
-    write_store(rollup.select("city", "avg_aqi", "date"), root)
+    """Write a rollup ``city, date, avg_aqi`` as a date-partitioned store, replacing its days."""
+    replace_store(rollup.sparkSession, root, rollup.select("city", "avg_aqi", "date"))
+
+
+def _stored_days(spark: SparkSession, root: str) -> list:
+    """The days a store holds, from its ``date=`` folder names (``None`` for undated rows)."""
+    fs, p = _jvm_path(spark, root)
+    if not fs.exists(p):
+        return []
+    days = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("date="):
+            value = name[len("date="):]
+            days.append(None if value == DEFAULT_PARTITION else dt.date.fromisoformat(value))
+    return days
+
+
+def replace_store(spark: SparkSession, root: str, fresh: DataFrame) -> None:
+    """Make the store at ``root`` hold exactly ``fresh`` (rows carrying ``date``).
+
+    A new store is written directly.  An existing one has every stored or
+    new day swapped through ``replace_days``, so its old day folders end up
+    under ``_trash/<run>/`` rather than being deleted.
+    """
+    if not exists(spark, root):
+        write_store(fresh, root, mode="errorifexists")
+        return
+    new_days = [r["date"] for r in fresh.select("date").distinct().collect()]
+    days = list(dict.fromkeys(_stored_days(spark, root) + new_days))
+    replace_days(spark, root, fresh, days)
 
 
 def read_daily_avg_store(spark: SparkSession, root: str) -> DataFrame:
@@ -185,6 +213,28 @@ def write_table(df: DataFrame, path: str, mode: str = "append") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` to ``path`` unless a committed write is already there; True when written.
+
+    A folder from an attempt that did not commit (no ``_SUCCESS`` marker) is
+    moved to a ``_trash`` folder beside it first.  Replaying the same write,
+    as a restarted stream does for its last micro-batch, keeps the first
+    committed result and computes nothing.
+    """
+    spark = df.sparkSession
+    fs, p = _jvm_path(spark, path)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    if fs.exists(hpath(f"{path.rstrip('/')}/_SUCCESS")):
+        return False
+    if fs.exists(p):
+        aside = hpath(f"{p.getParent().toString()}/_trash/{uuid.uuid4().hex}-{p.getName()}")
+        fs.mkdirs(aside.getParent())
+        if not fs.rename(p, aside):
+            raise OSError(f"could not move the unfinished {path} aside")
+    write_table(df, path, mode="errorifexists")
+    return True
+
+
 def max_stored_seq(spark: SparkSession, root: str) -> int:
     """Largest ``ingest_seq`` in a readings store (0 when empty), from Parquet footers.
 

@@ -3,9 +3,9 @@
 Landed files (responses or readings) are read as a file stream with an
 explicit schema.  Every query keeps its progress in a checkpoint folder, so
 a stop and restart neither loses nor repeats input.  Sinks are written per
-micro-batch into ``batch_id=<n>`` folders with overwrite, which makes a
-replayed batch (after a failure between the write and the commit of the
-batch) replace its own output instead of adding to it.
+micro-batch into ``batch_id=<n>`` folders, once: a replayed batch (after a
+failure between the write and the commit of the batch) finds its committed
+folder and adds nothing.
 
 Aggregating streams run in update mode and write every updated group to a
 change log; ``latest_rows`` turns the log into the current result by taking
@@ -72,7 +72,7 @@ def batch_log_sink(out: str) -> Callable[[DataFrame, int], None]:
     """Write each micro-batch to ``<out>/batch_id=<n>``, replacing a replayed batch."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        store.write_table(batch, f"{out.rstrip('/')}/batch_id={batch_id}", mode="overwrite")
+        store.write_once(batch, f"{out.rstrip('/')}/batch_id={batch_id}")
 
     return sink
 
@@ -115,7 +115,7 @@ def stream_ingest(spark: SparkSession, responses_path: str, store_root: str, qua
     def _ingest_batch(routed: DataFrame, batch_id: int) -> None:
         rejected = routed.where(F.col("outcome") != OK).dropDuplicates(["request_id"]).select(
             "request_id", "city", TS, "status_code", "outcome", redact_credentials(F.col("error")).alias("error"))
-        store.write_table(rejected, f"{quarantine_path.rstrip('/')}/batch_id={batch_id}", mode="overwrite")
+        store.write_once(rejected, f"{quarantine_path.rstrip('/')}/batch_id={batch_id}")
         accepted = routed.where(F.col("outcome") == OK)
         numbered = ingest.with_landing_seq(routed, accepted, store.max_stored_seq(spark, store_root))
         # The landing sequence orders rows as they landed, so the smallest

@@ -205,3 +205,17 @@ def test_rebuild_replaces_the_whole_rollup(spark, stored, tmp_path):
     got = store.read_daily_avg_store(spark, rollup_root)
     assert got.where("city = 'Z'").count() == 0
     assert got.count() == 16  # city-days of the boundary table
+
+
+def test_store_rerun_replaces_days_and_keeps_the_old_ones_aside(spark, stored):
+    store.store_readings(readings(spark, BOUNDARY_ROWS[:5]), stored)
+    assert sorted(r[0] for r in store.read_store(spark, stored).select("ingest_seq").collect()) == [1, 2, 3, 4, 5]
+    store.store_readings(readings(spark), stored)
+    assert store.read_store(spark, stored).count() == len(BOUNDARY_ROWS)
+
+
+def test_write_once_keeps_the_first_committed_result(spark, tmp_path):
+    out = str(tmp_path / "batch_id=0")
+    assert store.write_once(readings(spark, BOUNDARY_ROWS[:2]), out)
+    assert not store.write_once(readings(spark), out)
+    assert spark.read.parquet(out).count() == 2
