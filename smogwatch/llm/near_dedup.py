@@ -31,8 +31,8 @@ from smogwatch.llm.components import connected_components
 from smogwatch.llm.stored import stored
 from smogwatch.llm.words import grams, lists, scramble, utf8, word_hashes
 
-#: 40 bands of 9 coordinates: documents at similarity 0.85 share no band with a probability of 3 in 100,000.
-BANDS, ROWS = 40, 9
+#: 56 bands of 8 coordinates: documents at similarity 0.8 share no band with a probability of 3 in 100,000.
+BANDS, ROWS = 56, 8
 _RING_BITS = 20
 #: Documents and shingles in one part of a loose group.
 PART_DOCS, PART_SHINGLES = 512, 1 << 19
