@@ -18,26 +18,24 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 14
 GRAM_SIZES = (3, 4)
 
-#: Paths and hosts that were labelled by hand: unwanted ones first, then wanted ones.
-BLOCKED_URLS = """
-casino-royal.test/bonus online-casino.test/slots best-casino.test/win casino-vip.test/en/12 win-jackpot.test/play
-bigwin-slots.test/ poker-bets.test/free free-poker.test/en free-spins.test/fr/7 sports-bets.test/odds bets-online.test/en
-livebets.test/today cheap-meds.test/buy pills-shop.test/cheap cheap-pills-24.test/de/9 buy-pills.test/order
-diet-pills.test/en/3 cheap-watches.test/sale replica-cheap.test/ spam-links.test/ link-farm.test/page spamfarm.test/en/44
-content-farm.test/a seo-spam.test/backlinks ads-server.test/click track-ads.test/pixel ad-track.test/view click-track.test/r
-popup-ads.test/en tracker-ads.test/es/5 free-money.test/win quick-loans.test/apply free-gift.test/claim xxx-videos.test/
-adult-cams.test/live hot-singles.test/en free-iphone.test/win crack-keygen.test/download warez-free.test/full
+#: Host names of unwanted and wanted sites, labelled by hand.
+BLOCKED_NAMES = """
+casino casino-royal online-casino casino-bonus jackpot-win win-casino big-win slots poker free-poker free-spins bets
+sports-bets bets-online live-bets cheap-meds pills pills-shop cheap-pills buy-pills diet-pills cheap-watches replica
+spam spam-links link-farm spam-farm content-farm seo-spam ads ads-server track-ads ads-track click-track popup-ads
+free-money quick-loans free-gift free-stuff xxx-videos adult-cams hot-singles crack-keygen warez-free
 """.split()
-ALLOWED_URLS = """
-www.museum.test/en/12 blog.garden.test/fr/7 news.harbour.test/2021/storm.html m.weather.test/today docs.compiler.test/en/guide
-www.university.test/de/44 library.test/catalogue/881 blog.kitchen.test/recipes/soup www.railway.test/timetable forum.bicycle.test/t/90
-history.test/es/31 www.hospital.test/visit science.test/articles/55.html m.theatre.test/en/3 blog.mountain.test/trail
-www.parliament.test/debates/9 wiki.chemistry.test/page/acid www.school.test/fr/18 astronomy.test/en/700 radio.test/archive/6
-blog.teacher.test/en/21 www.orchestra.test/season archive.letters.test/de/5 www.river.test/es/640/ notes.theorem.test/en/2
-www.bakery.test/about blog.carpenter.test/en/75.html birds.test/atlas/owl www.harvest.test/en/301 translation.test/fr/66
-m.stories.test/en/8 www.engineer.test/notes/4 blog.ocean.test/en/951 www.city-council.test/minutes maps.test/region/12
-village.test/en/5 www.others.test/en/77 blog.hearing.test/de/14 www.northern.test/en/208 blog.station.test/es/36
+ALLOWED_NAMES = """
+museum garden harbour weather compiler university library kitchen railway bicycle history hospital science theatre
+mountain parliament chemistry school astronomy radio teacher orchestra letters river theorem bakery carpenter birds
+harvest translation stories engineer ocean city-council maps village others hearing northern station nation thread
+threshold father gathering edition tionesta thering wherever adherent inherit ethics fashion reading printing lantern
+weekend answer sheriff nurse restaurant entrance industry standard blender tablet interest eastern portrait lyrics
 """.split()
+_SUBDOMAINS = ("", "www.", "blog.", "m.")
+_PATHS = ("/", "/en/12", "/fr/7.html", "/about", "/de/90/", "/es/31", "/en/4")
+#: A URL is blocked only if the model gives it at least this probability of being unwanted.
+MIN_PROBABILITY = 0.6
 
 
 @dataclass(frozen=True)
@@ -59,10 +57,10 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def url_grams(host: Column, path: Column) -> Column:
-    """Character n-grams of host and path, each within its own marks."""
+    """Character n-grams of host and path, each within its own marks; all digits count as 0."""
 
     def of(part: Column, mark: str) -> Column:
-        chars = F.split(F.concat(F.lit(mark), part, F.lit("$")), "")
+        chars = F.split(F.concat(F.lit(mark), F.translate(part, "123456789", "000000000"), F.lit("$")), "")
         sizes = [
             F.transform(
                 F.sequence(F.lit(1), F.greatest(F.size(chars) - size + 1, F.lit(1))),
@@ -76,8 +74,17 @@ def url_grams(host: Column, path: Column) -> Column:
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The bundled training table ``url, label``; label 1 means unwanted."""
-    rows = [{"url": f"http://{url}", "label": label} for label, urls in ((1, BLOCKED_URLS), (0, ALLOWED_URLS)) for url in urls]
+    """The bundled training table ``url, label``; label 1 means unwanted.
+
+    Every name occurs with each subdomain, and paths take turns, so that neither
+    tells the labels apart.
+    """
+    rows = [
+        {"url": f"http://{subdomain}{name}.test{_PATHS[(i + j) % len(_PATHS)]}", "label": label}
+        for label, names in ((1, BLOCKED_NAMES), (0, ALLOWED_NAMES))
+        for i, name in enumerate(names)
+        for j, subdomain in enumerate(_SUBDOMAINS)
+    ]
     parsed = F.from_json(F.lit(json.dumps(rows)), "array<struct<url:string,label:double>>")
     return spark.range(1).select(F.inline(parsed))
 
@@ -91,7 +98,8 @@ def train(labelled: DataFrame) -> LogisticRegressionModel:
     """Fit on ``labelled(url, label)``; rows without label are ignored."""
     rows = _hashed(labelled.where("label IS NOT NULL"), *host_and_path(F.col("url")))
     return LogisticRegression(
-        featuresCol="url_features", predictionCol="unwanted", regParam=0.01, standardization=False, maxIter=50
+        featuresCol="url_features", predictionCol="unwanted", regParam=0.01, standardization=False, maxIter=50,
+        threshold=MIN_PROBABILITY,
     ).fit(rows.coalesce(1))
 
 
