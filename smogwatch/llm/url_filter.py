@@ -35,7 +35,7 @@ weekend answer sheriff nurse restaurant entrance industry standard blender table
 _SUBDOMAINS = ("", "www.", "blog.", "m.")
 _PATHS = ("/", "/en/12", "/fr/7.html", "/about", "/de/90/", "/es/31", "/en/4")
 #: A URL is blocked only if the model gives it at least this probability of being unwanted.
-MIN_PROBABILITY = 0.6
+MIN_PROBABILITY = 0.5
 
 
 @dataclass(frozen=True)
@@ -98,7 +98,7 @@ def train(labelled: DataFrame) -> LogisticRegressionModel:
     """Fit on ``labelled(url, label)``; rows without label are ignored."""
     rows = _hashed(labelled.where("label IS NOT NULL"), *host_and_path(F.col("url")))
     return LogisticRegression(
-        featuresCol="url_features", predictionCol="unwanted", regParam=0.01, standardization=False, maxIter=50,
+        featuresCol="url_features", predictionCol="unwanted", regParam=0.001, standardization=False, maxIter=50,
         threshold=MIN_PROBABILITY,
     ).fit(rows.coalesce(1))
 
