@@ -76,14 +76,15 @@ def url_grams(host: Column, path: Column) -> Column:
 def labelled_urls(spark: SparkSession) -> DataFrame:
     """The bundled training table ``url, label``; label 1 means unwanted.
 
-    Every name occurs with each subdomain, and paths take turns, so that neither
-    tells the labels apart.
+    Every name occurs with each subdomain and path, so that neither tells the
+    labels apart.
     """
     rows = [
-        {"url": f"http://{subdomain}{name}.test{_PATHS[(i + j) % len(_PATHS)]}", "label": label}
+        {"url": f"http://{subdomain}{name}.test{path}", "label": label}
         for label, names in ((1, BLOCKED_NAMES), (0, ALLOWED_NAMES))
-        for i, name in enumerate(names)
-        for j, subdomain in enumerate(_SUBDOMAINS)
+        for name in names
+        for subdomain in _SUBDOMAINS
+        for path in _PATHS
     ]
     parsed = F.from_json(F.lit(json.dumps(rows)), "array<struct<url:string,label:double>>")
     return spark.range(1).select(F.inline(parsed))
