@@ -129,7 +129,8 @@ def _last_pass(drawn: DataFrame, seed: int) -> DataFrame:
     """For each block of the unfinished pass, the last ``mix_order`` that still fits.
 
     Only block totals are summed up along a source, and only within the one block
-    that the budget ends in are documents summed up.
+    that the budget ends in are documents summed up.  There is at most one such
+    block for each source, so their list is broadcast.
     """
     rows = drawn.where("rest > 0").select("mix_source", "mix_block", "mix_order", "n_tokens", "rest")
     upto = Window.partitionBy("mix_source").orderBy(F.xxhash64("mix_block", F.lit(seed)), "mix_block")
@@ -143,7 +144,7 @@ def _last_pass(drawn: DataFrame, seed: int) -> DataFrame:
     ending = blocks.where("before + size > rest").select("mix_source", "mix_block", "before")
     within = Window.partitionBy("mix_source", "mix_block").orderBy("mix_order")
     part = (
-        rows.join(ending, ["mix_source", "mix_block"])
+        rows.join(F.broadcast(ending), ["mix_source", "mix_block"])
         .withColumn("upto", F.col("before") + F.sum("n_tokens").over(within))
         .where("upto <= rest")
         .groupBy("mix_source", "mix_block")
