@@ -19,7 +19,7 @@ START, MESSAGE, END = "<|start|>", "<|message|>", "<|end|>"
 TRAINED_ROLE = "assistant"
 
 #: What follows the first character (and any backslashes) of a control string.
-_REST = r"(?=\|(?:start|message|end|im_start|im_end|endoftext)\|>|/?s>|/?INST\]|/?SYS>>|<SYS>>|</SYS>>)"
+_REST = r"(?=\|(?:start|message|end|im_start|im_end|endoftext)\|>|/?s>|/?INST\]|/?SYS>>)"
 
 
 def escape(text: Column) -> Column:
