@@ -24,14 +24,20 @@ ERROR = "error"
 def with_payload(df: DataFrame, body: str = "body") -> DataFrame:
     """Add ``_aqi_v``: the variant at the AQI path, NULL when missing or unparsable.
 
-    The JSON parser stops after the first complete value, so a body with
-    text after its closing brace is refused here (an object, the only JSON
-    value that can hold the path, ends with ``}``).  A key repeated inside an
-    object keeps its last value, as common JSON decoders do.
+    The JSON parser stops after the first complete value.  The body is
+    therefore parsed as the first item of an array with an end mark behind it:
+    only if the mark is the second and last item was the body one whole JSON
+    value.  A key repeated inside an object keeps its last value, as common JSON
+    decoders do.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = F.expr(f"variant_get(try_parse_json({body}), '{AQI_PATH}')")
-    return df.withColumn("_aqi_v", F.when(F.col(body).rlike(r"\}\s*$"), parsed))
+    wrapped = F.expr(f"""try_parse_json(concat('[', {body}, ',"~end~"]'))""")
+    whole = F.expr("try_variant_get(_body_v, '$[1]', 'string') = '~end~'")
+    return (
+        df.withColumn("_body_v", wrapped)
+        .withColumn("_aqi_v", F.when(whole, F.expr(f"variant_get(_body_v, '$[0]{AQI_PATH[1:]}')")))
+        .drop("_body_v")
+    )
 
 
 def payload_aqi() -> Column:

@@ -3,7 +3,7 @@
 The page shows a trend line, the week's top cities, the reading history, a
 day slice with per-city series, a two-city comparison and the day-over-day
 table.  ``refresh`` computes all of them for one ``as_of`` from one read of
-the readings; ``refresh_counts`` summarises them as one row per panel.
+the readings; ``refresh_rows`` puts them into one table.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ def refresh(readings: DataFrame, as_of, pair: tuple[str, str]) -> dict[str, Data
     changes = reports.day_over_day(readings, as_of)
     return {
         "daily_trend": reports.daily_trend(readings, as_of),
+        "date_bounds": reports.date_bounds(readings),
+        "list_cities": reports.list_cities(readings),
         "weekly_top_cities": reports.weekly_top_cities(readings, as_of),
         "reading_history": reports.reading_history(readings),
         "day_slice": reports.day_slice(readings),
@@ -30,11 +32,10 @@ def refresh(readings: DataFrame, as_of, pair: tuple[str, str]) -> dict[str, Data
     }
 
 
-def refresh_counts(readings: DataFrame, as_of, pair: tuple[str, str]) -> DataFrame:
-    """One row per panel: ``panel, rows``."""
-    panels = refresh(readings, as_of, pair)
-    parts = [df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(name).alias("panel"), "rows")
-             for name, df in panels.items()]
+def refresh_rows(readings: DataFrame, as_of, pair: tuple[str, str]) -> DataFrame:
+    """The content of all panels as one table: ``panel`` and each ``row`` as a JSON object."""
+    parts = [df.select(F.lit(name).alias("panel"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"))
+             for name, df in refresh(readings, as_of, pair).items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

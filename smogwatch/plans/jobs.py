@@ -129,8 +129,10 @@ def purge_duplicates(spark: SparkSession, store_root: str) -> DataFrame:
     """Rewrite only the stored days that hold repeated keys; one row ``removed``.
 
     A key's rows share an instant and therefore a day, so each affected day
-    is de-duplicated on its own and swapped in through the staged rewrite.
+    is de-duplicated on its own.  All of them are replaced in one step, and
+    readings appended meanwhile stay.
     """
+    base = store.current_version(spark, store_root)
     readings = _readings(spark, store_root).withColumn("_d", F.to_date(TS))
     per_day = readings.groupBy("_d", "city", TS).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     counts = pin(per_day.groupBy("_d").agg(F.sum(F.col("_n") - 1).cast("long").alias("removed")))
@@ -141,7 +143,7 @@ def purge_duplicates(spark: SparkSession, store_root: str) -> DataFrame:
         if None in days:
             in_days = in_days | F.col("_d").isNull()
         kept = quality.dedup_readings(readings.where(in_days).drop("_d"))
-        store.replace_days(spark, store_root, store.with_reading_date(kept), days)
+        store.replace_days(spark, store_root, store.with_reading_date(kept), days, base)
     return counts.agg(F.coalesce(F.sum("removed"), F.lit(0)).cast("long").alias("removed"))
 
 
@@ -179,7 +181,8 @@ def maintenance_day(spark: SparkSession, store_root: str, rollup_root: str, as_o
     day = to_instant(as_of).date()
     checks = validate_and_clean(spark, store_root, as_of, strict=False)
     written = refresh_daily_avg(spark, store_root, rollup_root, day)
-    gate = alerts.gate_counts(_readings(spark, store_root), as_of)
+    last_hour = (to_instant(as_of) - dt.timedelta(hours=1)).date()
+    gate = alerts.gate_counts(_readings(spark, store_root, since=last_hour), as_of)
     report = pin(
         checks.unionByName(written.agg(F.count(F.lit(1)).cast("long").alias("observed")).select(
             F.lit("rollup").alias("check"), "observed", F.lit(True).alias("passed")))

@@ -321,12 +321,12 @@ def maintenance_report(spark, tables_dir, as_of=AS_OF):
 
 
 def dashboard_refresh(spark, tables_dir, as_of=AS_OF):
-    """Every dashboard dataset for one ``as_of``, run as one job: rows per panel.
+    """Every dashboard dataset for one ``as_of``, run as one job: each panel's rows as JSON.
 
     All panels are combined into one plan, and each reads only the columns
     and the time range it needs.
     """
-    return dashboard.refresh_counts(_readings(spark, tables_dir), as_of, COMPARE_PAIR)
+    return dashboard.refresh_rows(_readings(spark, tables_dir), as_of, COMPARE_PAIR)
 
 
 def fetch_responses(spark, tables_dir, base_url=API_URL, transport=None, pause_s=0.0):

@@ -69,10 +69,11 @@ def stream_latest_by_city(spark, tables_dir):
     return streams.latest_rows(spark, out, ["city"], _schema(df))
 
 
-def stream_dedup(spark, tables_dir, delay=streams.LATE_BOUND):
-    df = streams.stream_dedup(_readings_stream(spark, tables_dir), delay)
-    out = _run(df, "stream_dedup", "append")
-    return streams.read_log(spark, out, _schema(df))
+def stream_dedup(spark, tables_dir):
+    base = scratch_path(spark, "stream_dedup")
+    streams.stream_dedup(_readings_stream(spark, tables_dir), f"{base}/out", f"{base}/checkpoint",
+                         available_now=True).awaitTermination()
+    return streams.read_log(spark, f"{base}/out", schemas.READINGS)
 
 
 def stream_daily_avg(spark, tables_dir, delay=streams.LATE_BOUND):

@@ -1,33 +1,32 @@
 """Date-partitioned table stores and the writes jobs make to them.
 
-A store is a folder of Parquet files partitioned by ``date`` (the UTC day of
-``timestamp_utc`` for readings, the rollup day for ``daily_avg``), so a job
-that touches one day reads and rewrites only that day's folder, and reports
-filtering on a day prune the others.
-
-Appends rely on Spark's file commit protocol: files become visible when the
-write job commits.  Rewriting days is staged: the new content of every
-affected day is written under ``_staging/<run>/`` first, and only after that
-write has succeeded is each old day folder moved aside to ``_trash/<run>/``
-and the staged one moved into place, so a failed rewrite leaves the stored
-days as they were and a replaced day can be restored.
-The swap is per day and assumes a single writer; a reader racing it can miss
-a day for the moment between two renames.  Timestamps are written as
-``TIMESTAMP_MICROS`` so row-group statistics can skip on time ranges.
+Every write adds a new folder ``run=<id>/date=<day>/`` of Parquet files, with
+``date`` the UTC day.  It then publishes one small file under ``_versions`` that
+lists all live day folders.  Readers follow the highest version, so they see a
+table before or after a write and never between.  A write that stops halfway
+leaves files that no version lists.
+
+Two writers cannot publish the same version.  The one that comes second starts
+again from the new state: an append adds its folders there, and a rewrite takes
+out only the folders it has read.  Rows appended during a rewrite therefore stay.
+Replaced folders are kept on disk, so earlier versions stay readable.  Timestamps
+are written as ``TIMESTAMP_MICROS`` so row-group statistics can skip on time ranges.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
+from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from smogwatch import schemas
 from smogwatch.functions.clock import to_day, utc_date
-from smogwatch.sources.tables import read_table
 
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -52,8 +51,90 @@ def _configure(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
-def _day_dir(root: str, day) -> str:
-    return f"{root.rstrip('/')}/date={DEFAULT_PARTITION if day is None else to_day(day).isoformat()}"
+@dataclass(frozen=True)
+class Version:
+    """A published state: its number, the live ``run=.../date=...`` folders and the largest ``ingest_seq``."""
+
+    number: int = 0
+    folders: tuple[str, ...] = ()
+    top_seq: int = 0
+
+
+def _day_of(folder: str) -> dt.date | None:
+    value = folder.rsplit("date=", 1)[1]
+    return None if value == DEFAULT_PARTITION else dt.date.fromisoformat(value)
+
+
+def current_version(spark: SparkSession, root: str) -> Version:
+    """The highest published version; version 0 is an empty store."""
+    fs, folder = _jvm_path(spark, f"{root.rstrip('/')}/_versions")
+    if not fs.exists(folder):
+        return Version()
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    number = max((int(name) for name in names if name.isdigit()), default=0)
+    if not number:
+        return Version()
+    stream = fs.open(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, f"{number:010d}"))
+    try:
+        state = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+    return Version(number, tuple(state["folders"]), state["top_seq"])
+
+
+def _claim(spark: SparkSession, root: str, version: Version) -> bool:
+    """Publish ``version`` unless its number is taken; the file appears complete or not at all."""
+    jvm = spark.sparkContext._jvm
+    fs, folder = _jvm_path(spark, f"{root.rstrip('/')}/_versions")
+    fs.mkdirs(folder)
+    draft = jvm.org.apache.hadoop.fs.Path(folder, f".draft-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(bytearray(json.dumps({"folders": version.folders, "top_seq": version.top_seq}).encode()))
+    out.close()
+    target = jvm.org.apache.hadoop.fs.Path(folder, f"{version.number:010d}")
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        context.rename(fs.makeQualified(draft), fs.makeQualified(target), no_options)
+    except Py4JJavaError as error:
+        fs.delete(draft, False)
+        if "FileAlreadyExists" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True
+
+
+def _publish(spark: SparkSession, root: str, added: list[str], top_seq: int, replaced: frozenset[str] = frozenset()) -> None:
+    while True:
+        now = current_version(spark, root)
+        folders = tuple(f for f in now.folders if f not in replaced) + tuple(added)
+        if _claim(spark, root, Version(now.number + 1, folders, max(now.top_seq, top_seq))):
+            return
+
+
+def _write_run(df: DataFrame, root: str) -> tuple[list[str], int]:
+    """Write rows that carry ``date`` to a new run folder; returns its day folders and largest ``ingest_seq``."""
+    spark = df.sparkSession
+    run = f"run=r{uuid.uuid4().hex}"
+    path = f"{root.rstrip('/')}/{run}"
+    _configure(spark)
+    _clustered(df).write.partitionBy("date").parquet(path)
+    fs, folder = _jvm_path(spark, path)
+    names = sorted(s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()) if fs.exists(folder) else []
+    folders = [f"{run}/{name}" for name in names if name.startswith("date=")]
+    if not folders or "ingest_seq" not in df.columns:
+        return folders, 0
+    written = _read_folders(spark, root, folders, schemas.READINGS).agg(F.max("ingest_seq").alias("top")).first()
+    return folders, int(written["top"] or 0)
+
+
+def _read_folders(spark: SparkSession, root: str, folders: list[str], schema: T.StructType) -> DataFrame:
+    fields = [f for f in schema.fields if f.name != "date"] + [T.StructField("date", T.DateType())]
+    if not folders:
+        return spark.createDataFrame([], T.StructType(fields))
+    root = root.rstrip("/")
+    reader = spark.read.schema(T.StructType(fields)).option("basePath", root)
+    return reader.parquet(*[f"{root}/{folder}" for folder in folders]).drop("run")
 
 
 def with_reading_date(readings: DataFrame) -> DataFrame:
@@ -68,66 +149,49 @@ def _clustered(df: DataFrame) -> DataFrame:
     Hashing by day would put a whole day in one task; a range split on
     ``(date, <instant>)`` instead cuts a large day over several tasks and
     gives each task a contiguous run of few days, so every task writes few,
-    well-filled files whose row groups carry tight time statistics.
+    well-filled files whose row groups carry tight time statistics.  Adaptive
+    execution merges small ranges, so a small append writes one or two files.
     """
     order = ["date"] + [c for c in ("timestamp_utc", "city") if c in df.columns]
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-
-
-def write_store(df: DataFrame, root: str, mode: str = "errorifexists") -> None:
-    """Write rows that carry a ``date`` column as a date-partitioned store."""
-    _configure(df.sparkSession)
-    _clustered(df).write.mode(mode).partitionBy("date").parquet(root)
+    return df.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def store_readings(readings: DataFrame, root: str) -> DataFrame:
     """Write readings as a store partitioned by UTC date; returns rows per stored day.
 
-    Re-running replaces the store's days (see ``replace_store``).
+    Re-running replaces the whole store in one step.
     """
     spark = readings.sparkSession
     replace_store(spark, root, with_reading_date(readings))
-    with_date = T.StructType(schemas.READINGS.fields + [T.StructField("date", T.DateType())])
-    stored = spark.read.schema(with_date).parquet(root)
+    stored = _read_folders(spark, root, list(current_version(spark, root).folders), schemas.READINGS)
     return stored.groupBy("date").agg(F.count(F.lit(1)).cast("long").alias("rows"))
 
 
 def read_store(spark: SparkSession, root: str, schema=schemas.READINGS, since=None, until=None) -> DataFrame:
     """Scan a store with its declared schema, optionally only the days ``since..until``.
 
-    The day bounds filter the ``date`` partition column, so Spark lists and
-    reads only those day folders; a filter on ``timestamp_utc`` alone would
-    still open every day.  The partition column is dropped from the result.
+    Folders of other days are never listed or opened.  With a bound, rows
+    without a date are left out.
     """
-    if since is None and until is None:
-        # Stores are written by this module with the declared schema, so the
-        # footer check of external tables (a second listing) is skipped.
-        return read_table(spark, root, schema, check=False)
-    with_date = T.StructType(schema.fields + [T.StructField("date", T.DateType())])
-    df = spark.read.schema(with_date).parquet(root)
-    if since is not None:
-        df = df.where(F.col("date") >= F.lit(to_day(since)))
-    if until is not None:
-        df = df.where(F.col("date") <= F.lit(to_day(until)))
-    return df.select(*[f.name for f in schema.fields])
+    folders = list(current_version(spark, root).folders)
+    if since is not None or until is not None:
+        low = dt.date.min if since is None else to_day(since)
+        high = dt.date.max if until is None else to_day(until)
+        folders = [f for f in folders if _day_of(f) is not None and low <= _day_of(f) <= high]
+    return _read_folders(spark, root, folders, schema).select(*[f.name for f in schema.fields])
 
 
 def read_store_near(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
-    """The stored readings of the days a batch's ``timestamp_utc`` values span.
-
-    The span is one small aggregate over the batch; only those day folders
-    are read.  An empty batch reads no day.
-    """
-    row = batch.agg(F.to_date(F.min("timestamp_utc")).alias("lo"), F.to_date(F.max("timestamp_utc")).alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return read_table(spark, root, schemas.READINGS).limit(0)
-    return read_store(spark, root, since=row["lo"], until=row["hi"])
+    """The stored readings of exactly the days that occur in a batch's ``timestamp_utc``."""
+    days = {row["day"] for row in batch.select(utc_date(F.col("timestamp_utc")).alias("day")).distinct().collect()}
+    folders = [f for f in current_version(spark, root).folders if _day_of(f) in days]
+    return _read_folders(spark, root, folders, schemas.READINGS).select(*[f.name for f in schemas.READINGS.fields])
 
 
 def append(df: DataFrame, root: str) -> None:
     """Append rows (with ``date``) to a store; stored files are never rewritten."""
-    write_store(df, root, mode="append")
+    added, top = _write_run(df, root)
+    _publish(df.sparkSession, root, added, top)
 
 
 def append_readings(rows: DataFrame, root: str) -> None:
@@ -135,85 +199,46 @@ def append_readings(rows: DataFrame, root: str) -> None:
     append(with_reading_date(rows), root)
 
 
-def replace_days(spark: SparkSession, root: str, fresh: DataFrame, days) -> None:
-    """Replace every day in ``days`` with the rows of ``fresh`` (which carry ``date``).
+def replace_days(spark: SparkSession, root: str, fresh: DataFrame, days, base: Version | None = None) -> None:
+    """Replace every day in ``days`` with the rows of ``fresh`` (which carry ``date``), in one step.
 
-    A day in ``days`` without rows in ``fresh`` ends up empty.  Days not
-    listed are untouched.  ``days`` holds ``date`` values, ``None`` standing
-    for the folder of rows without a date.  The replaced day folders are not
-    deleted: they are moved to ``_trash/<run>/`` (which readers skip, as
-    they skip every ``_`` folder), where a retention policy can expire them
-    and from where a day can be restored.
+    A day in ``days`` without rows in ``fresh`` ends up empty.  Days not listed
+    are untouched.  ``days`` holds ``date`` values, ``None`` standing for rows
+    without a date.  ``base`` is the version that ``fresh`` was computed from;
+    rows appended since then stay.  Without it, the current version is taken.
     """
-    _configure(spark)
-    run = uuid.uuid4().hex
-    staging = f"{root.rstrip('/')}/_staging/{run}"
-    trash = f"{root.rstrip('/')}/_trash/{run}"
-    _clustered(fresh).write.mode("errorifexists").partitionBy("date").parquet(staging)
-    fs, _ = _jvm_path(spark, root)
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    fs.mkdirs(hpath(trash))
-    for day in days:
-        live = hpath(_day_dir(root, day))
-        staged = hpath(_day_dir(staging, day))
-        old = hpath(_day_dir(trash, day))
-        moved = fs.exists(live)
-        if moved and not fs.rename(live, old):
-            raise OSError(f"could not move {live} aside; staged rows stay in {staging}")
-        if fs.exists(staged) and not fs.rename(staged, live):
-            if moved:
-                fs.rename(old, live)
-            raise OSError(f"could not move {staged} into place; the old day was put back")
-    # Only this run's staging folder is removed; all its day folders have
-    # been moved into place by now.
-    fs.delete(hpath(staging), True)
-
-
-def store_daily_avg(rollup: DataFrame, root: str) -> None:
-    """Write a rollup ``city, date, avg_aqi`` as a date-partitioned store, replacing its days."""
-    replace_store(rollup.sparkSession, root, rollup.select("city", "avg_aqi", "date"))
-
-
-def _stored_days(spark: SparkSession, root: str) -> list:
-    """The days a store holds, from its ``date=`` folder names (``None`` for undated rows)."""
-    fs, p = _jvm_path(spark, root)
-    if not fs.exists(p):
-        return []
-    days = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("date="):
-            value = name[len("date="):]
-            days.append(None if value == DEFAULT_PARTITION else dt.date.fromisoformat(value))
-    return days
+    base = base or current_version(spark, root)
+    wanted = {None if day is None else to_day(day) for day in days}
+    replaced = frozenset(f for f in base.folders if _day_of(f) in wanted)
+    added, top = _write_run(fresh, root)
+    _publish(spark, root, added, top, replaced)
 
 
 def replace_store(spark: SparkSession, root: str, fresh: DataFrame) -> None:
-    """Make the store at ``root`` hold exactly ``fresh`` (rows carrying ``date``).
+    """Make the store at ``root`` hold exactly ``fresh`` (rows carrying ``date``), in one step."""
+    base = current_version(spark, root)
+    added, top = _write_run(fresh, root)
+    _publish(spark, root, added, top, frozenset(base.folders))
 
-    A new store is written directly.  An existing one has every stored or
-    new day swapped through ``replace_days``, so its old day folders end up
-    under ``_trash/<run>/`` rather than being deleted.
-    """
-    if not exists(spark, root):
-        write_store(fresh, root, mode="errorifexists")
-        return
-    new_days = [r["date"] for r in fresh.select("date").distinct().collect()]
-    days = list(dict.fromkeys(_stored_days(spark, root) + new_days))
-    replace_days(spark, root, fresh, days)
+
+def store_daily_avg(rollup: DataFrame, root: str) -> None:
+    """Write a rollup ``city, date, avg_aqi`` as a date-partitioned store, replacing all of it."""
+    replace_store(rollup.sparkSession, root, rollup.select("city", "avg_aqi", "date"))
 
 
 def read_daily_avg_store(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(schemas.DAILY_AVG).parquet(root).select("city", "date", "avg_aqi")
+    folders = list(current_version(spark, root).folders)
+    return _read_folders(spark, root, folders, schemas.DAILY_AVG).select("city", "date", "avg_aqi")
 
 
-def write_table(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Write an unpartitioned table (quarantine, reports)."""
+def write_table(df: DataFrame, path: str, mode: str = "append", partition_by: str | None = None) -> None:
+    """Write a plain table (quarantine, reports, logs), partitioned by one column if asked."""
     _configure(df.sparkSession)
-    df.write.mode(mode).parquet(path)
+    writer = df.write.mode(mode)
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
 
 
-def write_once(df: DataFrame, path: str) -> bool:
+def write_once(df: DataFrame, path: str, partition_by: str | None = None) -> bool:
     """Write ``df`` to ``path`` unless a committed write is already there; True when written.
 
     A folder from an attempt that did not commit (no ``_SUCCESS`` marker) is
@@ -231,34 +256,10 @@ def write_once(df: DataFrame, path: str) -> bool:
         fs.mkdirs(aside.getParent())
         if not fs.rename(p, aside):
             raise OSError(f"could not move the unfinished {path} aside")
-    write_table(df, path, mode="errorifexists")
+    write_table(df, path, mode="errorifexists", partition_by=partition_by)
     return True
 
 
 def max_stored_seq(spark: SparkSession, root: str) -> int:
-    """Largest ``ingest_seq`` in a readings store (0 when empty), from Parquet footers.
-
-    The maximum is answered from each file's column statistics by the
-    DataSource V2 Parquet scan with aggregate push-down, so no data pages
-    are read however large the store is.  The two session settings this
-    needs are restored afterwards; a store whose files lack statistics falls
-    back to scanning the one column.
-    """
-    keys = ("spark.sql.sources.useV1SourceList", "spark.sql.parquet.aggregatePushdown")
-    saved = {k: spark.conf.get(k, None) for k in keys}
-    v1 = [s for s in (saved[keys[0]] or "").split(",") if s.strip() and s.strip() != "parquet"]
-    try:
-        spark.conf.set(keys[0], ",".join(v1))
-        spark.conf.set(keys[1], "true")
-        row = spark.read.schema(schemas.READINGS).parquet(root).agg(F.max("ingest_seq").alias("m")).first()
-    except Exception:
-        row = None
-    finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-    if row is None:
-        row = read_store(spark, root).agg(F.max("ingest_seq").alias("m")).first()
-    return int(row["m"]) if row and row["m"] is not None else 0
+    """Largest ``ingest_seq`` ever stored (0 when empty), as the current version records it."""
+    return current_version(spark, root).top_seq

@@ -137,15 +137,33 @@ def stream_latest_by_city(responses: DataFrame) -> DataFrame:
 
 # Readings feeds --------------------------------------------------------------
 
-def stream_dedup(readings: DataFrame, delay: str = LATE_BOUND) -> DataFrame:
-    """Drop repeated ``(city, timestamp_utc)`` keys as they arrive; state is kept for ``delay``.
-
-    A key is remembered until the watermark (latest instant seen minus
-    ``delay``) passes it.  Rows arriving later than that cannot be checked
-    against evicted keys and are left out of this stream; they stay in the
-    stored table, where the nightly purge handles them.
+def stream_dedup(readings: DataFrame, out: str, checkpoint: str, available_now: bool = False,
+                 trigger_interval: str | None = "1 hour") -> StreamingQuery:
+    """Write the first reading of every ``(city, timestamp_utc)`` key to ``out`` as readings arrive.
+
+    Each micro-batch keeps its smallest ``ingest_seq`` per key and drops the
+    keys that earlier batches wrote.  Only the days that occur in the batch are
+    looked up, and no key is held in streaming state.  A reading is therefore
+    never lost or repeated, however late it comes.  Nulls equal nulls.
     """
-    return readings.withWatermark(TS, delay).dropDuplicates(["city", TS])
+    schema = T.StructType(schemas.READINGS.fields + [T.StructField("date", T.DateType()),
+                                                     T.StructField("batch_id", T.LongType())])
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        first = batch.groupBy("city", TS).agg(F.min_by("aqi", "ingest_seq").alias("aqi"),
+                                              F.min("ingest_seq").alias("ingest_seq"))
+        fresh = store.with_reading_date(first)
+        if store.exists(spark, out):
+            days = [r["day"] for r in batch.select(utc_date(F.col(TS)).alias("day")).distinct().collect()]
+            in_days = F.col("date").isin([d for d in days if d is not None]) | (F.lit(None in days) & F.col("date").isNull())
+            seen = spark.read.schema(schema).parquet(out).where((F.col("batch_id") < batch_id) & in_days)
+            seen = seen.select(F.col("city").alias("_city"), F.col(TS).alias("_ts"))
+            same = F.col("city").eqNullSafe(F.col("_city")) & F.col(TS).eqNullSafe(F.col("_ts"))
+            fresh = fresh.join(seen, same, "left_anti")
+        store.write_once(fresh, f"{out.rstrip('/')}/batch_id={batch_id}", partition_by="date")
+
+    return _start(readings, sink, checkpoint, "append", available_now, trigger_interval)
 
 
 def stream_daily_avg(readings: DataFrame, delay: str = LATE_BOUND) -> DataFrame:

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from smogwatch import schemas
+from smogwatch.functions.payload import classify
 from smogwatch.functions.text import alert_message, percent_encode, redact_credentials
 from smogwatch.operators import ingest
 from tests.fixtures import payload
@@ -118,3 +119,11 @@ def test_current_snapshot_takes_latest(spark):
     ], schemas.RESPONSES)
     got = {r["city"]: (r["outcome"], r["aqi"]) for r in ingest.current_snapshot(loc, resp, "2025-03-26 10:30:00").collect()}
     assert got == {"A": ("ok", 20), "B": ("http_error", None), "Q": (None, None)}
+
+
+def test_text_after_the_object_is_refused(spark):
+    # Made-up bodies: one whole JSON value, and three with something behind it.
+    good = payload("5")
+    bodies = [good, good + '{"x":1}', good + " junk }", good + ',{"x":1}', good + "]"]
+    rows = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "id int, status_code int, body string")
+    assert [r["outcome"] for r in classify(rows).orderBy("id").collect()] == ["ok"] + ["error"] * 4

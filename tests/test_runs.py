@@ -1,5 +1,6 @@
 """Bundled runs that have no reference SQL, checked against exact or brute-force answers."""
 
+import json
 import os
 
 import duckdb
@@ -44,14 +45,16 @@ def test_append_keeps_stored_rows_and_numbers_new_ones(spark, data_dir):
     assert new.select("ingest_seq").distinct().count() == ok
 
 
-def test_dashboard_refresh_counts_every_panel(spark, data_dir):
+def test_dashboard_refresh_returns_every_panel(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
-    got = {r["panel"]: r["rows"] for r in runs.dashboard_refresh(spark, folder).collect()}
-    assert got["daily_trend"] == runs.daily_trend(spark, folder).count()
-    assert got["reading_history"] == runs.reading_history(spark, folder).count()
-    assert got["day_over_day"] == got["trend_table"] == runs.day_over_day(spark, folder).count()
-    assert got["compare_cities"] == runs.compare_cities(spark, folder).count()
-    assert len(got) == 9
+    got = {}
+    for r in runs.dashboard_refresh(spark, folder).collect():
+        got.setdefault(r["panel"], []).append(json.loads(r["row"]))
+    assert len(got) == 11
+    for panel in ("daily_trend", "reading_history", "day_over_day", "trend_table", "compare_cities", "list_cities"):
+        assert len(got[panel]) == getattr(runs, panel)(spark, folder).count()
+    trend = {str(r["date"]): r["avg_aqi"] for r in runs.daily_trend(spark, folder).collect()}
+    assert {r["date"]: r["avg_aqi"] for r in got["daily_trend"]} == trend
 
 
 def test_appended_rows_follow_landing_order(spark, data_dir):

@@ -87,12 +87,21 @@ def test_weekly_top_and_dedup(spark, tmp_path):
     top = [(r["rank"], r["city"], r["max_aqi"]) for r in
            streams.top_per_week(peaks).where(F.col("week") == dt.date(2025, 3, 24)).orderBy("rank").collect()]
     assert top == [(1, "G", None), (2, "B", 200), (3, "C", 180), (4, "E", 170), (5, "A", 151)]
-    _run(streams.stream_dedup(stream), str(tmp_path / "d"), str(tmp_path / "ck2"), "append")
-    keys = spark.read.parquet(str(tmp_path / "d")).select("city", "timestamp_utc")
-    # Every on-time key once; the file landed last holds rows a week older
-    # than the watermark, which the stream leaves to the nightly batch purge.
-    assert keys.count() == keys.distinct().count() == 17
-    assert keys.where("city = 'H'").count() == 0
+
+
+def test_dedup_keeps_every_key_once_however_late(spark, tmp_path):
+    src = str(tmp_path / "landed")
+    rows = _land_readings(spark, src)
+    first = {}
+    for row in sorted(rows):
+        first.setdefault((row[1], row[3]), row[0])
+    for files in (1, 100):
+        out, ck = str(tmp_path / f"d{files}"), str(tmp_path / f"ck{files}")
+        for _ in range(2):
+            stream = streams.landed_stream(spark, src, schemas.READINGS, max_files_per_trigger=files)
+            streams.stream_dedup(stream, out, ck, available_now=True).awaitTermination()
+        got = [r["ingest_seq"] for r in streams.read_log(spark, out, schemas.READINGS).collect()]
+        assert sorted(got) == sorted(first.values())
 
 
 def test_ingest_stream_inserts_new_keys_once(spark, tmp_path):
