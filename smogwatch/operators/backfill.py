@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smogwatch.functions.clock import hour_start, on_day, to_instant, ts_lit
+from smogwatch.functions.clock import day_start, hour_start, on_day, to_instant, ts_lit
 from smogwatch.functions.payload import HTTP_ERROR, OK
 from smogwatch.operators.rollup import rebuild_daily_avg
 
@@ -141,16 +141,13 @@ def daily_gap_hours(locations: DataFrame, readings: DataFrame, start, end) -> Da
     and day, 0 when every hour is covered, so the worst-served city-days can
     be ranked for backfill.
     """
-    first, last = to_instant(start), to_instant(end)
-    gaps = (
-        missing_hours_history(locations, readings, first, last)
-        .groupBy("city", F.to_date("hour_start").alias("date"))
-        .agg(F.count(F.lit(1)).cast("long").alias("missing_hours"))
+    first, last = to_instant(start).date(), to_instant(end).date()
+    covered = (
+        readings.where((F.col(TS) >= ts_lit(day_start(first))) & (F.col(TS) < ts_lit(day_start(last))))
+        .groupBy("city", F.to_date(TS).alias("date"))
+        .agg(F.expr(f"bit_count(bit_or(shiftleft(1, hour({TS}))))").alias("_hours"))
     )
-    n_days = (last.date() - first.date()).days
-    days = F.sequence(F.lit(first.date()), F.lit(first.date() + dt.timedelta(days=max(n_days - 1, 0))))
-    grid = locations.select("city", F.explode(days).alias("date"))
-    if n_days <= 0:
-        grid = grid.limit(0)
-    return grid.join(gaps, ["city", "date"], "left").select(
-        "city", "date", F.coalesce(F.col("missing_hours"), F.lit(0)).cast("long").alias("missing_hours"))
+    days = F.sequence(F.lit(first), F.lit(max(last - dt.timedelta(days=1), first)))
+    grid = locations.select("city", F.explode(days).alias("date")).where(F.col("date") < F.lit(last))
+    return grid.join(covered, ["city", "date"], "left").select(
+        "city", "date", (F.lit(24) - F.coalesce("_hours", F.lit(0))).cast("long").alias("missing_hours"))

@@ -264,21 +264,12 @@ def monthly_city_summary(readings: DataFrame, threshold: int = 150) -> DataFrame
     """Per city and calendar month (UTC): rows, mean and peak AQI, and days with a breach.
 
     ``breach_days`` counts distinct UTC days holding a reading at or above
-    ``threshold``.  The grouping is by city and month and folds partially
-    before the shuffle; the breach days are folded from distinct city-days.
+    ``threshold``.  Rows are folded per city and day, then per city and month.
     """
-    month = F.trunc(F.to_date(F.col(TS)), "month")
     s, n = _sum_count()
-    base = readings.where(F.col(TS).isNotNull()).withColumn("month", month)
-    summary = base.groupBy("city", "month").agg(
-        F.count(F.lit(1)).cast("long").alias("readings"), s.alias("_s"), n.alias("_n"),
-        F.max("aqi").alias("max_aqi"))
-    breach = (
-        base.where(F.col("aqi") >= F.lit(threshold))
-        .select("city", "month", F.to_date(F.col(TS)).alias("_d")).distinct()
-        .groupBy("city", "month").agg(F.count(F.lit(1)).cast("long").alias("breach_days"))
-    )
-    cond = [summary["city"].eqNullSafe(breach["city"]), summary["month"] == breach["month"]]
-    return summary.join(breach, cond, "left").select(
-        summary["city"], summary["month"], "readings", rounded_mean("_s", "_n").alias("avg_aqi"), "max_aqi",
-        F.coalesce(F.col("breach_days"), F.lit(0)).cast("long").alias("breach_days"))
+    days = readings.where(F.col(TS).isNotNull()).groupBy("city", utc_date(F.col(TS)).alias("_d")).agg(
+        F.count(F.lit(1)).alias("_rows"), s.alias("_s"), n.alias("_n"), F.max("aqi").alias("_max"))
+    months = days.groupBy("city", F.trunc("_d", "month").alias("month")).agg(
+        F.sum("_rows").alias("readings"), F.sum("_s").alias("_s"), F.sum("_n").alias("_n"), F.max("_max").alias("max_aqi"),
+        F.count_if(F.col("_max") >= threshold).alias("breach_days"))
+    return months.select("city", "month", "readings", rounded_mean("_s", "_n").alias("avg_aqi"), "max_aqi", "breach_days")

@@ -17,8 +17,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smogwatch import schemas
 from smogwatch.functions.clock import day_start, to_instant, ts_lit, use_utc
-from smogwatch.operators import alerts, backfill, ingest, quality, reports, rollup
+from smogwatch.operators import alerts, backfill, history, ingest, quality, reports, rollup
 from smogwatch.plans import dashboard
 from smogwatch.sources import store, tables
 from smogwatch.sources.checkpoint import scratch_path
@@ -329,7 +330,7 @@ def dashboard_refresh(spark, tables_dir, as_of=AS_OF):
     return dashboard.refresh_rows(_readings(spark, tables_dir), as_of, COMPARE_PAIR)
 
 
-def fetch_responses(spark, tables_dir, base_url=API_URL, transport=None, pause_s=0.0):
+def fetch_responses(spark, tables_dir, base_url=API_URL, transport=None, pause_s=0.005):
     """Fetch every location's current AQI; without a configured transport the calls report an error."""
     requests = ingest.build_requests(_locations(spark, tables_dir), base_url)
     return fetch(requests, transport, pause_s)
@@ -359,3 +360,16 @@ def hourly_profile(spark, tables_dir):
 
 def monthly_city_summary(spark, tables_dir, threshold=150):
     return reports.monthly_city_summary(_readings(spark, tables_dir), threshold)
+
+
+def late_arrival_report(spark, tables_dir, late_hours=14):
+    arrivals = tables.read_table(spark, tables.table_path(tables_dir, "reading_arrivals"), schemas.READING_ARRIVALS)
+    return history.late_arrivals(_readings(spark, tables_dir), arrivals, late_hours)
+
+
+def pollution_episodes(spark, tables_dir, threshold=150, gap_hours=2):
+    return history.pollution_episodes(_readings(spark, tables_dir), threshold, gap_hours)
+
+
+def hourly_series(spark, tables_dir, start=HISTORY_START, end=HISTORY_END, max_gap=12):
+    return history.hourly_series(_locations(spark, tables_dir), _readings(spark, tables_dir), start, end, max_gap)

@@ -42,9 +42,17 @@ DAILY_AVG = T.StructType(
     ]
 )
 
+READING_ARRIVALS = T.StructType(
+    [
+        T.StructField("ingest_seq", T.LongType()),
+        T.StructField("stored_at", T.TimestampType()),
+    ]
+)
+
 TABLES = {
     "locations": LOCATIONS,
     "readings": READINGS,
     "responses": RESPONSES,
     "daily_avg": DAILY_AVG,
+    "reading_arrivals": READING_ARRIVALS,
 }
