@@ -36,6 +36,8 @@ BANDS, ROWS = 56, 8
 _RING_BITS = 20
 #: Documents and shingles in one part of a loose group.
 PART_DOCS, PART_SHINGLES = 512, 1 << 19
+#: Tasks that share the copies of one text.
+COPY_CELLS = 256
 
 
 def shingle_set(text: bytes, size: int = 5) -> np.ndarray:
@@ -138,17 +140,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         ),
         "signatures",
     )
-    classes = found.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
+    found = found.withColumn("cell", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_CELLS)))
+    cells = found.where("set_key IS NOT NULL").groupBy("set_key", "cell").agg(F.min("doc_id").alias("first_id"))
+    classes = cells.groupBy("set_key").agg(F.min("first_id").alias("first_id"))
     links = docs.join(_loose_groups(found, classes), "doc_id").groupBy("loose", "part_a", "part_b").applyInArrow(
         _links(shingle_words, percent), "a long, b long"
     )
     components = connected_components(links)
-    component = F.coalesce("component", "first_id", "doc_id")
+    classes = classes.join(components, F.col("first_id") == F.col("node"), "left").select(
+        "set_key", F.coalesce("component", "first_id").alias("component")
+    )
     return (
-        found.select("doc_id", "n_shingles", "set_key")
-        .join(classes, "set_key", "left")
-        .join(components, F.col("first_id") == F.col("node"), "left")
-        .select("doc_id", "n_shingles", component.alias("component_id"))
+        found.select("doc_id", "n_shingles", "set_key", "cell")
+        .join(cells.select("set_key", "cell").join(classes, "set_key"), ["set_key", "cell"], "left")
+        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()))
     )
 
