@@ -170,19 +170,19 @@ def alert_gate(spark, tables_dir, as_of=AS_OF, threshold=150, hours=1):
 
 # Rollup --------------------------------------------------------------------
 
-def daily_city_avg(spark, tables_dir, day=None):
-    day = day if day is not None else _today(AS_OF)
+def daily_city_avg(spark, tables_dir, day=None, as_of=AS_OF):
+    day = day if day is not None else _today(as_of)
     return rollup.daily_city_avg(_readings(spark, tables_dir), day)
 
 
-def refresh_daily_avg(spark, tables_dir, day=None):
+def refresh_daily_avg(spark, tables_dir, day=None, as_of=AS_OF):
     """Rows the daily refresh writes for ``day`` (the run's UTC date by default)."""
-    return daily_city_avg(spark, tables_dir, day)
+    return daily_city_avg(spark, tables_dir, day, as_of)
 
 
-def replace_day(spark, tables_dir, day=None):
+def replace_day(spark, tables_dir, day=None, as_of=AS_OF):
     """The stored rollup as it is after ``day`` is replaced."""
-    day = day if day is not None else _today(AS_OF)
+    day = day if day is not None else _today(as_of)
     fresh = rollup.daily_city_avg(_readings(spark, tables_dir), day)
     return rollup.replace_day(_daily_avg(spark, tables_dir), fresh, day)
 
@@ -330,10 +330,10 @@ def dashboard_refresh(spark, tables_dir, as_of=AS_OF):
     return dashboard.refresh_rows(_readings(spark, tables_dir), as_of, COMPARE_PAIR)
 
 
-def fetch_responses(spark, tables_dir, base_url=API_URL, transport=None, pause_s=0.005):
+def fetch_responses(spark, tables_dir, base_url=API_URL, transport=None, pause_s=0.01, partitions=8):
     """Fetch every location's current AQI; without a configured transport the calls report an error."""
     requests = ingest.build_requests(_locations(spark, tables_dir), base_url)
-    return fetch(requests, transport, pause_s)
+    return fetch(requests, transport, pause_s, partitions)
 
 
 # Further data-quality and coverage reports -------------------------------------

@@ -1,9 +1,8 @@
 """Calling the AQI web API once per request row.
 
-The request table (``build_requests``) is split into partitions and each
-partition is fetched by one Python task with ``mapInPandas``; calls inside a
-task are paced ``pause_s`` seconds apart, so the overall rate is about
-``partitions / pause_s`` calls per second.  A failing call affects only its
+The request table (``build_requests``) is split over as many tasks as it takes
+to keep up the wanted rate.  All tasks together make at most one call every
+``pause_s`` seconds: each waits that long for every task, and they start in turn.  A failing call affects only its
 own row: HTTP errors keep their status and body, transport failures get a
 NULL status and the failure text, with any credential removed.
 
@@ -16,11 +15,13 @@ than running several actions over the lazy fetch.
 
 from __future__ import annotations
 
+import math
 import re
+import time
 import urllib.error
 import urllib.request
 
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -56,16 +57,17 @@ class HttpTransport:
             return e.code, e.read().decode("utf-8", errors="replace")
 
 
-def _fetch_partition(transport, pause_s: float):
-    def run(batches):
-        import time
+# Seconds that one call usually takes.
+CALL_S = 2.0
+
 
+def _fetch_partition(transport, pause_s: float, tasks: int):
+    def run(batches):
         calls = 0
         for pdf in batches:
             status, body, error = [], [], []
             for url in pdf["url"]:
-                if calls and pause_s:
-                    time.sleep(pause_s)
+                time.sleep(pause_s * (tasks if calls else TaskContext.get().partitionId()))
                 calls += 1
                 try:
                     code, text = transport(url)
@@ -90,8 +92,9 @@ def fetch_responses(requests: DataFrame, transport=None, pause_s: float = 15.0,
                     partitions: int | None = None) -> DataFrame:
     """Request columns plus ``status_code, body, error`` for every request row.
 
-    ``partitions`` sets how many tasks call the API at once (the default keeps
-    the input's partitioning).
+    ``pause_s`` is the least time between two calls of the whole job.
+    ``partitions`` sets how many tasks call the API at once; the default is
+    what that rate needs, and without a pause the input's partitioning.
     """
     transport = transport if transport is not None else HttpTransport()
     schema = T.StructType(
@@ -99,9 +102,11 @@ def fetch_responses(requests: DataFrame, transport=None, pause_s: float = 15.0,
         + [T.StructField("status_code", T.IntegerType()), T.StructField("body", T.StringType()),
            T.StructField("error", T.StringType())]
     )
+    if pause_s and not partitions:
+        partitions = math.ceil(CALL_S / pause_s)
     if partitions:
         requests = requests.repartition(partitions)
-    return requests.mapInPandas(_fetch_partition(transport, pause_s), schema)
+    return requests.mapInPandas(_fetch_partition(transport, pause_s, partitions or 1), schema)
 
 
 def land_responses(requests: DataFrame, target: str, transport=None, pause_s: float = 15.0,

@@ -51,6 +51,14 @@ def test_calls_are_paced_within_a_task(spark):
     assert time.time() - start >= 1.0
 
 
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_all_tasks_together_keep_the_rate(spark, partitions):
+    requests = spark.range(16).coalesce(1).selectExpr("concat('http://x/?city=Good&n=', id) AS url", "'Good' AS city")
+    start = time.time()
+    assert len(fetch_responses(requests, FakeTransport(), pause_s=0.1, partitions=partitions).collect()) == 16
+    assert time.time() - start >= 1.5
+
+
 def test_landed_responses_route(spark, tmp_path):
     landed = land_responses(_requests(spark), str(tmp_path / "landed"), FakeTransport(), pause_s=0)
     resp = landed.selectExpr("cast(monotonically_increasing_id() as bigint) as request_id", "city",

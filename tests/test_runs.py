@@ -6,6 +6,7 @@ import os
 import duckdb
 from pyspark.sql import functions as F
 
+from smogwatch import schemas
 from smogwatch.functions.payload import classify
 from smogwatch.__main__ import main
 from smogwatch.plans import runs
@@ -79,3 +80,22 @@ def test_command_line_jobs_exit_non_zero_on_failed_checks(spark, tmp_path):
     assert main(["validate", "--store", root, "--as-of", "2025-03-26 10:30:00"]) == 1
     assert main(["refresh", "--store", root, "--rollup", rollup_root, "--day", "2025-03-26"]) == 0
     assert store.read_daily_avg_store(spark, rollup_root).count() == 7
+
+
+def test_command_line_uses_the_current_time(spark, tmp_path):
+    root, rollup_root = str(tmp_path / "readings"), str(tmp_path / "rollup")
+    store.store_readings(readings(spark), root)
+    assert main(["alert", "--store", root]) == 0
+    assert main(["validate", "--store", root]) == 1
+    assert main(["refresh", "--store", root, "--rollup", rollup_root]) == 0
+    assert store.read_daily_avg_store(spark, rollup_root).count() == 0
+    assert main(["alert", "--store", root, "--as-of", "2025-03-26 10:30:00"]) == 1
+
+
+def test_command_line_polls_and_backfills_without_key(spark, tmp_path):
+    places, landing, root = (str(tmp_path / name) for name in ("locations", "landing", "readings"))
+    spark.createDataFrame([("A", "A state", "Testland")], schemas.LOCATIONS).write.parquet(places)
+    common = ["--store", root, "--locations", places, "--api-url", "http://localhost/city"]
+    assert main(["poll", *common, "--landing", landing]) == 0
+    assert main(["backfill", *common]) == 0
+    assert store.read_store(spark, root).count() == 0
