@@ -48,6 +48,6 @@ def test_store_reads_prune_days(spark, tmp_path):
     root = str(tmp_path / "store")
     store.store_readings(readings(spark), root)
     df = store.read_store(spark, root, since="2025-03-25", until="2025-03-26")
-    plan = _plan(df)
-    assert "PartitionFilters: [" in plan and "date" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    days = {path.split("/date=", 1)[1].split("/", 1)[0] for path in df.inputFiles()}
+    assert days == {"2025-03-25", "2025-03-26"}
     assert sorted(r["ingest_seq"] for r in df.collect()) == list(range(7, 19))
