@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smogwatch.llm.even_join import join_common_apart
 from smogwatch.llm.stored import stored
 from smogwatch.llm.words import grams, lists, utf8
 
@@ -100,14 +101,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     )
     found = hashed.select("doc_id", F.inline(F.arrays_zip("run", "start", "end")))
     place = F.struct("doc_id", "start")
-    firsts = (
+    firsts = stored(
         found.groupBy("run")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        .agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("times"))
         .where("first <> last")
-        .select("run", F.col("first.doc_id").alias("first_id"), F.col("first.start").alias("first_start"))
+        .select("run", "times", F.col("first.doc_id").alias("first_id"), F.col("first.start").alias("first_start")),
+        "repeated_runs",
     )
+    n_runs = hashed.agg(F.sum(F.size("run"))).first()[0] or 0
     repeats = (
-        found.join(firsts, "run")
+        join_common_apart(found, firsts, "run", n_runs)
         .where(~(F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("start") == F.col("first_start"))))
         .groupBy(F.col("doc_id").alias("repeat_id"))
         .agg(F.collect_list(F.struct("run", "start", "end")).alias("repeats"))
