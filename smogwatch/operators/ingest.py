@@ -17,9 +17,6 @@ from smogwatch.functions.text import percent_encode, redact_credentials
 
 TS = "timestamp_utc"
 
-# Landed tables with at most this many files get their per-file offsets broadcast.
-MAX_BROADCAST_FILES = 200_000
-
 
 def route_responses(responses: DataFrame) -> DataFrame:
     """``request_id, city, timestamp_utc, status_code, outcome`` for every landed row."""
@@ -32,8 +29,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 
 def ingest_outcomes(responses: DataFrame) -> DataFrame:
-    """Per landed row: ``request_id, city, timestamp_utc, status_code, outcome, aqi``."""
-    return classify(responses).select("request_id", "city", TS, "status_code", "outcome", "aqi")
+    """Per landed row: ``request_id, city, timestamp_utc, status_code, outcome, aqi`` (landing columns kept if present)."""
+    extra = [c for c in ("_file", "_row") if c in responses.columns]
+    return classify(responses).select("request_id", "city", TS, "status_code", "outcome", "aqi", *extra)
 
 
 def accepted_batch(responses: DataFrame) -> DataFrame:
@@ -138,13 +136,10 @@ def with_landing_seq(landed: DataFrame, batch: DataFrame, base_seq: int) -> Data
     ``landed`` carries ``_file`` and ``_row`` for every landed row; the
     sequence is ``base_seq + 1 + rows in earlier files + row index``, so it is
     unique and increasing in landing order, with gaps where landed rows were
-    not accepted.  The per-file table has one row per file; it is broadcast
-    when the landed input has few enough files.
+    not accepted.  The per-file table has one row per file; adaptive execution
+    broadcasts it when its measured size allows.
     """
-    offsets = _landing_offsets(landed)
-    if len(landed.inputFiles()) <= MAX_BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
-    return batch.join(offsets, "_file").withColumn(
+    return batch.join(_landing_offsets(landed), "_file").withColumn(
         "ingest_seq", (F.lit(base_seq + 1) + F.col("_offset") + F.col("_row")).cast("long")
     )
 

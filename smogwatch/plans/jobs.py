@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from smogwatch import schemas
 from smogwatch.functions.clock import to_day, to_instant, ts_lit, use_utc
-from smogwatch.functions.payload import classify
+from smogwatch.functions.payload import OK, classify
 from smogwatch.operators import alerts, ingest, quality, rollup
 from smogwatch.operators import backfill as slots
 from smogwatch.sources import store
@@ -49,13 +49,15 @@ def ingest_poll(spark: SparkSession, responses_path: str, store_root: str) -> Da
     """Append every accepted landed response to the readings store; one outcome per response.
 
     New ``ingest_seq`` values are above every stored one and follow landing
-    order.  No duplicate check is made (see ``insert_if_absent``).
+    order.  No duplicate check is made (see ``insert_if_absent``).  Bodies are
+    parsed once: the pinned outcomes, without bodies, give the appended rows.
     """
     use_utc(spark)
-    landed = read_landed_responses(spark, responses_path)
-    rows = pin(ingest.appended_rows(landed, store.max_stored_seq(spark, store_root)))
+    outcomes = pin(ingest.ingest_outcomes(read_landed_responses(spark, responses_path)))
+    accepted = outcomes.where(F.col("outcome") == OK)
+    rows = ingest.with_landing_seq(outcomes, accepted, store.max_stored_seq(spark, store_root))
     store.append_readings(rows, store_root)
-    return ingest.ingest_outcomes(read_responses(spark, responses_path))
+    return outcomes.drop("_file", "_row")
 
 
 def append_readings(spark: SparkSession, responses_path: str, store_root: str) -> DataFrame:
@@ -132,28 +134,40 @@ def purge_duplicates(spark: SparkSession, store_root: str) -> DataFrame:
     is de-duplicated on its own.  All of them are replaced in one step, and
     readings appended meanwhile stay.
     """
+    base, readings = _readings_at_version(spark, store_root)
+    repeats = pin(quality.duplicates_by_day(readings))
+    _rewrite_repeats(spark, store_root, base, readings, repeats)
+    return repeats.agg(F.coalesce(F.sum("duplicates"), F.lit(0)).cast("long").alias("removed"))
+
+
+def _readings_at_version(spark: SparkSession, store_root: str) -> tuple[store.Version, DataFrame]:
+    """The current version and exactly its rows, so that a rewrite replaces just what it has read."""
+    use_utc(spark)
     base = store.current_version(spark, store_root)
-    readings = _readings(spark, store_root).withColumn("_d", F.to_date(TS))
-    per_day = readings.groupBy("_d", "city", TS).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    counts = pin(per_day.groupBy("_d").agg(F.sum(F.col("_n") - 1).cast("long").alias("removed")))
-    days = [r["_d"] for r in counts.select("_d").collect()]
+    return base, store.read_store(spark, store_root, version=base)
+
+
+def _rewrite_repeats(spark: SparkSession, store_root: str, base: store.Version, readings: DataFrame,
+                     by_day: DataFrame) -> None:
+    """Keep the first row of every key on the days that ``by_day`` counts ``duplicates`` for."""
+    days = [r["day"] for r in by_day.where("duplicates > 0").select("day").collect()]
     if days:
-        day_set = [d for d in days if d is not None]
-        in_days = F.col("_d").isin(day_set) if day_set else F.lit(False)
-        if None in days:
-            in_days = in_days | F.col("_d").isNull()
-        kept = quality.dedup_readings(readings.where(in_days).drop("_d"))
+        day = F.to_date(TS)
+        in_days = day.isin([d for d in days if d is not None]) | (F.lit(None in days) & day.isNull())
+        kept = quality.dedup_readings(readings.where(in_days))
         store.replace_days(spark, store_root, store.with_reading_date(kept), days, base)
-    return counts.agg(F.coalesce(F.sum("removed"), F.lit(0)).cast("long").alias("removed"))
 
 
 def validate_and_clean(spark: SparkSession, store_root: str, as_of, strict: bool = True) -> DataFrame:
     """Freshness and sign checks, then the duplicate purge; report counts taken before removal.
 
     The purge is kept even when a check fails; strict mode raises afterwards.
+    One grouping by key gives both the report and the days to rewrite.
     """
-    report = pin(quality.validation_report(_readings(spark, store_root), as_of))
-    purge_duplicates(spark, store_root)
+    base, readings = _readings_at_version(spark, store_root)
+    by_day = pin(quality.counts_by_day(readings, as_of))
+    _rewrite_repeats(spark, store_root, base, readings, by_day)
+    report = quality.check_report(quality.total_counts(by_day))
     _strict_fail(report, strict, "validate and clean")
     return report
 
@@ -292,6 +306,13 @@ def poll(spark: SparkSession, locations_path: str, landing_root: str, store_root
     same poll twice stores its readings twice (the nightly purge keeps the
     first).  Returns one outcome per location.
     """
+    target = land_poll(spark, locations_path, landing_root, as_of, transport, base_url, pause_s, partitions)
+    return ingest_poll(spark, target, store_root).select("city", "outcome")
+
+
+def land_poll(spark: SparkSession, locations_path: str, landing_root: str, as_of, transport=None,
+              base_url: str = API_URL, pause_s: float = 15.0, partitions: int | None = None) -> str:
+    """Call the API for every location and land the answers; returns the folder of this poll."""
     use_utc(spark)
     requests = _requests_for_poll(spark, locations_path, as_of, base_url)
     epoch = int((to_instant(as_of) - dt.datetime(1970, 1, 1)).total_seconds())
@@ -300,8 +321,7 @@ def poll(spark: SparkSession, locations_path: str, landing_root: str, store_root
     # Landing first means the API is called once, whatever reads the answers.
     landed = fetched.select("request_id", "city", ts_lit(as_of).alias(TS), "status_code", "body", "error")
     store.write_once(landed, target)
-    ingest_poll(spark, target, store_root)
-    return ingest.route_responses(read_responses(spark, target)).select("city", "outcome")
+    return target
 
 
 def poll_snapshot(spark: SparkSession, locations_path: str, as_of, transport=None,

@@ -20,11 +20,10 @@ from pyspark.sql import functions as F
 from smogwatch import schemas
 from smogwatch.functions.clock import day_start, to_instant, ts_lit, use_utc
 from smogwatch.operators import alerts, backfill, history, ingest, quality, reports, rollup
-from smogwatch.plans import dashboard
+from smogwatch.plans import dashboard, jobs
 from smogwatch.sources import store, tables
 from smogwatch.sources.checkpoint import scratch_path
 from smogwatch.sources.fetch import API_URL
-from smogwatch.sources.fetch import fetch_responses as fetch
 
 # Reporting instant of the bundled runs: a Friday morning inside the stored
 # history, after the poller started landing responses.
@@ -330,10 +329,14 @@ def dashboard_refresh(spark, tables_dir, as_of=AS_OF):
     return dashboard.refresh_rows(_readings(spark, tables_dir), as_of, COMPARE_PAIR)
 
 
-def fetch_responses(spark, tables_dir, base_url=API_URL, transport=None, pause_s=0.01, partitions=8):
-    """Fetch every location's current AQI; without a configured transport the calls report an error."""
-    requests = ingest.build_requests(_locations(spark, tables_dir), base_url)
-    return fetch(requests, transport, pause_s, partitions)
+def fetch_responses(spark, tables_dir, as_of=AS_OF, base_url=API_URL, transport=None, pause_s=0.01, partitions=8):
+    """Fetch every location's current AQI, land the answers in a fresh folder and return the landed rows.
+
+    Without a configured transport the calls report an error.
+    """
+    target = jobs.land_poll(spark, tables.table_path(tables_dir, "locations"), scratch_path(spark, "landing"),
+                            as_of, transport, base_url, pause_s, partitions)
+    return tables.read_responses(spark, target)
 
 
 # Further data-quality and coverage reports -------------------------------------

@@ -58,9 +58,10 @@ def stream_weekly_top(spark, tables_dir, k=5):
 
 
 def stream_quality_counts(spark, tables_dir):
-    df = streams.stream_key_counts(_readings_stream(spark, tables_dir))
-    out = _run(df, "stream_quality_counts", "update")
-    return streams.quality_by_day(streams.latest_rows(spark, out, ["date", "city", TS], _schema(df)))
+    base = scratch_path(spark, "stream_quality_counts")
+    streams.stream_quality_counts(_readings_stream(spark, tables_dir), f"{base}/out", f"{base}/checkpoint",
+                                  available_now=True).awaitTermination()
+    return streams.quality_by_day(spark, f"{base}/out")
 
 
 def stream_latest_by_city(spark, tables_dir):

@@ -2,15 +2,16 @@
 
 The request table (``build_requests``) is split over as many tasks as it takes
 to keep up the wanted rate.  All tasks together make at most one call every
-``pause_s`` seconds: each waits that long for every task, and they start in turn.  A failing call affects only its
-own row: HTTP errors keep their status and body, transport failures get a
-NULL status and the failure text, with any credential removed.
+``pause_s`` seconds: each waits that long for every task, and they start in
+turn.  A failing call affects only its own row: HTTP errors keep their status
+and body, transport failures get a NULL status and the failure text, with any
+credential removed.
 
 The transport is injectable: anything callable as ``transport(url)`` that
 returns ``(status_code, body)`` or raises.  ``HttpTransport`` adds the API key
 itself, so the key never appears in a column.  Fetching is a side effect:
-land the result once (``land_responses``) and read the landed table, rather
-than running several actions over the lazy fetch.
+land the result once (``plans.jobs.land_poll``) and read the landed table,
+rather than running several actions over the lazy fetch.
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 import smogwatch.sources.fetch as _this
-from smogwatch.sources.store import write_table
 
 _KEY_VALUE = re.compile(r"key=[^&\s)]*")
 
@@ -109,14 +109,6 @@ def fetch_responses(requests: DataFrame, transport=None, pause_s: float = 15.0,
     return requests.mapInPandas(_fetch_partition(transport, pause_s, partitions or 1), schema)
 
 
-def land_responses(requests: DataFrame, target: str, transport=None, pause_s: float = 15.0,
-                   partitions: int | None = None) -> DataFrame:
-    """Fetch once and append the responses to the landed table at ``target``; returns the landed rows."""
-    fetched = fetch_responses(requests, transport, pause_s, partitions)
-    write_table(fetched, target, mode="append")
-    return requests.sparkSession.read.parquet(target)
-
-
 # Executors need not have this package installed: the fetch code travels
 # with the task.
 cloudpickle.register_pickle_by_value(_this)

@@ -167,13 +167,14 @@ def store_readings(readings: DataFrame, root: str) -> DataFrame:
     return stored.groupBy("date").agg(F.count(F.lit(1)).cast("long").alias("rows"))
 
 
-def read_store(spark: SparkSession, root: str, schema=schemas.READINGS, since=None, until=None) -> DataFrame:
+def read_store(spark: SparkSession, root: str, schema=schemas.READINGS, since=None, until=None,
+               version: Version | None = None) -> DataFrame:
     """Scan a store with its declared schema, optionally only the days ``since..until``.
 
     Folders of other days are never listed or opened.  With a bound, rows
-    without a date are left out.
+    without a date are left out.  Without ``version``, the current one is read.
     """
-    folders = list(current_version(spark, root).folders)
+    folders = list((version or current_version(spark, root)).folders)
     if since is not None or until is not None:
         low = dt.date.min if since is None else to_day(since)
         high = dt.date.max if until is None else to_day(until)

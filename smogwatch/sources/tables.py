@@ -53,19 +53,8 @@ def read_locations(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
-    """Landed responses.  Parsing their bodies is the costliest per-row work,
-    so a scan that yields fewer partitions than the cluster has cores (a few
-    large files) is spread by ``request_id`` first; a scan of many files is
-    left as it is."""
-    return spread(read_table(spark, path, schemas.RESPONSES), "request_id")
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` by ``key`` over all cores when its scan has fewer partitions."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
+    """Landed responses, parsed where they are read: bodies are never shuffled."""
+    return read_table(spark, path, schemas.RESPONSES)
 
 
 def read_daily_avg(spark: SparkSession, path: str) -> DataFrame:

@@ -30,7 +30,6 @@ from smogwatch.functions.text import alert_message, redact_credentials
 from smogwatch.operators import ingest
 from smogwatch.sources import store
 from smogwatch.sources.checkpoint import pin
-from smogwatch.sources.tables import spread
 
 TS = "timestamp_utc"
 LATE_BOUND = "14 hours"
@@ -106,7 +105,7 @@ def stream_ingest(spark: SparkSession, responses_path: str, store_root: str, qua
     def sink(batch: DataFrame, batch_id: int) -> None:
         # Bodies are parsed once per micro-batch: the routed rows, without
         # their bodies, are cached for the writes that follow.
-        routed = classify(spread(batch, "request_id")).drop("body").persist()
+        routed = classify(batch).drop("body").persist()
         try:
             _ingest_batch(routed, batch_id)
         finally:
@@ -146,8 +145,15 @@ def stream_dedup(readings: DataFrame, out: str, checkpoint: str, available_now:
     looked up, and no key is held in streaming state.  A reading is therefore
     never lost or repeated, however late it comes.  Nulls equal nulls.
     """
-    schema = T.StructType(schemas.READINGS.fields + [T.StructField("date", T.DateType()),
-                                                     T.StructField("batch_id", T.LongType())])
+    return _start(readings, _new_keys_sink(out), checkpoint, "append", available_now, trigger_interval)
+
+
+FIRST_READINGS = T.StructType(
+    schemas.READINGS.fields + [T.StructField("date", T.DateType()), T.StructField("batch_id", T.LongType())])
+
+
+def _new_keys_sink(out: str) -> Callable[[DataFrame, int], None]:
+    """Write each micro-batch's first row of every key that no earlier batch wrote to ``out``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -157,13 +163,13 @@ def stream_dedup(readings: DataFrame, out: str, checkpoint: str, available_now:
         if store.exists(spark, out):
             days = [r["day"] for r in batch.select(utc_date(F.col(TS)).alias("day")).distinct().collect()]
             in_days = F.col("date").isin([d for d in days if d is not None]) | (F.lit(None in days) & F.col("date").isNull())
-            seen = spark.read.schema(schema).parquet(out).where((F.col("batch_id") < batch_id) & in_days)
+            seen = spark.read.schema(FIRST_READINGS).parquet(out).where((F.col("batch_id") < batch_id) & in_days)
             seen = seen.select(F.col("city").alias("_city"), F.col(TS).alias("_ts"))
             same = F.col("city").eqNullSafe(F.col("_city")) & F.col(TS).eqNullSafe(F.col("_ts"))
             fresh = fresh.join(seen, same, "left_anti")
         store.write_once(fresh, f"{out.rstrip('/')}/batch_id={batch_id}", partition_by="date")
 
-    return _start(readings, sink, checkpoint, "append", available_now, trigger_interval)
+    return sink
 
 
 def stream_daily_avg(readings: DataFrame, delay: str = LATE_BOUND) -> DataFrame:
@@ -222,24 +228,38 @@ def top_per_week(peaks: DataFrame, k: int = 5, spread: int = 64) -> DataFrame:
         "week", F.col("rank").cast("int").alias("rank"), "city", "max_aqi")
 
 
-def stream_key_counts(readings: DataFrame) -> DataFrame:
-    """Per UTC day and ``(city, timestamp_utc)`` key: rows, negative and missing values; update mode."""
-    return (
-        readings.where(F.col(TS).isNotNull())
-        .groupBy(utc_date(F.col(TS)).alias("date"), "city", TS)
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("aqi") < 0).alias("negative_rows"),
-             F.count_if(F.col("aqi").isNull()).alias("null_aqi_rows"))
-    )
+DAY_COUNTS = T.StructType([T.StructField("date", T.DateType())] + [
+    T.StructField(name, T.LongType()) for name in ("rows", "negative_rows", "null_aqi_rows", "repeated_rows")])
 
 
-def quality_by_day(key_counts: DataFrame) -> DataFrame:
-    """Fold per-key counts into per-day counters; repeated rows are rows minus keys."""
-    return key_counts.groupBy("date").agg(
-        F.sum("rows").cast("long").alias("rows"),
-        F.sum("negative_rows").cast("long").alias("negative_rows"),
-        F.sum("null_aqi_rows").cast("long").alias("null_aqi_rows"),
-        (F.sum("rows") - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
-    )
+def stream_quality_counts(readings: DataFrame, out: str, checkpoint: str, available_now: bool = False,
+                          trigger_interval: str | None = "1 hour") -> StreamingQuery:
+    """Count per UTC day rows, negative and missing values and repeated keys, as readings arrive.
+
+    Each micro-batch writes its new keys to ``<out>/keys`` and one row of
+    counters for each of its days to ``<out>/counts``.  New keys are found by
+    looking up the batch's days only, so nothing is held in streaming state,
+    and late rows count.
+    """
+    write_new_keys = _new_keys_sink(f"{out}/keys")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_new_keys(batch, batch_id)
+        fresh = batch.sparkSession.read.schema(FIRST_READINGS).parquet(f"{out}/keys/batch_id={batch_id}")
+        keys = fresh.groupBy("date").agg(F.count(F.lit(1)).alias("keys"))
+        days = batch.where(F.col(TS).isNotNull()).groupBy(utc_date(F.col(TS)).alias("date")).agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(F.col("aqi") < 0).alias("negative_rows"),
+            F.count_if(F.col("aqi").isNull()).alias("null_aqi_rows"))
+        counts = days.join(keys, "date", "left").withColumn("repeated_rows", F.col("rows") - F.coalesce("keys", F.lit(0)))
+        store.write_once(counts.drop("keys"), f"{out}/counts/batch_id={batch_id}")
+
+    return _start(readings, sink, checkpoint, "append", available_now, trigger_interval)
+
+
+def quality_by_day(spark: SparkSession, out: str) -> DataFrame:
+    """The counters of all micro-batches so far, added up per day."""
+    counts = spark.read.schema(DAY_COUNTS).parquet(f"{out}/counts")
+    return counts.groupBy("date").agg(*[F.sum(name).alias(name) for name in DAY_COUNTS.names if name != "date"])
 
 
 def run_to_log(df: DataFrame, out: str, checkpoint: str, output_mode: str = "update",

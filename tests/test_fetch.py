@@ -10,9 +10,9 @@ from pyspark import cloudpickle
 import tests.fixtures
 from smogwatch import schemas
 from smogwatch.operators import ingest
-from smogwatch.plans import jobs
+from smogwatch.plans import jobs, runs
 from smogwatch.sources import store
-from smogwatch.sources.fetch import fetch_responses, land_responses
+from smogwatch.sources.fetch import fetch_responses
 from tests.fixtures import payload
 
 
@@ -60,10 +60,10 @@ def test_all_tasks_together_keep_the_rate(spark, partitions):
 
 
 def test_landed_responses_route(spark, tmp_path):
-    landed = land_responses(_requests(spark), str(tmp_path / "landed"), FakeTransport(), pause_s=0)
-    resp = landed.selectExpr("cast(monotonically_increasing_id() as bigint) as request_id", "city",
-                             "current_timestamp() as timestamp_utc", "status_code", "body", "error")
-    outcomes = {r["city"]: r["outcome"] for r in ingest.route_responses(resp).collect()}
+    _requests(spark).select("city", "state", "country").coalesce(1).write.parquet(str(tmp_path / "locations.parquet"))
+    landed = runs.fetch_responses(spark, str(tmp_path), transport=FakeTransport(), pause_s=0)
+    assert landed.select("request_id").distinct().count() == 3
+    outcomes = {r["city"]: r["outcome"] for r in ingest.route_responses(landed).collect()}
     assert outcomes == {"Good": "ok", "Slow": "http_error", "Down": "error"}
 
 

@@ -55,10 +55,9 @@ def test_daily_trend_and_quality_match_batch(spark, tmp_path):
     assert {d: v[1] for d, v in got.items()} == want
     assert got[dt.date(2025, 3, 19)][0] == 5
 
-    _run(streams.stream_key_counts(stream), str(tmp_path / "q"), str(tmp_path / "ck2"), "update")
-    keys = streams.latest_rows(spark, str(tmp_path / "q"), ["date", "city", "timestamp_utc"],
-                               streams.stream_key_counts(stream).schema)
-    q = {r["date"]: r for r in streams.quality_by_day(keys).collect()}
+    streams.stream_quality_counts(stream, str(tmp_path / "q"), str(tmp_path / "ck2"), available_now=True).awaitTermination()
+    q = {r["date"]: r for r in streams.quality_by_day(spark, str(tmp_path / "q")).collect()}
+    assert {d: r["rows"] for d, r in q.items()} == {d: v[0] for d, v in got.items()}
     assert q[dt.date(2025, 3, 19)]["repeated_rows"] == 1
     assert q[dt.date(2025, 3, 26)]["repeated_rows"] == 1
     assert q[dt.date(2025, 3, 26)]["negative_rows"] == 1 and q[dt.date(2025, 3, 26)]["null_aqi_rows"] == 1
