@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smogwatch.llm.even_join import join_common_apart
 from smogwatch.llm.stored import stored
 
 
@@ -17,8 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each round hangs larger neighbours on the smallest node around them, first
     from the view of every node and then from the view of the larger ends.
-    Rounds only group and join, so a node with very many edges is folded on the
-    map side and its join partition can be split.  The number of rounds grows
+    Rounds only group and join.  A node with very many edges is folded on the map
+    side, and its edges are joined where they are.  The number of rounds grows
     with the logarithm of the longest chain.
     """
     pairs = stored(
@@ -30,7 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = None
     while (now := _fingerprint(pairs)) != before:
         before = now
-        pairs = stored(_hang_larger_ends(_hang_neighbours(pairs)), "edges")
+        ends = 2 * now[0]
+        pairs = stored(_hang_larger_ends(_hang_neighbours(pairs, ends), ends), "edges")
     return pairs.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
@@ -38,20 +40,19 @@ def _fingerprint(pairs: DataFrame) -> tuple:
     return tuple(pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first())
 
 
-def _hang_neighbours(pairs: DataFrame) -> DataFrame:
+def _hang_neighbours(pairs: DataFrame, ends: int) -> DataFrame:
     both = pairs.select(F.col("high").alias("node"), F.col("low").alias("other")).union(
         pairs.select("low", "high")
     )
-    smallest = both.groupBy("node").agg(F.min("other").alias("m"))
+    smallest = both.groupBy("node").agg(F.min("other").alias("m"), F.count("*").alias("times"))
     return (
-        both.join(smallest, "node")
-        .where("other > node")
+        join_common_apart(both.where("other > node"), smallest, "node", ends)
         .select(F.col("other").alias("high"), F.least("node", "m").alias("low"))
         .distinct()
     )
 
 
-def _hang_larger_ends(pairs: DataFrame) -> DataFrame:
-    smallest = pairs.groupBy("high").agg(F.min("low").alias("m"))
-    moved = pairs.join(smallest, "high").where("low <> m").select("low", "m")
-    return smallest.union(moved).toDF("high", "low").distinct()
+def _hang_larger_ends(pairs: DataFrame, ends: int) -> DataFrame:
+    smallest = pairs.groupBy("high").agg(F.min("low").alias("m"), F.count("*").alias("times"))
+    moved = join_common_apart(pairs, smallest, "high", ends).where("low <> m").select("low", "m")
+    return smallest.drop("times").union(moved).toDF("high", "low").distinct()
