@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from smogwatch import schemas
 from smogwatch.functions.clock import day_start, to_instant, ts_lit, use_utc
-from smogwatch.operators import alerts, backfill, history, ingest, quality, reports, rollup
+from smogwatch.operators import alerts, backfill, forecast, history, ingest, quality, reports, rollup
 from smogwatch.plans import dashboard, jobs
 from smogwatch.sources import store, tables
 from smogwatch.sources.checkpoint import scratch_path
@@ -374,5 +374,9 @@ def pollution_episodes(spark, tables_dir, threshold=150, gap_hours=2):
     return history.pollution_episodes(_readings(spark, tables_dir), threshold, gap_hours)
 
 
+def forecast_next_day(spark, tables_dir, as_of=AS_OF, days=7):
+    return forecast.forecast_next_day(_locations(spark, tables_dir), _readings(spark, tables_dir), as_of, days)
+
+
 def hourly_series(spark, tables_dir, start=HISTORY_START, end=HISTORY_END, max_gap=12):
     return history.hourly_series(_locations(spark, tables_dir), _readings(spark, tables_dir), start, end, max_gap)
