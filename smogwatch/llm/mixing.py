@@ -105,7 +105,7 @@ def mix_sources(
     )
     drawn = (
         docs.where("n_tokens > 0")
-        .join(plan_table, "mix_source")
+        .join(F.broadcast(plan_table), "mix_source")
         .withColumn("mix_block", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("blocks")))
         .withColumn("mix_order", F.xxhash64("doc_id", "text", F.lit(seed)))
     )
