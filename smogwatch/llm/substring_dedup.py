@@ -1,31 +1,41 @@
-"""Remove passages that repeat across documents, sentence by sentence.
+"""Remove passages that repeat across documents, word by word.
 
-Every run of consecutive sentences that just reaches ``MIN_WORDS`` words is
-hashed: the shortest run from each sentence onwards, and the shortest one that
-ends with it.  A join over all documents finds the runs that occur more than
-once.  The first occurrence, by doc_id and position, stays.  In all others the
-sentences that a repeated run covers are removed.
+A passage is any run of ``MIN_WORDS`` words or more, wherever in a sentence it
+starts or ends.
+
+1. Each window of ``MIN_WORDS`` words is represented by its smallest hash of
+   ``ANCHOR_WORDS`` consecutive words.  Neighbouring windows mostly share this
+   anchor, so there are few of them, and equal windows have equal anchors.
+2. Only windows whose anchor occurs more than once can repeat.  They are hashed
+   in full, and a join over all documents finds those that do.
+
+The first occurrence, by doc_id and position, stays.  In all others the words
+that a repeated window covers are removed.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogwatch.llm.even_join import join_common_apart
 from smogwatch.llm.stored import stored
-from smogwatch.llm.words import grams, lists, utf8
+from smogwatch.llm.words import grams, lists, utf8, word_hashes
 
 MIN_WORDS = 30
+ANCHOR_WORDS = 10
+#: Anchors to choose from in one window.
+_CHOICE = MIN_WORDS - ANCHOR_WORDS + 1
 
 #: A sentence with its closing marks and the white space after them.
 _SENTENCE = re.compile(rb"[^.!?\n]*+(?:[.!?\n]\s*+)*+")
+_WORD = re.compile(rb"\S+")
 
 
 def sentences(text: bytes) -> list[bytes]:
@@ -33,50 +43,110 @@ def sentences(text: bytes) -> list[bytes]:
     return [piece for piece in _SENTENCE.findall(text) if piece]
 
 
-def runs(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(hash, start, end)`` of every minimal run; words are compared in lower case."""
-    words = [piece.lower().split() for piece in pieces]
-    upto = np.concatenate([[0], np.cumsum([len(w) for w in words])]).astype(np.int64)
-    if upto[-1] < MIN_WORDS:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    places = np.arange(len(pieces) + 1)
-    ends = np.searchsorted(upto, upto + MIN_WORDS)
-    starts = np.searchsorted(upto, upto - MIN_WORDS, side="right") - 1
-    forward = np.stack([places, ends])[:, ends <= len(pieces)]
-    backward = np.stack([starts, places])[:, starts >= 0]
-    start, end = np.unique(np.concatenate([forward, backward], axis=1), axis=1)
-    digest = np.fromiter((xxhash.xxh3_64_intdigest(b" ".join(w)) for w in words), np.uint64, len(words))
-    digest[np.diff(upto) == 0] = 0
-    hashes = np.zeros(len(start), np.uint64)
-    for size in np.unique(end - start):
-        same = end - start == size
-        hashes[same] = grams(digest, int(size))[start[same]]
-    return hashes, start, end
-
-
-def _hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class Windows:
+    """All windows of ``MIN_WORDS`` words in some texts; words are compared in lower case."""
+
+    def __init__(self, texts: list[bytes]) -> None:
+        words = [text.lower().split() for text in texts]
+        sizes = np.array([len(w) for w in words], np.int64)
+        self.hashes = word_hashes(list(chain.from_iterable(words)))
+        owner = np.repeat(np.arange(len(texts)), sizes)
+        #: Where each window starts among the words of all texts, its text, and where it starts there.
+        self.at = np.flatnonzero(owner[MIN_WORDS - 1 :] == owner[: max(len(owner) - MIN_WORDS + 1, 0)])
+        self.owner = owner[self.at]
+        self.start = self.at - (np.cumsum(sizes) - sizes)[self.owner]
+
+    def anchors(self) -> np.ndarray:
+        low, width = grams(self.hashes, ANCHOR_WORDS), 1
+        while width < _CHOICE:
+            step = min(width, _CHOICE - width)
+            low = np.minimum(low[:-step], low[step:])
+            width += step
+        return low[self.at]
+
+    def full(self) -> np.ndarray:
+        return grams(self.hashes, MIN_WORDS)[self.at]
+
+    def by_text(self, values: np.ndarray, picked: np.ndarray, n_texts: int) -> list[np.ndarray]:
+        """The picked values, apart for each text."""
+        return np.split(values[picked], np.searchsorted(self.owner[picked], np.arange(1, n_texts)))
+
+
+def _hash_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One anchor for each stretch of windows that share it.
+
+    One place is in ``_CHOICE`` windows at most, so a longer stretch holds its anchor
+    several times and gives it several times.
+    """
     for batch in batches:
-        found = [runs(sentences(text)) for text in utf8(batch.column("text"))]
-        columns = [lists([f[i] for f in found], pa.int64()) for i in range(3)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "run", "start", "end"])
+        if not batch.num_rows:
+            continue
+        windows = Windows(list(utf8(batch.column("text"))))
+        anchors, places = windows.anchors(), np.arange(len(windows.at))
+        fresh = np.ones(len(places), bool)
+        fresh[1:] = (anchors[1:] != anchors[:-1]) | (windows.owner[1:] != windows.owner[:-1])
+        stretch = np.maximum.accumulate(np.where(fresh, places, 0))
+        picked = (places - stretch) % _CHOICE == 0
+        found = lists(windows.by_text(anchors, picked, batch.num_rows), pa.int64())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], names=["doc_id", "anchor"])
+
+
+def _hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        windows = Windows(list(utf8(batch.column("text"))))
+        repeated = np.unique(batch.column("anchors").flatten().to_numpy()).view(np.uint64)
+        picked = np.isin(windows.anchors(), repeated)
+        columns = [
+            lists(windows.by_text(values, picked, batch.num_rows), pa.int64()) for values in (windows.full(), windows.start)
+        ]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "run", "start"])
+
+
+def _marks(run: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Start and half of the hash in one number, as rows that share a doc_id can differ."""
+    return (start << 32) | (run.view(np.int64) & 0xFFFFFFFF)
+
+
+def without(text: bytes, repeats: np.ndarray) -> tuple[bytes, int]:
+    """The text without the marked windows, and how many sentences lose words.
+
+    A window that overlaps its own first occurrence is no second passage.
+    """
+    windows = Windows([text])
+    hashes = windows.full()
+    marked = np.isin(_marks(hashes, windows.start), repeats)
+    _, first, kind = np.unique(hashes, return_index=True, return_inverse=True)
+    first = first[kind]
+    marked &= marked[first] | (windows.start - first >= MIN_WORDS)
+    change = np.zeros(len(windows.hashes) + 1, np.int64)
+    change[: len(marked)] += marked
+    change[MIN_WORDS : MIN_WORDS + len(marked)] -= marked
+    gone = np.cumsum(change)[:-1] > 0
+    if not gone.any():
+        return text, 0
+    begins = np.array([word.start() for word in _WORD.finditer(text)], np.int64)
+    ends = np.append(begins[1:], len(text))
+    edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
+    kept, upto = [], 0
+    for low, high in edges:
+        kept.append(text[upto : begins[low]])
+        upto = ends[high - 1]
+    kept.append(text[upto:])
+    closes = np.cumsum([len(piece) for piece in sentences(text)])
+    return b"".join(kept), len(np.unique(np.searchsorted(closes, begins[gone], side="right")))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, counts = [], []
         for text, repeats in zip(utf8(batch.column("text")), batch.column("repeats")):
-            if repeats := repeats.as_py():
-                pieces = sentences(text)
-                own = set(zip(*(column.view(np.int64).tolist() for column in runs(pieces))))
-                gone = np.zeros(len(pieces), bool)
-                for repeat in repeats:
-                    if (repeat["run"], repeat["start"], repeat["end"]) in own:
-                        gone[repeat["start"] : repeat["end"]] = True
-                text = b"".join(piece for piece, out in zip(pieces, gone) if not out)
-                counts.append(int(gone.sum()))
-            else:
-                counts.append(0)
+            count = 0
+            if repeats.is_valid:
+                text, count = without(text, repeats.values.to_numpy())
             texts.append(text)
+            counts.append(count)
         where = batch.schema.get_field_index("text")
         kind = batch.schema.field(where).type
         text = pa.array(texts, pa.large_binary()).cast(kind)
@@ -86,39 +156,69 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _with_key(rows: DataFrame) -> DataFrame:
+    """Adds ``id_key, no_id``, which stand for a doc_id that may be null.
+
+    Rows grouped by them are joined where they are.  A null-safe comparison would
+    shuffle them once more.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    return rows.withColumn("id_key", F.coalesce(doc_id, F.lit(0))).withColumn("no_id", doc_id.isNull())
+
+
+def _repeated_windows(keyed: DataFrame) -> DataFrame:
+    """``doc_id, run, start`` of every window whose anchor occurs more than once."""
+    hashed = stored(keyed.mapInArrow(_hash_anchors, "doc_id long, anchor array<long>"), "anchors")
+    n_anchors = hashed.agg(F.sum(F.size("anchor"))).first()[0] or 0
+    found = hashed.select("doc_id", F.explode("anchor").alias("anchor"))
+    again = stored(found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1"), "repeated_anchors")
+    anchors = (
+        join_common_apart(found, again, "anchor", n_anchors)
+        .transform(_with_key)
+        .groupBy("id_key", "no_id")
+        .agg(F.collect_set("anchor").alias("anchors"))
+    )
+    return stored(
+        _with_key(keyed).join(anchors, ["id_key", "no_id"])
+        .select("doc_id", "text", "anchors")
+        .mapInArrow(_hash_windows, "doc_id long, run array<long>, start array<long>"),
+        "windows",
+    )
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``docs(doc_id, text, ...)`` without repeated passages, plus ``n_removed`` sentences.
+    """``docs(doc_id, text, ...)`` without repeated passages, plus ``n_removed``.
 
+    ``n_removed`` is the number of sentences that lost all or some of their words.
     Texts without repeats stay exactly as they are, but null becomes empty.  All
     rows come back, also those that lose their whole text.  Rows that share a
     doc_id count as versions of one document.  An input column named ``n_removed``
     is replaced.
     """
-    docs = docs.drop("n_removed", "repeats", "repeat_id")
+    docs = docs.drop("n_removed", "repeats", "id_key", "no_id")
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    hashed = stored(
-        keyed.mapInArrow(_hash_runs, "doc_id long, run array<long>, start array<long>, end array<long>"), "runs"
-    )
-    found = hashed.select("doc_id", F.inline(F.arrays_zip("run", "start", "end")))
-    place = F.struct("doc_id", "start")
+    hashed = _repeated_windows(keyed)
+    n_runs = hashed.agg(F.sum(F.size("run"))).first()[0] or 0
+    found = hashed.select("doc_id", F.inline(F.arrays_zip("run", "start")))
     firsts = stored(
         found.groupBy("run")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("times"))
-        .where("first <> last")
+        .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("times"))
+        .where("times > 1")
         .select("run", "times", F.col("first.doc_id").alias("first_id"), F.col("first.start").alias("first_start")),
         "repeated_runs",
     )
-    n_runs = hashed.agg(F.sum(F.size("run"))).first()[0] or 0
+    mark = F.shiftleft("start", 32).bitwiseOR(F.col("run").bitwiseAND(F.lit(0xFFFFFFFF)))
     repeats = (
         join_common_apart(found, firsts, "run", n_runs)
         .where(~(F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("start") == F.col("first_start"))))
-        .groupBy(F.col("doc_id").alias("repeat_id"))
-        .agg(F.collect_list(F.struct("run", "start", "end")).alias("repeats"))
+        .transform(_with_key)
+        .groupBy("id_key", "no_id")
+        .agg(F.collect_list(mark).alias("repeats"))
     )
     columns = [c for c in docs.columns]
     schema = docs.withColumn("n_removed", F.lit(0).cast("long")).schema
     return (
-        docs.join(repeats, F.col("doc_id").eqNullSafe(F.col("repeat_id")), "left")
+        _with_key(docs).join(repeats, ["id_key", "no_id"], "left")
         .select(*columns, "repeats")
         .mapInArrow(_remove, schema)
     )

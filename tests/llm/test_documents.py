@@ -131,6 +131,32 @@ def test_repeated_passages_stay_only_in_the_first_document(spark):
     assert got[1].kept == "x"
 
 
+def without_repeats(texts: list[str]) -> list[str]:
+    """Compares every window of 30 words with all earlier ones."""
+    first, out = {}, []
+    for i, text in enumerate(texts):
+        w = text.split()
+        gone = set()
+        for k in range(len(w) - 29):
+            doc, place = first.setdefault(tuple(x.lower() for x in w[k : k + 30]), (i, k))
+            if doc != i or k - place >= 30:
+                gone.update(range(k, k + 30))
+        out.append(" ".join(x for k, x in enumerate(w) if k not in gone))
+    return out
+
+
+def test_repeated_passages_may_start_and_end_inside_sentences(spark):
+    shared, rng = words(44, 300), np.random.default_rng(5)
+    texts = [" ".join(shared[:120]) + ".", "a b c " * 40, "a b c " * 15]
+    for i in range(40):
+        low, size = int(rng.integers(0, 240)), int(rng.integers(28, 60))
+        pasted = " ".join(shared[low : low + size])
+        texts.append(prose(100 + i, 25)[:-1] + f" {pasted} " + prose(200 + i, 25) + f" Then {pasted.upper()} came.")
+    got = {r.doc_id: r for r in remove_repeats(table(spark, texts)).collect()}
+    assert [" ".join(got[i].text.split()) for i in range(len(texts))] == without_repeats(texts)
+    assert sum(r.n_removed > 0 for r in got.values()) > 30
+
+
 @pytest.mark.parametrize("text", ["", "a", "A. B! c?\n\n d", "...", "no end  ", "é. è"])
 def test_sentences_join_to_the_text(text):
     assert b"".join(sentences(text.encode())) == text.encode()
