@@ -42,15 +42,16 @@ _BLOCKS = frozenset(
     """
     address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer
     form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead
-    tr ul
+    tr ul select
     """.split()
 )
 #: Elements whose end tags are usually written, so that nesting can be followed.
 _CONTAINERS = frozenset(
-    "article aside dialog div footer form header main menu nav ol section table ul button select noscript template".split()
+    "article aside dialog div footer form header main menu nav ol section table ul button noscript template".split()
 )
-_NEVER_TEXT = frozenset("script style title textarea option svg iframe object canvas".split())
-_FRAME = frozenset("aside dialog footer form menu nav button select noscript template".split())
+#: Their end tags are never left out, unlike that of an option.
+_NEVER_TEXT = frozenset("script style title textarea select datalist svg iframe object canvas".split())
+_FRAME = frozenset("aside dialog footer form menu nav button noscript template".split())
 _ARTICLE = frozenset(["article", "main"])
 #: Words in class, id or role attributes that name parts around the main text.
 _FRAME_NAMES = re.compile(

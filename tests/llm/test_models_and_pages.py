@@ -78,6 +78,11 @@ def test_page_text_keeps_the_article_only(spark):
     assert sorted((r.page_id, r.n_chars) for r in extract_text(pages).collect()) == [(1, len(main_text(html))), (2, 0), (2, 0), (3, 5)]
 
 
+def test_options_without_end_tags_do_not_hide_the_page():
+    form = "<form>Sort by<select><option>Newest<option>Oldest</select></form>"
+    assert main_text(f"<body>{form}<article><p>The wind rose over the hills.</p></article></body>") == "The wind rose over the hills."
+
+
 def test_page_text_without_article_uses_stop_words_and_neighbours():
     menu = "<div>" + " ".join(f"<a href=/{i}>Topic{i}</a>" for i in range(12)) + "</div>"
     story = "<p>It was the first day of the year and the town was quiet.</p>"
