@@ -5,7 +5,8 @@ Every line is judged by itself:
 * punctuation: more than one punctuation mark for each word, as in shouted or
   garbled lines;
 * navigation: words strung together by separators such as ``|``;
-* boilerplate: a stock phrase of web pages, or a copy of an earlier line.
+* boilerplate: stock phrases of web pages make up much of the line, or it copies
+  an earlier one.
 
 Failing lines are removed.  A document that loses more than ``MAX_LOSS`` of its
 word characters is rejected, as is one that is too short or mostly repeats itself.
@@ -35,12 +36,15 @@ _NOT_COUNTED = _SPACES + bytes(range(0x80, 0xC0))
 _SYMBOLS = b"#*$%&|<>"
 _MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 _SEPARATOR = re.compile(rb"(?:^|\s)(?:\||>|/|\xc2\xb7|\xc2\xbb|\xe2\x80\xa2)(?=\s|$)")
-#: Stock phrases of web pages, lower-case.
+#: Stock phrases of web pages, lower-case.  A licence notice counts with the name of its licence.
 _STOCK = re.compile(
-    rb"all rights reserved|cookie policy|privacy policy|terms of (?:use|service)|accept (?:all )?cookies|"
-    rb"uses cookies|click here|read more|sign up|log in|subscribe to|share this|lorem ipsum|licensed under|"
-    rb"enable javascript|back to top|skip to content"
+    r"\b(?:all rights reserved|cookie policy|privacy policy|terms of (?:use|service)|accept (?:all )?cookies|"
+    r"uses cookies|click here|read more|sign up|log in|subscribe to|share this|lorem ipsum|"
+    r"(?:this work is )?licensed under(?: cc [a-z-]+(?: [\d.]+\d)?|(?: [\w.-]+){1,6}? licen[sc]e(?:,? version [\d.]*\d)?)?|"
+    r"enable javascript|back to top|skip to content)\b"
 )
+#: A line fails from this share of words in stock phrases on.
+STOCK_SHARE = 0.25
 
 
 @dataclass
@@ -67,7 +71,8 @@ def line_fails(line: bytes) -> bool:
             return True
         if 3 * len(_SEPARATOR.findall(line)) >= words:
             return True
-    return _STOCK.search(line.lower()) is not None
+    stock = sum(len(phrase.split()) for phrase in _STOCK.findall(line.decode(errors="replace").lower()))
+    return stock > 0 and stock >= STOCK_SHARE * words
 
 
 def repeated_words(words: list[bytes]) -> int:

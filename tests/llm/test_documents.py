@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from smogwatch.llm import near_dedup
 from smogwatch.llm.decontaminate import benchmark_overlap, drop_contaminated
-from smogwatch.llm.line_quality import clean_documents, judge, line_quality
+from smogwatch.llm.line_quality import clean_documents, judge, line_fails, line_quality
 from smogwatch.llm.mixing import entropy, mix_sources, solve_weights
 from smogwatch.llm.near_dedup import drop_near_duplicates, near_duplicates
 from smogwatch.llm.substring_dedup import remove_repeats, sentences
@@ -188,6 +188,21 @@ def test_failing_lines_are_removed_and_bad_documents_rejected(spark):
     assert judge(good.encode()).text == good.encode()
 
 
+@pytest.mark.parametrize("phrase", ["the catalog in print", "a design update", "spread more", "you can read more there"])
+def test_stock_phrases_within_running_text_do_not_fail_the_line(phrase):
+    text = f"{prose(62, 60)} {phrase} {prose(63, 30)}".encode()
+    assert judge(text).kept and judge(text).text == text
+
+
+@pytest.mark.parametrize("line, fails", [
+    ("\u00a9 2020 Us. All rights reserved.", True), ("Read more\u00bb", True), ("Sign up or log in", True),
+    ("This work is licensed under the GNU General Public License, version 3.", True), ("Licensed under CC BY-NC 4.0.", True),
+    ("The catalog in print", False), ("A design update", False),
+])
+def test_stock_lines_fail_by_whole_words(line, fails):
+    assert line_fails(line.encode()) == fails
+
+
 def test_mix_meets_its_targets():
     tokens = {"big": 900, "mid": 90, "small": 10}
     natural = solve_weights(tokens, 1000, target_entropy=0.0)
