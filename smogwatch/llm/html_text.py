@@ -177,9 +177,10 @@ def content_blocks(blocks: list[Block]) -> list[Block]:
 
     Menus and other parts that the page itself sets apart do not pass their label
     on.  Between two equally near neighbours the earlier one counts, and without
-    any, an open block is content.
+    any, an open block is content.  Article elements for comments or related links
+    do not make a page one with an article.
     """
-    has_article = any(block.in_article for block in blocks)
+    has_article = any(block.in_article and not block.in_frame for block in blocks)
     running = [b for b in blocks if not b.in_frame and (b.in_article or not has_article)]
     labels = [classify(block, has_article) for block in running]
     before: list[tuple[int, bool] | None] = []

@@ -83,6 +83,13 @@ def test_options_without_end_tags_do_not_hide_the_page():
     assert main_text(f"<body>{form}<article><p>The wind rose over the hills.</p></article></body>") == "The wind rose over the hills."
 
 
+def test_comments_marked_as_articles_do_not_replace_the_main_text():
+    story = "It was the first day of the year and the town was quiet."
+    comments = '<div id="comments"><article class="comment"><p>I like it.</p></article></div>'
+    assert main_text(f"<body><div><p>{story}</p></div>{comments}</body>") == story
+    assert main_text(f'<body><div><p>{story}</p></div><article class="comment"><p>I like it.</p></article></body>') == story
+
+
 def test_page_text_without_article_uses_stop_words_and_neighbours():
     menu = "<div>" + " ".join(f"<a href=/{i}>Topic{i}</a>" for i in range(12)) + "</div>"
     story = "<p>It was the first day of the year and the town was quiet.</p>"
