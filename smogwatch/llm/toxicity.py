@@ -159,14 +159,16 @@ def choose_terms(toxic: Counter, clean: Counter, n_toxic: int, n_clean: int) ->
     """Words and stems that mark toxic texts, strongest first.
 
     A stem is dropped where one longer term explains it, and a longer term where
-    a chosen stem covers it.
+    a chosen stem covers it.  The words that chosen stems cover follow at the end,
+    as only whole words are also found when misspelled.
     """
-    share, ranked = n_toxic / max(n_toxic + n_clean, 1), []
+    share, ranked, marking = n_toxic / max(n_toxic + n_clean, 1), [], []
     for term, n in toxic.items():
         m = clean[term]
         odds = (n + 0.5) / (n_toxic + 1) / ((m + 0.5) / (n_clean + 1))
         if n < 3 or odds < MIN_ODDS:
             continue
+        marking.append(term)
         statistic = 2 * (n * math.log(n / ((n + m) * share)) + (m * math.log(m / ((n + m) * (1 - share))) if m else 0))
         if statistic >= MIN_STATISTIC:
             ranked.append((-statistic, term))
@@ -182,7 +184,10 @@ def choose_terms(toxic: Counter, clean: Counter, n_toxic: int, n_clean: int) ->
         covered = any(term[:n] + "*" in stems for n in STEM_LENGTHS if n < len(term.rstrip("*")))
         if not covered and (term in stems or not term.endswith("*")):
             chosen.append((rank, term))
-    return [term for _, term in sorted(chosen)[:MAX_TERMS]]
+    terms = [term for _, term in sorted(chosen)[:MAX_TERMS]]
+    stems = {term for term in terms if term.endswith("*")}
+    forms = [w for w in marking if not w.endswith("*") and any(w[:n] + "*" in stems for n in STEM_LENGTHS if n < len(w))]
+    return terms + sorted(forms)
 
 
 @dataclass

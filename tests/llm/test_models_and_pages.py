@@ -42,6 +42,18 @@ def test_matcher_equals_edit_distance():
         assert matcher[word] == (toxicity.EXACT if exact else toxicity.EDITED if near else 0), word
 
 
+def test_misspelled_forms_of_a_stem_are_found():
+    # Made-up texts, a few of them with one of three forms of an insult.
+    forms = ["scoundrel"] * 60 + ["scoundrels"] * 30 + ["scoundrelly"] * 4
+    toxic = toxicity.count_terms([f"you {form} number{i}" for i, form in enumerate(forms)])
+    clean = toxicity.count_terms([f"good day number{i}" for i in range(900)])
+    terms = toxicity.choose_terms(toxic, clean, len(forms), 900)
+    matcher = toxicity.Matcher(terms)
+    assert any(term.endswith("*") for term in terms)
+    assert matcher["scoundrelish"] == toxicity.EXACT
+    assert [matcher[w] for w in ("sc0undrel", "scuondrels", "scondrels", "sc0undrelly")] == [toxicity.EDITED, 0, toxicity.EDITED, toxicity.EDITED]
+
+
 def test_quoted_terms_count_apart():
     matcher = toxicity.Matcher(["scoundrel"])
     assert toxicity.features('she wrote "scoundrel" there', matcher)[0] == 0
