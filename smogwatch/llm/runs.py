@@ -96,8 +96,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents to read, pass by pass, for the most even mix with at most two passes over a source."""
-    return mix_sources(_read(spark, folder, "documents"), max_repeats=MAX_REPEATS).drop("text")
+    """The documents with their texts, pass by pass, for the most even mix with at most two passes over a source."""
+    return mix_sources(_read(spark, folder, "documents"), max_repeats=MAX_REPEATS)
 
 
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,6 +71,12 @@ def test_held_out_accuracy(spark, folder):
     assert accuracy(spark, folder, runs.quality(spark, folder), "quality") > 0.95
 
 
+def test_source_mix_holds_the_texts(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", F.col("text").alias("given"))
+    mixed = runs.source_mix(spark, folder).join(docs, "doc_id")
+    assert mixed.where("text = given").count() == mixed.count() > 0
+
+
 def test_models_score_odd_texts(spark):
     labelled = spark.createDataFrame([("Good day. " * 9, 1), ("BAD!! " * 9, 0), (None, 1), ("", None)], "text string, label int")
     docs = spark.createDataFrame([(1, None), (2, ""), (None, "é" * 9), (2, "x " * 50_000)], "doc_id long, text string")
