@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogwatch.llm import quality_neighbours, toxicity as toxic_texts, url_filter
+from smogwatch.llm.collocations import collocations
 from smogwatch.llm.decontaminate import benchmark_overlap
 from smogwatch.llm.html_text import extract_text
 from smogwatch.llm.line_quality import line_quality
 from smogwatch.llm.mixing import mix_sources
 from smogwatch.llm.near_dedup import near_duplicates
 from smogwatch.llm.substring_dedup import remove_repeats
+from smogwatch.llm.whitening import whiten
 
 #: Scores from here on count as label 1.
 PREDICT_FROM = 0.3
@@ -103,3 +105,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and quality verdict for every document."""
     return line_quality(_read(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight strongest whitened coordinates of every embedding; a deviation beyond 64 bits is null."""
+    white = whiten(_read(spark, folder, "embeddings"), components=8)
+    return white.select(
+        "vec_id", "component", "n", F.expr("try_cast(deviation AS bigint)").alias("deviation"), "whitened", "explained", "identity_error"
+    )
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language."""
+    return collocations(_read(spark, folder, "documents"))
