@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogwatch.llm import quality_neighbours, toxicity as toxic_texts, url_filter
+from smogwatch.llm import personal_data as personal, quality_neighbours, toxicity as toxic_texts, url_filter
 from smogwatch.llm.collocations import collocations
 from smogwatch.llm.decontaminate import benchmark_overlap
 from smogwatch.llm.html_text import extract_text
@@ -118,3 +118,17 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 strongest phrases of every language."""
     return collocations(_read(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what patterns find, and all spans as ``kind:start:end``."""
+    docs = _read(spark, folder, "documents")
+    sample = docs.select("text", F.xxhash64("doc_id").alias("order")).orderBy("order").limit(personal.TRAINING_TEXTS)
+    found = personal.personal_data(docs, personal.train(sample))
+    usual = F.filter("spans", lambda span: span.usual)
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    counts = [F.size(F.filter(usual, lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(usual), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
