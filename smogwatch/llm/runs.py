@@ -130,5 +130,5 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
-    counts = [F.size(F.filter(usual, lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in personal.KINDS]
+    counts = [F.expr(f"CAST(size(filter(spans, s -> s.usual AND s.kind = '{kind}')) AS BIGINT) AS n_{kind}") for kind in personal.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(usual), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
