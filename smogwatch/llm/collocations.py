@@ -9,10 +9,10 @@ short by the end of a piece included.
 A node that passes its whole flow on through one edge is merged into it, because the
 phrase then only occurs as part of a longer one.
 
-Only common phrases are wanted, and all neighbours in a common phrase are common pairs.
-So pairs are counted first, and pieces are cut between words that are no common pair.
-Tasks look pairs up in a bitmap of fixed size.  Where it is too small for a corpus, it
-lets rare pairs through: that costs time but changes no count.
+Only common phrases are wanted, and every two or three neighbours in one are common too.
+So these are counted first, and a run ends where it would take in a rare pair or triple.
+Tasks look both up in a bitmap of fixed size.  Where it is too small for a corpus, it
+lets rare ones through: that costs time but changes no count.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ from smogwatch.llm.words import grams, scramble, word_hashes
 
 LONGEST = 5
 NO_LANG = "und"
-#: Bits of the bitmap of common pairs, 8 MB in all.
-PAIR_BITS = 1 << 26
+#: Bits of the bitmap of common pairs and triples, 8 MB in all.
+BITS = 1 << 26
 #: Bytes of text that a task handles at once, and different phrases that it counts before it passes them on.
 CHUNK, HELD = 1 << 22, 1 << 20
 
@@ -62,79 +62,84 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes
             yield lang, split(_END.join(texts))
 
 
-def _pairs(lang: str, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for every two neighbouring words, and whether both lie in one piece."""
+def _short_grams(lang: str, words: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """A hash for every two and for every three neighbouring words, and whether they lie in one piece."""
     hashes = word_hashes(words)
     inside = hashes != np.uint64(xxhash.xxh3_64_intdigest(_END))
-    return scramble(grams(hashes, 2) ^ np.uint64(xxhash.xxh3_64_intdigest(lang))), inside[1:] & inside[:-1]
-
-
-def _rows(lang: str | np.ndarray, word, pair, n) -> pa.RecordBatch:
-    size = len(n)
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array([lang] * size, pa.string()),
-            pa.nulls(size, pa.string()) if word is None else pa.array(word, pa.binary()).cast(pa.string()),
-            pa.nulls(size, pa.int64()) if pair is None else pa.array(pair),
-            pa.array(n, pa.int64()),
-        ],
-        names=["lang", "word", "pair", "n"],
-    )
+    pairs = inside[1:] & inside[:-1]
+    apart = np.uint64(xxhash.xxh3_64_intdigest(lang))
+    return [(scramble(grams(hashes, 2) ^ apart), pairs), (scramble(grams(hashes, 3) + apart), pairs[1:] & pairs[:-1])]
+
 
+def _strings(lang: str, counts: Counter) -> list[pa.Array]:
+    words = pa.array(list(counts), pa.binary()).cast(pa.string())
+    return [pa.array([lang] * len(counts), pa.string()), words, pa.array(list(counts.values()), pa.int64())]
 
-def _count_words_and_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _count_short_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts words, which have ``lang`` and ``word``, and pairs and triples, which only have a hash."""
     words: dict[str, Counter] = {}
-    pairs: dict[str, list[np.ndarray]] = {}
+    held: list[np.ndarray] = []
     for lang, chunk in _chunks(batches):
         counts = words.setdefault(lang, Counter())
         counts.update(chunk)
-        found, inside = _pairs(lang, chunk)
-        held = pairs.setdefault(lang, [])
-        held.append(found[inside])
-        if sum(map(len, held)) > 4 * HELD:
-            yield _pair_rows(lang, pairs.pop(lang))
+        held += [hashes[inside] for hashes, inside in _short_grams(lang, chunk)]
+        if sum(map(len, held)) > 8 * HELD:
+            yield _gram_rows(held)
+            held = []
         if len(counts) > HELD:
             yield _word_rows(lang, words.pop(lang))
-    yield from (_pair_rows(lang, held) for lang, held in pairs.items())
+    if held:
+        yield _gram_rows(held)
     yield from (_word_rows(lang, counts) for lang, counts in words.items())
 
 
+_COUNTED = ["lang", "word", "gram", "n"]
+
+
 def _word_rows(lang: str, counts: Counter) -> pa.RecordBatch:
     counts.pop(_END, None)
-    return _rows(lang, list(counts), None, list(counts.values()))
+    langs, words, n = _strings(lang, counts)
+    return pa.RecordBatch.from_arrays([langs, words, pa.nulls(len(n), pa.int64()), n], names=_COUNTED)
 
 
-def _pair_rows(lang: str, held: list[np.ndarray]) -> pa.RecordBatch:
+def _gram_rows(held: list[np.ndarray]) -> pa.RecordBatch:
     found, n = np.unique(np.concatenate(held), return_counts=True)
-    return _rows(lang, None, found.view(np.int64), n)
+    none = pa.nulls(len(n), pa.string())
+    return pa.RecordBatch.from_arrays([none, none, pa.array(found.view(np.int64)), pa.array(n)], names=_COUNTED)
 
 
-def _bitmap(pairs: DataFrame) -> np.ndarray:
-    """Marks the place of every pair; tasks set the bits, and the driver only joins up to ``PAIR_BITS / 64`` numbers."""
-    place = F.col("pair").bitwiseAND(F.lit(PAIR_BITS - 1))
-    bit = F.expr(f"shiftleft(1L, CAST((pair & {PAIR_BITS - 1}) & 63 AS INT))")
-    cells = pairs.groupBy(F.shiftright(place, 6).alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    out = np.zeros(PAIR_BITS // 64, np.int64)
+def _bitmap(common: DataFrame) -> np.ndarray:
+    """Marks the place of every gram; tasks set the bits, and the driver only joins up to ``BITS / 64`` numbers."""
+    cell = F.shiftright(F.col("gram").bitwiseAND(F.lit(BITS - 1)), 6)
+    bit = F.expr("shiftleft(1L, CAST(gram & 63 AS INT))")
+    cells = common.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    out = np.zeros(BITS // 64, np.int64)
     out[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy()
     return out.view(np.uint64)
 
 
-def _count_runs(common) -> Callable:
-    """Counts the run of common pairs that each word starts."""
+def run_lengths(lang: str, words: list[bytes], bitmap: np.ndarray) -> np.ndarray:
+    """How many words the run has that each word starts; 0 where not even a common pair starts."""
+    pairs, triples = np.zeros(len(words), np.int64), np.zeros(len(words) + LONGEST, np.int64)
+    for out, (hashes, inside) in zip((pairs, triples), _short_grams(lang, words)):
+        place = hashes & np.uint64(BITS - 1)
+        bits = bitmap[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))
+        out[: len(hashes)] = inside & (bits & np.uint64(1) == 1)
+    on = triples
+    for _ in range(LONGEST - 3):
+        on = triples * (1 + np.append(on[1:], 0))
+    return pairs * (2 + on[: len(words)].clip(0, LONGEST - 2))
 
+
+def _count_runs(common) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = common.value
         runs: dict[str, Counter] = {}
         for lang, words in _chunks(batches):
-            pairs, inside = _pairs(lang, words)
-            place = pairs & np.uint64(PAIR_BITS - 1)
-            linked = inside & ((marked[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1)
-            reach = np.append(linked, [False] * LONGEST).astype(np.int64)
-            for _ in range(LONGEST - 2):
-                reach[: len(linked)] = linked * (1 + reach[1 : len(linked) + 1].clip(0, LONGEST - 2))
-            starts = np.flatnonzero(reach)
+            lengths = run_lengths(lang, words, common.value)
+            starts = np.flatnonzero(lengths)
             counts = runs.setdefault(lang, Counter())
-            counts.update(b" ".join(words[i:j]) for i, j in zip(starts.tolist(), (starts + reach[starts] + 1).tolist()))
+            counts.update(b" ".join(words[i:j]) for i, j in zip(starts.tolist(), (starts + lengths[starts]).tolist()))
             if len(counts) > HELD:
                 yield _run_rows(lang, runs.pop(lang))
         yield from (_run_rows(lang, counts) for lang, counts in runs.items())
@@ -143,17 +148,17 @@ def _count_runs(common) -> Callable:
 
 
 def _run_rows(lang: str, counts: Counter) -> pa.RecordBatch:
-    return _rows(lang, list(counts), None, list(counts.values())).select(["lang", "word", "n"])
+    return pa.RecordBatch.from_arrays(_strings(lang, counts), names=["lang", "word", "n"])
 
 
 def _first(words: Column, size: Column) -> Column:
     return F.array_join(F.slice(words, 1, size), " ")
 
 
-def _phrase_counts(docs: DataFrame, pairs: DataFrame, least: int) -> DataFrame:
+def _phrase_counts(docs: DataFrame, common: DataFrame, least: int) -> DataFrame:
     """``lang, phrase, size, a`` of every phrase of two words or more that occurs ``least`` times."""
-    common = docs.sparkSession.sparkContext.broadcast(_bitmap(pairs))
-    edges = docs.mapInArrow(_count_runs(common), "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(common))
+    edges = docs.mapInArrow(_count_runs(bitmap), "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     words = F.split("word", " ")
     nodes = edges.select("lang", words.alias("words"), "n", F.explode(F.sequence(F.lit(2), F.size(words))).alias("size"))
     return (
@@ -210,13 +215,13 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
         F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANG)).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     )
     counted = stored(
-        rows.mapInArrow(_count_words_and_pairs, "lang string, word string, pair long, n long")
-        .groupBy("lang", "word", "pair").agg(F.sum("n").alias("n"))
+        rows.mapInArrow(_count_short_grams, "lang string, word string, gram long, n long")
+        .groupBy("lang", "word", "gram").agg(F.sum("n").alias("n"))
         .where(F.col("word").isNotNull() | (F.col("n") >= least)),
-        "words_and_pairs",
+        "short_grams",
     )
     words = counted.where("word IS NOT NULL")
-    phrases = stored(_phrase_counts(rows, counted.where("pair IS NOT NULL").select("pair"), least), "phrases")
+    phrases = stored(_phrase_counts(rows, counted.where("gram IS NOT NULL").select("gram"), least), "phrases")
     counts = words.where(F.col("n") >= least).select("lang", F.col("word").alias("part"), F.col("n").alias("times")).unionByName(
         phrases.select("lang", F.col("phrase").alias("part"), F.col("a").alias("times"))
     )
