@@ -33,8 +33,8 @@ LONGEST = 5
 NO_LANG = "und"
 #: Bits of the bitmap of common pairs and triples, 8 MB in all.
 BITS = 1 << 26
-#: Bytes of text that a task handles at once, and different phrases that it counts before it passes them on.
-CHUNK, HELD = 1 << 22, 1 << 20
+#: Bytes of text that a task handles at once, and how many grams or different runs it holds before it passes them on.
+CHUNK, HELD_GRAMS, HELD_RUNS = 1 << 20, 1 << 21, 1 << 18
 
 _END = b"."
 #: Everything that ends a piece becomes a full stop.
@@ -71,42 +71,23 @@ def _short_grams(lang: str, words: list[bytes]) -> list[tuple[np.ndarray, np.nda
     return [(scramble(grams(hashes, 2) ^ apart), pairs), (scramble(grams(hashes, 3) + apart), pairs[1:] & pairs[:-1])]
 
 
-def _strings(lang: str, counts: Counter) -> list[pa.Array]:
-    words = pa.array(list(counts), pa.binary()).cast(pa.string())
-    return [pa.array([lang] * len(counts), pa.string()), words, pa.array(list(counts.values()), pa.int64())]
-
-
 def _count_short_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts words, which have ``lang`` and ``word``, and pairs and triples, which only have a hash."""
-    words: dict[str, Counter] = {}
+    """Counts pairs and triples by their hashes."""
     held: list[np.ndarray] = []
-    for lang, chunk in _chunks(batches):
-        counts = words.setdefault(lang, Counter())
-        counts.update(chunk)
-        held += [hashes[inside] for hashes, inside in _short_grams(lang, chunk)]
-        if sum(map(len, held)) > 8 * HELD:
+    size = 0
+    for lang, words in _chunks(batches):
+        held += [hashes[inside] for hashes, inside in _short_grams(lang, words)]
+        size += 2 * len(words)
+        if size > HELD_GRAMS:
             yield _gram_rows(held)
-            held = []
-        if len(counts) > HELD:
-            yield _word_rows(lang, words.pop(lang))
+            held, size = [], 0
     if held:
         yield _gram_rows(held)
-    yield from (_word_rows(lang, counts) for lang, counts in words.items())
-
-
-_COUNTED = ["lang", "word", "gram", "n"]
-
-
-def _word_rows(lang: str, counts: Counter) -> pa.RecordBatch:
-    counts.pop(_END, None)
-    langs, words, n = _strings(lang, counts)
-    return pa.RecordBatch.from_arrays([langs, words, pa.nulls(len(n), pa.int64()), n], names=_COUNTED)
 
 
 def _gram_rows(held: list[np.ndarray]) -> pa.RecordBatch:
     found, n = np.unique(np.concatenate(held), return_counts=True)
-    none = pa.nulls(len(n), pa.string())
-    return pa.RecordBatch.from_arrays([none, none, pa.array(found.view(np.int64)), pa.array(n)], names=_COUNTED)
+    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["gram", "n"])
 
 
 def _bitmap(common: DataFrame) -> np.ndarray:
@@ -133,14 +114,17 @@ def run_lengths(lang: str, words: list[bytes], bitmap: np.ndarray) -> np.ndarray
 
 
 def _count_runs(common) -> Callable:
+    """Counts all words, and the runs of two words or more."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs: dict[str, Counter] = {}
         for lang, words in _chunks(batches):
             lengths = run_lengths(lang, words, common.value)
             starts = np.flatnonzero(lengths)
             counts = runs.setdefault(lang, Counter())
+            counts.update(words)
             counts.update(b" ".join(words[i:j]) for i, j in zip(starts.tolist(), (starts + lengths[starts]).tolist()))
-            if len(counts) > HELD:
+            if len(counts) > HELD_RUNS:
                 yield _run_rows(lang, runs.pop(lang))
         yield from (_run_rows(lang, counts) for lang, counts in runs.items())
 
@@ -148,19 +132,22 @@ def _count_runs(common) -> Callable:
 
 
 def _run_rows(lang: str, counts: Counter) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(_strings(lang, counts), names=["lang", "word", "n"])
+    counts.pop(_END, None)
+    words = pa.array(list(counts), pa.binary()).cast(pa.string())
+    langs, n = pa.array([lang] * len(counts), pa.string()), pa.array(list(counts.values()), pa.int64())
+    return pa.RecordBatch.from_arrays([langs, words, n], names=["lang", "run", "n"])
 
 
 def _first(words: Column, size: Column) -> Column:
     return F.array_join(F.slice(words, 1, size), " ")
 
 
-def _phrase_counts(docs: DataFrame, common: DataFrame, least: int) -> DataFrame:
+def _phrase_counts(edges: DataFrame, least: int) -> DataFrame:
     """``lang, phrase, size, a`` of every phrase of two words or more that occurs ``least`` times."""
-    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(common))
-    edges = docs.mapInArrow(_count_runs(bitmap), "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    words = F.split("word", " ")
-    nodes = edges.select("lang", words.alias("words"), "n", F.explode(F.sequence(F.lit(2), F.size(words))).alias("size"))
+    words = F.split("run", " ")
+    nodes = edges.where(F.size(words) > 1).select(
+        "lang", words.alias("words"), "n", F.explode(F.sequence(F.lit(2), F.size(words))).alias("size")
+    )
     return (
         nodes.groupBy("lang", _first(F.col("words"), F.col("size")).alias("phrase"), "size")
         .agg(F.sum("n").alias("a"))
@@ -214,15 +201,14 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     rows = docs.select(
         F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANG)).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     )
-    counted = stored(
-        rows.mapInArrow(_count_short_grams, "lang string, word string, gram long, n long")
-        .groupBy("lang", "word", "gram").agg(F.sum("n").alias("n"))
-        .where(F.col("word").isNotNull() | (F.col("n") >= least)),
-        "short_grams",
+    common = rows.mapInArrow(_count_short_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    bitmap = rows.sparkSession.sparkContext.broadcast(_bitmap(common))
+    edges = stored(
+        rows.mapInArrow(_count_runs(bitmap), "lang string, run string, n long").groupBy("lang", "run").agg(F.sum("n").alias("n")), "runs"
     )
-    words = counted.where("word IS NOT NULL")
-    phrases = stored(_phrase_counts(rows, counted.where("gram IS NOT NULL").select("gram"), least), "phrases")
-    counts = words.where(F.col("n") >= least).select("lang", F.col("word").alias("part"), F.col("n").alias("times")).unionByName(
+    words = edges.where("run NOT LIKE '% %'")
+    phrases = stored(_phrase_counts(edges, least), "phrases")
+    counts = words.where(F.col("n") >= least).select("lang", F.col("run").alias("part"), F.col("n").alias("times")).unionByName(
         phrases.select("lang", F.col("phrase").alias("part"), F.col("a").alias("times"))
     )
     scored = _scored(_without_merged(phrases), counts, words.groupBy("lang").agg(F.sum("n").alias("n")))

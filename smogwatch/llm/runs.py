@@ -123,8 +123,8 @@ def phrases(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts and a digest of what patterns find, and all spans as ``kind:start:end``."""
     docs = _read(spark, folder, "documents")
-    sample = docs.select("text", F.xxhash64("doc_id").alias("order")).orderBy("order").limit(personal.TRAINING_TEXTS)
-    found = personal.personal_data(docs, personal.train(sample))
+    picked = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(personal.TRAINING_TEXTS)
+    found = personal.personal_data(docs, personal.train(docs.join(F.broadcast(picked), "doc_id", "left_semi")))
     usual = F.filter("spans", lambda span: span.usual)
 
     def listed(spans: Column) -> Column:
