@@ -212,7 +212,9 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
         phrases.select("lang", F.col("phrase").alias("part"), F.col("a").alias("times"))
     )
     scored = _scored(_without_merged(phrases), counts, words.groupBy("lang").agg(F.sum("n").alias("n")))
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return scored.select("lang", F.row_number().over(best).cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score").where(
-        F.col("rank") <= top
-    )
+    # First the best of each share of a language, so that no task ranks all phrases of one.
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    share = F.pmod(F.hash("phrase"), F.lit(64)).alias("share")
+    best = scored.select("*", share).withColumn("rank", F.row_number().over(Window.partitionBy("lang", "share").orderBy(*order)))
+    ranked = best.where(F.col("rank") <= top).withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
+    return ranked.where(F.col("rank") <= top).select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
