@@ -45,7 +45,7 @@ def _strict_fail(report: DataFrame, strict: bool, what: str) -> None:
 
 # Ingest --------------------------------------------------------------------
 
-def ingest_poll(spark: SparkSession, responses_path: str, store_root: str) -> DataFrame:
+def ingest_poll(spark: SparkSession, responses_path: str, table: str) -> DataFrame:
     """Append every accepted landed response to the readings store; one outcome per response.
 
     New ``ingest_seq`` values are above every stored one and follow landing
@@ -55,21 +55,21 @@ def ingest_poll(spark: SparkSession, responses_path: str, store_root: str) -> Da
     use_utc(spark)
     outcomes = pin(ingest.ingest_outcomes(read_landed_responses(spark, responses_path)))
     accepted = outcomes.where(F.col("outcome") == OK)
-    rows = ingest.with_landing_seq(outcomes, accepted, store.max_stored_seq(spark, store_root))
-    store.append_readings(rows, store_root)
+    rows = ingest.with_landing_seq(outcomes, accepted, store.new_numbers())
+    store.append_readings(rows, table)
     return outcomes.drop("_file", "_row")
 
 
-def append_readings(spark: SparkSession, responses_path: str, store_root: str) -> DataFrame:
+def append_readings(spark: SparkSession, responses_path: str, table: str) -> DataFrame:
     """Append accepted responses without a duplicate check; returns the appended rows."""
     use_utc(spark)
     landed = read_landed_responses(spark, responses_path)
-    rows = pin(ingest.appended_rows(landed, store.max_stored_seq(spark, store_root)))
-    store.append_readings(rows, store_root)
+    rows = pin(ingest.appended_rows(landed, store.new_numbers()))
+    store.append_readings(rows, table)
     return rows
 
 
-def insert_if_absent(spark: SparkSession, responses_path: str, store_root: str) -> DataFrame:
+def insert_if_absent(spark: SparkSession, responses_path: str, table: str) -> DataFrame:
     """Append accepted responses whose ``(city, timestamp_utc)`` is not stored; returns them.
 
     Within the batch the smallest ``request_id`` of a key wins.  Stored rows
@@ -77,11 +77,11 @@ def insert_if_absent(spark: SparkSession, responses_path: str, store_root: str)
     """
     use_utc(spark)
     landed = read_landed_responses(spark, responses_path)
-    readings = store.read_store_near(spark, store_root, landed)
-    numbered = ingest.with_landing_seq(landed, ingest.accepted_batch(landed), store.max_stored_seq(spark, store_root))
+    readings = store.read_days(spark, table, store.days_of(landed))
+    numbered = ingest.with_landing_seq(landed, ingest.accepted_batch(landed), store.new_numbers())
     first = ingest.first_per_key(numbered, keep=("ingest_seq",))
     rows = pin(ingest.new_keys(first, readings, bounds_from=landed).select("ingest_seq", "city", "aqi", TS))
-    store.append_readings(rows, store_root)
+    store.append_readings(rows, table)
     return rows.select("city", "aqi", TS)
 
 
@@ -105,10 +105,10 @@ def current_snapshot(spark: SparkSession, locations_path: str, responses_path: s
 
 # Alerts --------------------------------------------------------------------
 
-def alert_gate(spark: SparkSession, store_root: str, as_of, threshold: int = 150, hours: int = 1,
+def alert_gate(spark: SparkSession, table: str, as_of, threshold: int = 150, hours: int = 1,
                alerts_path: str | None = None, strict: bool = True) -> DataFrame:
     """Count breaches of the last ``hours``; append one message per breach to ``alerts_path``."""
-    readings = _readings(spark, store_root, since=(to_instant(as_of) - dt.timedelta(hours=hours)).date())
+    readings = _readings(spark, table, since=(to_instant(as_of) - dt.timedelta(hours=hours)).date())
     if alerts_path is not None:
         store.write_table(alerts.alert_messages(readings, as_of, threshold, hours), alerts_path)
     gate = pin(alerts.gate_counts(readings, as_of, threshold, hours))
@@ -117,56 +117,44 @@ def alert_gate(spark: SparkSession, store_root: str, as_of, threshold: int = 150
     return gate
 
 
-def ingest_and_alert(spark: SparkSession, responses_path: str, store_root: str, as_of,
+def ingest_and_alert(spark: SparkSession, responses_path: str, table: str, as_of,
                      threshold: int = 150, hours: int = 1, alerts_path: str | None = None,
                      strict: bool = True) -> DataFrame:
     """Ingest landed responses, then run the alert gate on the updated readings."""
-    ingest_poll(spark, responses_path, store_root)
-    return alert_gate(spark, store_root, as_of, threshold, hours, alerts_path, strict)
+    ingest_poll(spark, responses_path, table)
+    return alert_gate(spark, table, as_of, threshold, hours, alerts_path, strict)
 
 
 # Duplicates and validation -------------------------------------------------
 
-def purge_duplicates(spark: SparkSession, store_root: str) -> DataFrame:
+def purge_duplicates(spark: SparkSession, table: str) -> DataFrame:
     """Rewrite only the stored days that hold repeated keys; one row ``removed``.
 
     A key's rows share an instant and therefore a day, so each affected day
-    is de-duplicated on its own.  All of them are replaced in one step, and
-    readings appended meanwhile stay.
+    is de-duplicated on its own and replaced in one step.  Readings appended
+    meanwhile stay.
     """
-    base, readings = _readings_at_version(spark, store_root)
-    repeats = pin(quality.duplicates_by_day(readings))
-    _rewrite_repeats(spark, store_root, base, readings, repeats)
+    repeats = pin(quality.duplicates_by_day(_readings(spark, table)))
+    _rewrite_repeats(spark, table, repeats)
     return repeats.agg(F.coalesce(F.sum("duplicates"), F.lit(0)).cast("long").alias("removed"))
 
 
-def _readings_at_version(spark: SparkSession, store_root: str) -> tuple[store.Version, DataFrame]:
-    """The current version and exactly its rows, so that a rewrite replaces just what it has read."""
-    use_utc(spark)
-    base = store.current_version(spark, store_root)
-    return base, store.read_store(spark, store_root, version=base)
-
-
-def _rewrite_repeats(spark: SparkSession, store_root: str, base: store.Version, readings: DataFrame,
-                     by_day: DataFrame) -> None:
+def _rewrite_repeats(spark: SparkSession, table: str, by_day: DataFrame) -> None:
     """Keep the first row of every key on the days that ``by_day`` counts ``duplicates`` for."""
     days = [r["day"] for r in by_day.where("duplicates > 0").select("day").collect()]
     if days:
-        day = F.to_date(TS)
-        in_days = day.isin([d for d in days if d is not None]) | (F.lit(None in days) & day.isNull())
-        kept = quality.dedup_readings(readings.where(in_days))
-        store.replace_days(spark, store_root, store.with_reading_date(kept), days, base)
+        readings, taken = store.hold_days(spark, table, days)
+        store.replace_days(spark, table, store.with_reading_date(quality.dedup_readings(readings)), days, taken)
 
 
-def validate_and_clean(spark: SparkSession, store_root: str, as_of, strict: bool = True) -> DataFrame:
+def validate_and_clean(spark: SparkSession, table: str, as_of, strict: bool = True) -> DataFrame:
     """Freshness and sign checks, then the duplicate purge; report counts taken before removal.
 
     The purge is kept even when a check fails; strict mode raises afterwards.
     One grouping by key gives both the report and the days to rewrite.
     """
-    base, readings = _readings_at_version(spark, store_root)
-    by_day = pin(quality.counts_by_day(readings, as_of))
-    _rewrite_repeats(spark, store_root, base, readings, by_day)
+    by_day = pin(quality.counts_by_day(_readings(spark, table), as_of))
+    _rewrite_repeats(spark, table, by_day)
     report = quality.check_report(quality.total_counts(by_day))
     _strict_fail(report, strict, "validate and clean")
     return report
@@ -174,29 +162,29 @@ def validate_and_clean(spark: SparkSession, store_root: str, as_of, strict: bool
 
 # Rollup --------------------------------------------------------------------
 
-def refresh_daily_avg(spark: SparkSession, store_root: str, rollup_root: str, day) -> DataFrame:
+def refresh_daily_avg(spark: SparkSession, table: str, rollup_table: str, day) -> DataFrame:
     """Recompute one day of the rollup and replace that day in the rollup store."""
     day = to_day(day)
-    fresh = pin(rollup.daily_city_avg(_readings(spark, store_root, since=day, until=day), day))
-    store.replace_days(spark, rollup_root, fresh.select("city", "avg_aqi", "date"), [day])
+    fresh = pin(rollup.daily_city_avg(_readings(spark, table, since=day, until=day), day))
+    store.replace_days(spark, rollup_table, fresh.select("city", "avg_aqi", "date"), [day])
     return fresh
 
 
-def rebuild_daily_avg(spark: SparkSession, store_root: str, rollup_root: str) -> DataFrame:
+def rebuild_daily_avg(spark: SparkSession, table: str, rollup_table: str) -> DataFrame:
     """Recompute the whole rollup and replace the rollup store."""
-    fresh = pin(rollup.rebuild_daily_avg(_readings(spark, store_root)))
-    store.store_daily_avg(fresh, rollup_root)
+    fresh = pin(rollup.rebuild_daily_avg(_readings(spark, table)))
+    store.store_daily_avg(fresh, rollup_table)
     return fresh
 
 
-def maintenance_day(spark: SparkSession, store_root: str, rollup_root: str, as_of,
+def maintenance_day(spark: SparkSession, table: str, rollup_table: str, as_of,
                     strict: bool = True) -> DataFrame:
     """Nightly run: validate and purge, refresh the day's rollup, then the alert gate."""
     day = to_instant(as_of).date()
-    checks = validate_and_clean(spark, store_root, as_of, strict=False)
-    written = refresh_daily_avg(spark, store_root, rollup_root, day)
+    checks = validate_and_clean(spark, table, as_of, strict=False)
+    written = refresh_daily_avg(spark, table, rollup_table, day)
     last_hour = (to_instant(as_of) - dt.timedelta(hours=1)).date()
-    gate = alerts.gate_counts(_readings(spark, store_root, since=last_hour), as_of)
+    gate = alerts.gate_counts(_readings(spark, table, since=last_hour), as_of)
     report = pin(
         checks.unionByName(written.agg(F.count(F.lit(1)).cast("long").alias("observed")).select(
             F.lit("rollup").alias("check"), "observed", F.lit(True).alias("passed")))
@@ -209,11 +197,11 @@ def maintenance_day(spark: SparkSession, store_root: str, rollup_root: str, as_o
 
 # Backfill ------------------------------------------------------------------
 
-def _store_backfill(spark: SparkSession, locations_path: str, store_root: str, as_of, hours_back: int,
+def _store_backfill(spark: SparkSession, locations_path: str, table: str, as_of, hours_back: int,
                     readings: DataFrame, locations: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Decide every slot's outcome from ``snapshot`` and append the inserted slots."""
     outcomes = pin(slots.backfill_plan(locations, readings, snapshot, as_of, hours_back))
-    base = store.max_stored_seq(spark, store_root)
+    base = store.new_numbers()
     located = spark.read.schema(schemas.LOCATIONS).parquet(locations_path).select(
         "city", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
@@ -223,11 +211,11 @@ def _store_backfill(spark: SparkSession, locations_path: str, store_root: str, a
     numbered = ingest.with_landing_seq(located, inserted, base).withColumn(
         "ingest_seq", F.lit(base + 1) + (F.col("ingest_seq") - F.lit(base + 1)) * F.lit(hours_back) + slot_no
     )
-    store.append_readings(numbered.select("ingest_seq", "city", "aqi", TS), store_root)
+    store.append_readings(numbered.select("ingest_seq", "city", "aqi", TS), table)
     return outcomes
 
 
-def backfill(spark: SparkSession, locations_path: str, responses_path: str, store_root: str, as_of,
+def backfill(spark: SparkSession, locations_path: str, responses_path: str, table: str, as_of,
              hours_back: int = 12) -> DataFrame:
     """Fill missing slots of the last ``hours_back`` hours with each city's current value.
 
@@ -238,13 +226,13 @@ def backfill(spark: SparkSession, locations_path: str, responses_path: str, stor
     """
     use_utc(spark)
     hours = slots.slot_hours(as_of, hours_back)
-    readings = _readings(spark, store_root, since=hours[0].date(), until=hours[-1].date())
+    readings = _readings(spark, table, since=hours[0].date(), until=hours[-1].date())
     locations = read_locations(spark, locations_path)
     snap = ingest.current_snapshot(locations, read_responses(spark, responses_path), as_of)
-    return _store_backfill(spark, locations_path, store_root, as_of, hours_back, readings, locations, snap)
+    return _store_backfill(spark, locations_path, table, as_of, hours_back, readings, locations, snap)
 
 
-def backfill_live(spark: SparkSession, locations_path: str, store_root: str, as_of, transport=None,
+def backfill_live(spark: SparkSession, locations_path: str, table: str, as_of, transport=None,
                   hours_back: int = 12, base_url: str = API_URL,
                   pause_s: float = 5.0) -> DataFrame:
     """Backfill with values fetched now, calling the API once per city that has a missing slot.
@@ -254,25 +242,25 @@ def backfill_live(spark: SparkSession, locations_path: str, store_root: str, as_
     """
     use_utc(spark)
     hours = slots.slot_hours(as_of, hours_back)
-    readings = _readings(spark, store_root, since=hours[0].date(), until=hours[-1].date())
+    readings = _readings(spark, table, since=hours[0].date(), until=hours[-1].date())
     locations = read_locations(spark, locations_path)
     needy = slots.missing_slots(locations, readings, as_of, hours_back).select("city").distinct()
     requests = _requests_for_poll(spark, locations_path, as_of, base_url).join(needy, "city", "left_semi")
     snap = pin(classify_fetched(fetch_responses(requests, transport, pause_s)))
-    return _store_backfill(spark, locations_path, store_root, as_of, hours_back, readings, locations, snap)
+    return _store_backfill(spark, locations_path, table, as_of, hours_back, readings, locations, snap)
 
 
-def backfill_and_refresh(spark: SparkSession, locations_path: str, responses_path: str, store_root: str,
-                         rollup_root: str, as_of, hours_back: int = 12) -> DataFrame:
+def backfill_and_refresh(spark: SparkSession, locations_path: str, responses_path: str, table: str,
+                         rollup_table: str, as_of, hours_back: int = 12) -> DataFrame:
     """Backfill, then replace in the rollup every day that received imputed rows."""
-    outcomes = backfill(spark, locations_path, responses_path, store_root, as_of, hours_back)
+    outcomes = backfill(spark, locations_path, responses_path, table, as_of, hours_back)
     days = [r["d"] for r in slots.inserted_rows(outcomes).select(F.to_date(TS).alias("d")).distinct().collect()]
     if not days:
-        return rollup.rebuild_daily_avg(_readings(spark, store_root).limit(0))
-    readings = _readings(spark, store_root, since=min(days), until=max(days))
+        return rollup.rebuild_daily_avg(_readings(spark, table).limit(0))
+    readings = _readings(spark, table, since=min(days), until=max(days))
     in_days = F.to_date(F.col(TS)).isin(days)
     fresh = pin(rollup.rebuild_daily_avg(readings.where(in_days)))
-    store.replace_days(spark, rollup_root, fresh.select("city", "avg_aqi", "date"), days)
+    store.replace_days(spark, rollup_table, fresh.select("city", "avg_aqi", "date"), days)
     return fresh
 
 
@@ -294,7 +282,7 @@ def _requests_for_poll(spark: SparkSession, locations_path: str, as_of, base_url
     return requests
 
 
-def poll(spark: SparkSession, locations_path: str, landing_root: str, store_root: str, as_of,
+def poll(spark: SparkSession, locations_path: str, landing_root: str, table: str, as_of,
          transport=None, base_url: str = API_URL, pause_s: float = 15.0,
          partitions: int | None = None) -> DataFrame:
     """One scheduled poll: call the API for every location, land the answers, store accepted readings.
@@ -307,7 +295,7 @@ def poll(spark: SparkSession, locations_path: str, landing_root: str, store_root
     first).  Returns one outcome per location.
     """
     target = land_poll(spark, locations_path, landing_root, as_of, transport, base_url, pause_s, partitions)
-    return ingest_poll(spark, target, store_root).select("city", "outcome")
+    return ingest_poll(spark, target, table).select("city", "outcome")
 
 
 def land_poll(spark: SparkSession, locations_path: str, landing_root: str, as_of, transport=None,

@@ -7,7 +7,7 @@ dashboard and the scheduled jobs use; ``as_of`` is the reporting instant
 (the scheduler passes the run's logical time).  These functions do not change
 stored tables: jobs that do are in ``smogwatch.plans.jobs``, and the functions
 here return what those jobs would write or report.  Only ``rows_by_date``
-writes, to a fresh store under the checkpoint folder.
+writes, to a new stored table.
 """
 
 from __future__ import annotations
@@ -201,9 +201,8 @@ def read_readings(spark, tables_dir):
 
 
 def rows_by_date(spark, tables_dir):
-    """Write the readings as a date-partitioned store (in a fresh folder under the
-    checkpoint folder) and count the rows stored under each day."""
-    return store.store_readings(_readings(spark, tables_dir), scratch_path(spark, "readings_by_date"))
+    """Write the readings as a new stored table, partitioned by date, and count the rows of each day."""
+    return store.store_readings(_readings(spark, tables_dir), store.new_table("readings_by_date"))
 
 
 # Ingest --------------------------------------------------------------------

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from smogwatch import schemas
 from smogwatch.sources import store
@@ -23,14 +22,20 @@ from smogwatch.streaming import streams
 TS = "timestamp_utc"
 
 
-def _run(df: DataFrame, name: str, mode: str) -> str:
-    spark = df.sparkSession
-    base = scratch_path(spark, name)
-    q = streams.run_to_log(df, f"{base}/out", f"{base}/checkpoint", output_mode=mode)
-    q.awaitTermination()
+def _run(df: DataFrame, name: str) -> str:
+    """Write everything landed so far to a log of batches; returns its folder."""
+    base = scratch_path(df.sparkSession, name)
+    streams.run_to_log(df, f"{base}/out", f"{base}/checkpoint", output_mode="append").awaitTermination()
     return f"{base}/out"
 
 
+def _current(df: DataFrame, name: str, key: list[str], day: str | None = "date") -> DataFrame:
+    """Work through everything landed so far and return the current result."""
+    spark, table = df.sparkSession, store.new_table(name)
+    streams.keep_current(df, table, key, scratch_path(spark, name), day, available_now=True).awaitTermination()
+    return store.read_store(spark, table, df.schema)
+
+
 def _readings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.landed_stream(spark, table_path(tables_dir, "readings"), schemas.READINGS)
 
@@ -41,60 +46,47 @@ def _responses_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_alerts(spark, tables_dir, threshold=150):
     df = streams.stream_alerts(_readings_stream(spark, tables_dir), threshold)
-    out = _run(df, "stream_alerts", "append")
-    return streams.read_log(spark, out, _schema(df))
+    return streams.read_log(spark, _run(df, "stream_alerts"), df.schema)
 
 
 def stream_daily_trend(spark, tables_dir):
-    df = streams.stream_daily_trend(_readings_stream(spark, tables_dir))
-    out = _run(df, "stream_daily_trend", "update")
-    return streams.latest_rows(spark, out, ["date"], _schema(df)).select("date", "readings", "avg_aqi")
+    return _current(streams.stream_daily_trend(_readings_stream(spark, tables_dir)), "stream_daily_trend", ["date"])
 
 
 def stream_weekly_top(spark, tables_dir, k=5):
-    df = streams.stream_weekly_peaks(_readings_stream(spark, tables_dir))
-    out = _run(df, "stream_weekly_top", "update")
-    return streams.top_per_week(streams.latest_rows(spark, out, ["week", "city"], _schema(df)), k)
+    peaks = streams.stream_weekly_peaks(_readings_stream(spark, tables_dir))
+    return streams.top_per_week(_current(peaks, "stream_weekly_top", ["week", "city"], "week"), k)
 
 
 def stream_quality_counts(spark, tables_dir):
-    base = scratch_path(spark, "stream_quality_counts")
-    streams.stream_quality_counts(_readings_stream(spark, tables_dir), f"{base}/out", f"{base}/checkpoint",
+    table = store.new_table("stream_quality_counts")
+    streams.stream_quality_counts(_readings_stream(spark, tables_dir), table, scratch_path(spark, table),
                                   available_now=True).awaitTermination()
-    return streams.quality_by_day(spark, f"{base}/out")
+    return store.read_store(spark, table, streams.DAY_RESULT)
 
 
 def stream_latest_by_city(spark, tables_dir):
-    df = streams.stream_latest_by_city(_responses_stream(spark, tables_dir))
-    out = _run(df, "stream_latest_by_city", "update")
-    return streams.latest_rows(spark, out, ["city"], _schema(df))
+    latest = streams.stream_latest_by_city(_responses_stream(spark, tables_dir))
+    return _current(latest, "stream_latest_by_city", ["city"], None)
 
 
 def stream_dedup(spark, tables_dir):
-    base = scratch_path(spark, "stream_dedup")
-    streams.stream_dedup(_readings_stream(spark, tables_dir), f"{base}/out", f"{base}/checkpoint",
+    table = store.new_table("stream_dedup")
+    streams.stream_dedup(_readings_stream(spark, tables_dir), table, scratch_path(spark, table),
                          available_now=True).awaitTermination()
-    return streams.read_log(spark, f"{base}/out", schemas.READINGS)
+    return store.read_store(spark, table)
 
 
 def stream_daily_avg(spark, tables_dir, delay=streams.LATE_BOUND):
-    df = streams.stream_daily_avg(_readings_stream(spark, tables_dir), delay)
-    out = _run(df, "stream_daily_avg", "update")
-    return streams.latest_rows(spark, out, ["city", "date"], _schema(df))
+    means = streams.stream_daily_avg(_readings_stream(spark, tables_dir), delay)
+    return _current(means, "stream_daily_avg", ["city", "date"])
 
 
 def stream_ingest(spark, tables_dir):
     """New keys the ingest stream adds to a store loaded with the stored readings."""
-    base = scratch_path(spark, "stream_ingest")
-    readings = read_readings(spark, table_path(tables_dir, "readings"))
-    store.store_readings(readings, f"{base}/readings")
-    top = store.read_store(spark, f"{base}/readings").agg(F.max("ingest_seq")).first()[0] or 0
-    q = streams.stream_ingest(spark, table_path(tables_dir, "responses"), f"{base}/readings",
-                              f"{base}/quarantine", f"{base}/checkpoint", available_now=True)
-    q.awaitTermination()
-    return (store.read_store(spark, f"{base}/readings").where(F.col("ingest_seq") > F.lit(top))
-            .select("city", "aqi", TS))
-
-
-def _schema(df: DataFrame) -> T.StructType:
-    return df.schema
+    base, table = scratch_path(spark, "stream_ingest"), store.new_table("readings")
+    store.store_readings(read_readings(spark, table_path(tables_dir, "readings")), table)
+    first = store.new_numbers()
+    streams.stream_ingest(spark, table_path(tables_dir, "responses"), table, f"{base}/quarantine", f"{base}/checkpoint",
+                          available_now=True).awaitTermination()
+    return store.read_store(spark, table).where(F.col("ingest_seq") > F.lit(first)).select("city", "aqi", TS)

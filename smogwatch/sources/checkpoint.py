@@ -26,10 +26,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
-        # The warehouse folder is shared by the cluster's tables, so a
-        # sub-folder of it is reachable from every executor as well.
+        # With everything on one machine, any folder of it is shared.
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
+        if not warehouse or not sc.master.startswith("local"):
             raise CheckpointDirMissing(
                 "set spark.checkpoint.dir to a folder shared by the driver and all executors"
             )

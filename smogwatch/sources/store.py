@@ -1,34 +1,35 @@
-"""Date-partitioned table stores and the writes jobs make to them.
-
-Every write adds a new folder ``run=<id>/date=<day>/`` of Parquet files, with
-``date`` the UTC day.  It then publishes one small file under ``_versions`` that
-lists all live day folders.  Readers follow the highest version, so they see a
-table before or after a write and never between.  A write that stops halfway
-leaves files that no version lists.
-
-Two writers cannot publish the same version.  The one that comes second starts
-again from the new state: an append adds its folders there, and a rewrite takes
-out only the folders it has read.  Rows appended during a rewrite therefore stay.
-Replaced folders are kept on disk, so earlier versions stay readable.  Timestamps
-are written as ``TIMESTAMP_MICROS`` so row-group statistics can skip on time ranges.
+"""Stored tables, partitioned by UTC date in the session's catalog, and the writes jobs make to them.
+
+Rows are appended with Spark's own insert.  To replace a day, its new rows are written to a
+new folder first, and then the catalog points the day's partition there.  A reader sees the
+day before or after that switch and never between.  A write that stops halfway leaves every
+day as it was or as it should be, and running the job again does the rest.  Replaced files
+stay on disk.
+
+Let the scheduler start one writing job for a table at a time.  Should rows still arrive while
+days are rewritten, they are carried over.  Tables outlive the session if its catalog does, as
+a Hive metastore.  ``attach`` brings the files of a table into a new catalog.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
+import threading
+import time
 import uuid
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Iterable
+from random import SystemRandom
+from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from smogwatch import schemas
 from smogwatch.functions.clock import to_day, utc_date
 
-DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -48,94 +49,100 @@ def is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def _configure(spark: SparkSession) -> None:
+    # Row-group statistics can then skip on time ranges.
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
-@dataclass(frozen=True)
-class Version:
-    """A published state: its number, the live ``run=.../date=...`` folders and the largest ``ingest_seq``."""
+# Numbers ---------------------------------------------------------------------
 
-    number: int = 0
-    folders: tuple[str, ...] = ()
-    top_seq: int = 0
+_numbers = threading.Lock()
+_last_second = 0
 
 
-def _day_of(folder: str) -> dt.date | None:
-    value = folder.rsplit("date=", 1)[1]
-    return None if value == DEFAULT_PARTITION else dt.date.fromisoformat(value)
+def new_numbers() -> int:
+    """A number above all ``ingest_seq`` values in use; the 2**31 that follow are the caller's.
 
+    Each call takes a second of its own, and begins at a random place within its 2**32
+    numbers.  So writers that start in the same second elsewhere need not agree.
+    """
+    global _last_second
+    with _numbers:
+        _last_second = max(int(time.time()), _last_second + 1)
+        return ((_last_second - 1_000_000_000) << 32) + SystemRandom().randrange(1 << 31)
 
-def current_version(spark: SparkSession, root: str) -> Version:
-    """The highest published version; version 0 is an empty store."""
-    fs, folder = _jvm_path(spark, f"{root.rstrip('/')}/_versions")
-    if not fs.exists(folder):
-        return Version()
-    names = [status.getPath().getName() for status in fs.listStatus(folder)]
-    number = max((int(name) for name in names if name.isdigit()), default=0)
-    if not number:
-        return Version()
-    stream = fs.open(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, f"{number:010d}"))
-    try:
-        state = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
-    return Version(number, tuple(state["folders"]), state["top_seq"])
 
+# Tables ----------------------------------------------------------------------
 
-def _claim(spark: SparkSession, root: str, version: Version) -> bool:
-    """Publish ``version`` unless its number is taken; the file appears complete or not at all."""
-    jvm = spark.sparkContext._jvm
-    fs, folder = _jvm_path(spark, f"{root.rstrip('/')}/_versions")
-    fs.mkdirs(folder)
-    draft = jvm.org.apache.hadoop.fs.Path(folder, f".draft-{uuid.uuid4().hex}")
-    out = fs.create(draft, False)
-    out.write(bytearray(json.dumps({"folders": version.folders, "top_seq": version.top_seq}).encode()))
-    out.close()
-    target = jvm.org.apache.hadoop.fs.Path(folder, f"{version.number:010d}")
-    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    no_options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
-    try:
-        context.rename(fs.makeQualified(draft), fs.makeQualified(target), no_options)
-    except Py4JJavaError as error:
-        fs.delete(draft, False)
-        if "FileAlreadyExists" in error.java_exception.getClass().getName():
-            return False
-        raise
-    return True
+def create(spark: SparkSession, table: str, schema: T.StructType, path: str | None = None) -> None:
+    """Create a stored table unless it exists; ``schema`` gives its columns besides ``date``."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != "date")
+    where = f" LOCATION '{path}'" if path else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, date DATE) USING parquet PARTITIONED BY (date){where}")
 
 
-def _publish(spark: SparkSession, root: str, added: list[str], top_seq: int, replaced: frozenset[str] = frozenset()) -> None:
-    while True:
-        now = current_version(spark, root)
-        folders = tuple(f for f in now.folders if f not in replaced) + tuple(added)
-        if _claim(spark, root, Version(now.number + 1, folders, max(now.top_seq, top_seq))):
-            return
+def attach(spark: SparkSession, table: str, schema: T.StructType, path: str) -> None:
+    """Create a stored table of the ``date=<day>`` folders that lie in ``path``."""
+    create(spark, table, schema, path)
+    spark.sql(f"MSCK REPAIR TABLE {table}")
 
 
-def _write_run(df: DataFrame, root: str) -> tuple[list[str], int]:
-    """Write rows that carry ``date`` to a new run folder; returns its day folders and largest ``ingest_seq``."""
-    spark = df.sparkSession
-    run = f"run=r{uuid.uuid4().hex}"
-    path = f"{root.rstrip('/')}/{run}"
-    _configure(spark)
-    _clustered(df).write.partitionBy("date").parquet(path)
-    fs, folder = _jvm_path(spark, path)
-    names = sorted(s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()) if fs.exists(folder) else []
-    folders = [f"{run}/{name}" for name in names if name.startswith("date=")]
-    if not folders or "ingest_seq" not in df.columns:
-        return folders, 0
-    written = _read_folders(spark, root, folders, schemas.READINGS).agg(F.max("ingest_seq").alias("top")).first()
-    return folders, int(written["top"] or 0)
-
-
-def _read_folders(spark: SparkSession, root: str, folders: list[str], schema: T.StructType) -> DataFrame:
-    fields = [f for f in schema.fields if f.name != "date"] + [T.StructField("date", T.DateType())]
-    if not folders:
-        return spark.createDataFrame([], T.StructType(fields))
-    root = root.rstrip("/")
-    reader = spark.read.schema(T.StructType(fields)).option("basePath", root)
-    return reader.parquet(*[f"{root}/{folder}" for folder in folders]).drop("run")
+def location(spark: SparkSession, table: str) -> str:
+    found = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+    return found["data_type"].rstrip("/")
+
+
+def _days_stored(spark: SparkSession, table: str) -> set[dt.date | None]:
+    names = [row["partition"].partition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    return {None if name == NO_DATE else dt.date.fromisoformat(name) for name in names}
+
+
+def _in_days(days: Iterable[dt.date | None]) -> Column:
+    days = set(days)
+    found = F.col("date").isin([day for day in days if day is not None])
+    return found | F.col("date").isNull() if None in days else found
+
+
+def read_store(spark: SparkSession, table: str, schema: T.StructType = schemas.READINGS, since=None, until=None) -> DataFrame:
+    """The rows of a stored table, optionally only the days ``since..until``.
+
+    Files of other days are never listed or opened.  With a bound, rows without a date are left out.
+    """
+    spark.catalog.refreshTable(table)
+    rows = spark.table(table)
+    if since is not None:
+        rows = rows.where(F.col("date") >= F.lit(to_day(since)))
+    if until is not None:
+        rows = rows.where(F.col("date") <= F.lit(to_day(until)))
+    return rows.select(*[f.name for f in schema.fields])
+
+
+def read_days(spark: SparkSession, table: str, days: Iterable[dt.date | None]) -> DataFrame:
+    """All columns of the stored rows of exactly these days; ``None`` stands for rows without a date."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table).where(_in_days(days))
+
+
+def days_of(rows: DataFrame, ts: str = "timestamp_utc") -> set[dt.date | None]:
+    """The UTC days that occur in ``ts``; None for null."""
+    return {row["day"] for row in rows.select(utc_date(F.col(ts)).alias("day")).distinct().collect()}
+
 
+def _files(spark: SparkSession, table: str, days: Iterable[dt.date | None]) -> frozenset[str]:
+    return frozenset(unquote(name) for name in read_days(spark, table, days).inputFiles())
+
+
+def hold_days(spark: SparkSession, table: str, days: Iterable[dt.date | None]) -> tuple[DataFrame, frozenset[str]]:
+    """The readings of some days as they are now, whatever is appended later, and the files they lie in.
+
+    Give the files to ``replace_days`` as ``taken``.
+    """
+    taken = _files(spark, table, days)
+    if not taken:
+        return spark.createDataFrame([], schemas.READINGS), taken
+    return spark.read.schema(schemas.READINGS).parquet(*sorted(taken)), taken
+
+
+# Writes ----------------------------------------------------------------------
 
 def with_reading_date(readings: DataFrame) -> DataFrame:
     return readings.select(*[f.name for f in schemas.READINGS.fields]).withColumn(
@@ -156,81 +163,110 @@ def _clustered(df: DataFrame) -> DataFrame:
     return df.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def store_readings(readings: DataFrame, root: str) -> DataFrame:
-    """Write readings as a store partitioned by UTC date; returns rows per stored day.
+def append(df: DataFrame, table: str) -> None:
+    """Append rows that carry ``date``; stored files are never rewritten."""
+    _configure(df.sparkSession)
+    columns = df.sparkSession.table(table).columns
+    _clustered(df).select(*columns).write.insertInto(table)
 
-    Re-running replaces the whole store in one step.
-    """
-    spark = readings.sparkSession
-    replace_store(spark, root, with_reading_date(readings))
-    stored = _read_folders(spark, root, list(current_version(spark, root).folders), schemas.READINGS)
-    return stored.groupBy("date").agg(F.count(F.lit(1)).cast("long").alias("rows"))
 
+def append_readings(rows: DataFrame, table: str) -> None:
+    """Append readings ``ingest_seq, city, aqi, timestamp_utc``."""
+    append(with_reading_date(rows), table)
 
-def read_store(spark: SparkSession, root: str, schema=schemas.READINGS, since=None, until=None,
-               version: Version | None = None) -> DataFrame:
-    """Scan a store with its declared schema, optionally only the days ``since..until``.
 
-    Folders of other days are never listed or opened.  With a bound, rows
-    without a date are left out.  Without ``version``, the current one is read.
-    """
-    folders = list((version or current_version(spark, root)).folders)
-    if since is not None or until is not None:
-        low = dt.date.min if since is None else to_day(since)
-        high = dt.date.max if until is None else to_day(until)
-        folders = [f for f in folders if _day_of(f) is not None and low <= _day_of(f) <= high]
-    return _read_folders(spark, root, folders, schema).select(*[f.name for f in schema.fields])
+def _write_days(fresh: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+    _configure(fresh.sparkSession)
+    _clustered(fresh).write.mode(mode).partitionBy("date").parquet(folder)
 
 
-def read_store_near(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
-    """The stored readings of exactly the days that occur in a batch's ``timestamp_utc``."""
-    days = {row["day"] for row in batch.select(utc_date(F.col("timestamp_utc")).alias("day")).distinct().collect()}
-    folders = [f for f in current_version(spark, root).folders if _day_of(f) in days]
-    return _read_folders(spark, root, folders, schemas.READINGS).select(*[f.name for f in schemas.READINGS.fields])
+def _switch(spark: SparkSession, table: str, day: dt.date | None, folder: str, stored: bool) -> None:
+    """Point a day's partition to other files, in one step."""
+    part = f"PARTITION (date = {'null' if day is None else f'''DATE'{day}' '''})"
+    spark.sql(f"ALTER TABLE {table} {part} SET LOCATION '{folder}'" if stored else f"ALTER TABLE {table} ADD {part} LOCATION '{folder}'")
 
 
-def append(df: DataFrame, root: str) -> None:
-    """Append rows (with ``date``) to a store; stored files are never rewritten."""
-    added, top = _write_run(df, root)
-    _publish(df.sparkSession, root, added, top)
+def replace_days(spark: SparkSession, table: str, fresh: DataFrame, days, taken: frozenset[str] | None = None) -> None:
+    """Replace every day in ``days`` with the rows of ``fresh``, which carry ``date``, oldest day first.
 
+    A day without rows in ``fresh`` ends up empty.  Days not listed are untouched.  ``None``
+    stands for rows without a date.  ``taken`` names the files that ``fresh`` was computed
+    from; rows in newer files of these days stay.
+    """
+    days = {None if day is None else to_day(day) for day in days}
+    columns = spark.table(table).columns
+    run = f"{location(spark, table)}/_replaced/{uuid.uuid4().hex}"
+    _write_days(fresh.select(*columns), f"{run}/days")
+    late = _files(spark, table, days) - taken if taken is not None else None
+    if late:
+        _write_days(with_reading_date(spark.read.schema(schemas.READINGS).parquet(*sorted(late))), f"{run}/days", "append")
+    written = {name.rsplit("/", 2)[-2] for name in spark.read.schema(fresh.schema).parquet(f"{run}/days").inputFiles()}
+    stored = _days_stored(spark, table)
+    empty = f"{run}/empty"
+    if any(f"date={day or NO_DATE}" not in written for day in days & stored):
+        spark.createDataFrame([], spark.table(table).drop("date").schema).write.parquet(empty)
+    for day in sorted(days, key=lambda day: day or dt.date.min):
+        name = f"date={day or NO_DATE}"
+        if name in written or day in stored:
+            _switch(spark, table, day, f"{run}/days/{name}" if name in written else empty, day in stored)
+
+
+def replace_store(spark: SparkSession, table: str, fresh: DataFrame) -> None:
+    """Make a stored table hold exactly ``fresh`` (rows carrying ``date``), day by day."""
+    stored = _days_stored(spark, table)
+    if not stored:
+        append(fresh, table)
+    else:
+        new = {row["date"] for row in fresh.select("date").distinct().collect()}
+        replace_days(spark, table, fresh, stored | new)
+
+
+def store_readings(readings: DataFrame, table: str) -> DataFrame:
+    """Write readings as a stored table, replacing what it holds; returns rows per stored day."""
+    spark = readings.sparkSession
+    create(spark, table, schemas.READINGS)
+    replace_store(spark, table, with_reading_date(readings))
+    spark.catalog.refreshTable(table)
+    return spark.table(table).groupBy("date").agg(F.count(F.lit(1)).cast("long").alias("rows"))
 
-def append_readings(rows: DataFrame, root: str) -> None:
-    """Append readings ``ingest_seq, city, aqi, timestamp_utc`` to a readings store."""
-    append(with_reading_date(rows), root)
 
+def store_daily_avg(rollup: DataFrame, table: str) -> None:
+    """Write a rollup ``city, date, avg_aqi`` as a stored table, replacing what it holds."""
+    create(rollup.sparkSession, table, schemas.DAILY_AVG)
+    replace_store(rollup.sparkSession, table, rollup)
 
-def replace_days(spark: SparkSession, root: str, fresh: DataFrame, days, base: Version | None = None) -> None:
-    """Replace every day in ``days`` with the rows of ``fresh`` (which carry ``date``), in one step.
 
-    A day in ``days`` without rows in ``fresh`` ends up empty.  Days not listed
-    are untouched.  ``days`` holds ``date`` values, ``None`` standing for rows
-    without a date.  ``base`` is the version that ``fresh`` was computed from;
-    rows appended since then stay.  Without it, the current version is taken.
-    """
-    base = base or current_version(spark, root)
-    wanted = {None if day is None else to_day(day) for day in days}
-    replaced = frozenset(f for f in base.folders if _day_of(f) in wanted)
-    added, top = _write_run(fresh, root)
-    _publish(spark, root, added, top, replaced)
+def read_daily_avg_store(spark: SparkSession, table: str) -> DataFrame:
+    return read_store(spark, table, schemas.DAILY_AVG)
 
 
-def replace_store(spark: SparkSession, root: str, fresh: DataFrame) -> None:
-    """Make the store at ``root`` hold exactly ``fresh`` (rows carrying ``date``), in one step."""
-    base = current_version(spark, root)
-    added, top = _write_run(fresh, root)
-    _publish(spark, root, added, top, frozenset(base.folders))
+def put_rows(spark: SparkSession, table: str, rows: DataFrame, key: list[str]) -> None:
+    """Put ``rows``, which carry ``date``, in place of the stored rows with the same ``key``.
 
+    Only the days in ``rows`` are read and written.  Doing it twice changes nothing more.
+    """
+    days = {row["date"] for row in rows.select("date").distinct().collect()}
+    if days:
+        same = rows.select(*[F.col(name).alias(f"_{name}") for name in key])
+        matches = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key]
+        kept = read_days(spark, table, days).join(same, matches, "left_anti")
+        replace_days(spark, table, kept.unionByName(rows), days)
 
-def store_daily_avg(rollup: DataFrame, root: str) -> None:
-    """Write a rollup ``city, date, avg_aqi`` as a date-partitioned store, replacing all of it."""
-    replace_store(rollup.sparkSession, root, rollup.select("city", "avg_aqi", "date"))
 
+def merge_files(spark: SparkSession, table: str, days: Iterable[dt.date | None], most: int = 32) -> None:
+    """Rewrite those of the days that many small appends have left in more than ``most`` files."""
+    counts = Counter(name.rsplit("/", 2)[-2] for name in _files(spark, table, days))
+    full = {day for day in days if counts[f"date={day or NO_DATE}"] > most}
+    if full:
+        replace_days(spark, table, read_days(spark, table, full), full)
 
-def read_daily_avg_store(spark: SparkSession, root: str) -> DataFrame:
-    folders = list(current_version(spark, root).folders)
-    return _read_folders(spark, root, folders, schemas.DAILY_AVG).select("city", "date", "avg_aqi")
 
+def new_table(name: str) -> str:
+    """A table name that is not in use yet."""
+    return f"{name}_{uuid.uuid4().hex}"
+
+
+# Plain folders ---------------------------------------------------------------
 
 def write_table(df: DataFrame, path: str, mode: str = "append", partition_by: str | None = None) -> None:
     """Write a plain table (quarantine, reports, logs), partitioned by one column if asked."""
@@ -259,8 +295,3 @@ def write_once(df: DataFrame, path: str, partition_by: str | None = None) -> boo
             raise OSError(f"could not move the unfinished {path} aside")
     write_table(df, path, mode="errorifexists", partition_by=partition_by)
     return True
-
-
-def max_stored_seq(spark: SparkSession, root: str) -> int:
-    """Largest ``ingest_seq`` ever stored (0 when empty), as the current version records it."""
-    return current_version(spark, root).top_seq

@@ -2,15 +2,14 @@
 
 Landed files (responses or readings) are read as a file stream with an
 explicit schema.  Every query keeps its progress in a checkpoint folder, so
-a stop and restart neither loses nor repeats input.  Sinks are written per
-micro-batch into ``batch_id=<n>`` folders, once: a replayed batch (after a
-failure between the write and the commit of the batch) finds its committed
-folder and adds nothing.
-
-Aggregating streams run in update mode and write every updated group to a
-change log; ``latest_rows`` turns the log into the current result by taking
-each key's row from the highest batch.  State lives in the state store (use
-the RocksDB provider on a cluster), keyed by the grouping columns.
+a stop and restart neither loses nor repeats input.
+
+Aggregating streams run in update mode and keep their current result in a
+stored table: each micro-batch puts its updated rows in place of the old ones,
+day by day.  Reading the result therefore never looks at earlier batches, and
+a replayed batch changes nothing.  State lives in the state store (use the
+RocksDB provider on a cluster), keyed by the grouping columns.  Alerts are
+written per micro-batch into ``batch_id=<n>`` folders, each once.
 """
 
 from __future__ import annotations
@@ -76,11 +75,22 @@ def batch_log_sink(out: str) -> Callable[[DataFrame, int], None]:
     return sink
 
 
-def latest_rows(spark: SparkSession, out: str, key: list[str], schema: T.StructType) -> DataFrame:
-    """Current result of an update-mode change log: per key, the row of the highest batch."""
-    log = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(out)
-    w = Window.partitionBy(*key).orderBy(F.desc("batch_id"))
-    return log.withColumn("_rk", F.row_number().over(w)).where("_rk = 1").drop("_rk", "batch_id")
+def keep_current(df: DataFrame, table: str, key: list[str], checkpoint: str, day: str | None = "date",
+                 available_now: bool = False, trigger_interval: str | None = "1 hour") -> StreamingQuery:
+    """Keep the current result of an update-mode stream in the stored table ``table``, one row per ``key``.
+
+    ``day`` names the column whose dates part the table; without one, all rows lie together.
+    """
+    store.create(df.sparkSession, table, df.schema)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("date", F.col(day) if day else F.lit(None).cast("date")).persist()
+        try:
+            store.put_rows(batch.sparkSession, table, rows, key)
+        finally:
+            rows.unpersist()
+
+    return _start(df, sink, checkpoint, "update", available_now, trigger_interval)
 
 
 def read_log(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
@@ -90,7 +100,7 @@ def read_log(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
 
 # Ingest --------------------------------------------------------------------
 
-def stream_ingest(spark: SparkSession, responses_path: str, store_root: str, quarantine_path: str,
+def stream_ingest(spark: SparkSession, responses_path: str, table: str, quarantine_path: str,
                   checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = False,
                   trigger_interval: str | None = "1 hour") -> StreamingQuery:
     """Insert newly landed accepted responses whose key is not stored yet.
@@ -116,13 +126,13 @@ def stream_ingest(spark: SparkSession, responses_path: str, store_root: str, qua
             "request_id", "city", TS, "status_code", "outcome", redact_credentials(F.col("error")).alias("error"))
         store.write_once(rejected, f"{quarantine_path.rstrip('/')}/batch_id={batch_id}")
         accepted = routed.where(F.col("outcome") == OK)
-        numbered = ingest.with_landing_seq(routed, accepted, store.max_stored_seq(spark, store_root))
+        numbered = ingest.with_landing_seq(routed, accepted, store.new_numbers())
         # The landing sequence orders rows as they landed, so the smallest
         # one of a key is its first landed row.
         first = ingest.first_per_key(numbered, order="ingest_seq")
-        readings = store.read_store_near(spark, store_root, routed)
+        readings = store.read_days(spark, table, store.days_of(routed))
         rows = ingest.new_keys(first, readings, bounds_from=routed).select("ingest_seq", "city", "aqi", TS)
-        store.append_readings(pin(rows), store_root)
+        store.append_readings(pin(rows), table)
 
     return _start(landed, sink, checkpoint, "append", available_now, trigger_interval)
 
@@ -136,40 +146,36 @@ def stream_latest_by_city(responses: DataFrame) -> DataFrame:
 
 # Readings feeds --------------------------------------------------------------
 
-def stream_dedup(readings: DataFrame, out: str, checkpoint: str, available_now: bool = False,
+FIRST_READINGS = T.StructType(schemas.READINGS.fields + [T.StructField("batch_id", T.LongType())])
+
+
+def stream_dedup(readings: DataFrame, table: str, checkpoint: str, available_now: bool = False,
                  trigger_interval: str | None = "1 hour") -> StreamingQuery:
-    """Write the first reading of every ``(city, timestamp_utc)`` key to ``out`` as readings arrive.
+    """Store the first reading of every ``(city, timestamp_utc)`` key in ``table`` as readings arrive.
 
     Each micro-batch keeps its smallest ``ingest_seq`` per key and drops the
-    keys that earlier batches wrote.  Only the days that occur in the batch are
-    looked up, and no key is held in streaming state.  A reading is therefore
-    never lost or repeated, however late it comes.  Nulls equal nulls.
+    keys that are stored.  Only the days that occur in the batch are looked up,
+    and no key is held in streaming state.  A reading is therefore never lost or
+    repeated, however late it comes.  Nulls equal nulls.
     """
-    return _start(readings, _new_keys_sink(out), checkpoint, "append", available_now, trigger_interval)
+    store.create(readings.sparkSession, table, FIRST_READINGS)
+    return _start(readings, lambda batch, batch_id: _store_new_keys(batch, batch_id, table), checkpoint, "append",
+                  available_now, trigger_interval)
 
 
-FIRST_READINGS = T.StructType(
-    schemas.READINGS.fields + [T.StructField("date", T.DateType()), T.StructField("batch_id", T.LongType())])
+def _store_new_keys(batch: DataFrame, batch_id: int, table: str) -> set:
+    """Append the batch's first row of every key that is not stored yet; returns the days of the batch.
 
-
-def _new_keys_sink(out: str) -> Callable[[DataFrame, int], None]:
-    """Write each micro-batch's first row of every key that no earlier batch wrote to ``out``."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = batch.groupBy("city", TS).agg(F.min_by("aqi", "ingest_seq").alias("aqi"),
-                                              F.min("ingest_seq").alias("ingest_seq"))
-        fresh = store.with_reading_date(first)
-        if store.exists(spark, out):
-            days = [r["day"] for r in batch.select(utc_date(F.col(TS)).alias("day")).distinct().collect()]
-            in_days = F.col("date").isin([d for d in days if d is not None]) | (F.lit(None in days) & F.col("date").isNull())
-            seen = spark.read.schema(FIRST_READINGS).parquet(out).where((F.col("batch_id") < batch_id) & in_days)
-            seen = seen.select(F.col("city").alias("_city"), F.col(TS).alias("_ts"))
-            same = F.col("city").eqNullSafe(F.col("_city")) & F.col(TS).eqNullSafe(F.col("_ts"))
-            fresh = fresh.join(seen, same, "left_anti")
-        store.write_once(fresh, f"{out.rstrip('/')}/batch_id={batch_id}", partition_by="date")
-
-    return sink
+    A replayed batch finds its keys stored and appends nothing.
+    """
+    spark, days = batch.sparkSession, store.days_of(batch)
+    first = batch.groupBy("city", TS).agg(F.min_by("aqi", "ingest_seq").alias("aqi"), F.min("ingest_seq").alias("ingest_seq"))
+    seen = store.read_days(spark, table, days).select(F.col("city").alias("_city"), F.col(TS).alias("_ts"))
+    same = F.col("city").eqNullSafe(F.col("_city")) & F.col(TS).eqNullSafe(F.col("_ts"))
+    fresh = store.with_reading_date(first.join(seen, same, "left_anti"))
+    store.append(pin(fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))), table)
+    store.merge_files(spark, table, days)
+    return days
 
 
 def stream_daily_avg(readings: DataFrame, delay: str = LATE_BOUND) -> DataFrame:
@@ -228,40 +234,40 @@ def top_per_week(peaks: DataFrame, k: int = 5, spread: int = 64) -> DataFrame:
         "week", F.col("rank").cast("int").alias("rank"), "city", "max_aqi")
 
 
-DAY_COUNTS = T.StructType([T.StructField("date", T.DateType())] + [
-    T.StructField(name, T.LongType()) for name in ("rows", "negative_rows", "null_aqi_rows", "repeated_rows")])
+COUNTERS = ["rows", "negative_rows", "null_aqi_rows", "repeated_rows"]
+DAY_RESULT = T.StructType([T.StructField("date", T.DateType()), *[T.StructField(name, T.LongType()) for name in COUNTERS]])
+DAY_COUNTS = T.StructType([T.StructField(name, T.LongType()) for name in [*COUNTERS, "batch_id"]])
 
 
-def stream_quality_counts(readings: DataFrame, out: str, checkpoint: str, available_now: bool = False,
+def stream_quality_counts(readings: DataFrame, table: str, checkpoint: str, available_now: bool = False,
                           trigger_interval: str | None = "1 hour") -> StreamingQuery:
     """Count per UTC day rows, negative and missing values and repeated keys, as readings arrive.
 
-    Each micro-batch writes its new keys to ``<out>/keys`` and one row of
-    counters for each of its days to ``<out>/counts``.  New keys are found by
-    looking up the batch's days only, so nothing is held in streaming state,
-    and late rows count.
+    The table ``<table>_keys`` holds the keys seen so far, and ``<table>`` one row of
+    counters for each day.  Each micro-batch looks up only its own days in both, so
+    nothing is held in streaming state, and late rows count.  A day's row names the
+    last batch that it counts, so a replayed batch is not counted twice.
     """
-    write_new_keys = _new_keys_sink(f"{out}/keys")
+    spark, keys = readings.sparkSession, f"{table}_keys"
+    store.create(spark, keys, FIRST_READINGS)
+    store.create(spark, table, DAY_COUNTS)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_new_keys(batch, batch_id)
-        fresh = batch.sparkSession.read.schema(FIRST_READINGS).parquet(f"{out}/keys/batch_id={batch_id}")
-        keys = fresh.groupBy("date").agg(F.count(F.lit(1)).alias("keys"))
-        days = batch.where(F.col(TS).isNotNull()).groupBy(utc_date(F.col(TS)).alias("date")).agg(
+        days = _store_new_keys(batch, batch_id, keys)
+        new = store.read_days(spark, keys, days).where(F.col("batch_id") == batch_id)
+        new = new.groupBy("date").agg(F.count(F.lit(1)).alias("keys"))
+        found = batch.where(F.col(TS).isNotNull()).groupBy(utc_date(F.col(TS)).alias("date")).agg(
             F.count(F.lit(1)).alias("rows"), F.count_if(F.col("aqi") < 0).alias("negative_rows"),
             F.count_if(F.col("aqi").isNull()).alias("null_aqi_rows"))
-        counts = days.join(keys, "date", "left").withColumn("repeated_rows", F.col("rows") - F.coalesce("keys", F.lit(0)))
-        store.write_once(counts.drop("keys"), f"{out}/counts/batch_id={batch_id}")
+        found = found.join(new, "date", "left").withColumn("repeated_rows", F.col("rows") - F.coalesce("keys", F.lit(0)))
+        before = store.read_days(spark, table, days).select("date", F.struct(*COUNTERS, "batch_id").alias("_before"))
+        added = found.join(before, "date", "left").where(F.coalesce(F.col("_before.batch_id") < batch_id, F.lit(True)))
+        sums = [(F.col(c) + F.coalesce(F.col(f"_before.{c}"), F.lit(0))).alias(c) for c in COUNTERS]
+        store.put_rows(spark, table, pin(added.select(*sums, F.lit(batch_id).cast("long").alias("batch_id"), "date")), ["date"])
 
     return _start(readings, sink, checkpoint, "append", available_now, trigger_interval)
 
 
-def quality_by_day(spark: SparkSession, out: str) -> DataFrame:
-    """The counters of all micro-batches so far, added up per day."""
-    counts = spark.read.schema(DAY_COUNTS).parquet(f"{out}/counts")
-    return counts.groupBy("date").agg(*[F.sum(name).alias(name) for name in DAY_COUNTS.names if name != "date"])
-
-
 def run_to_log(df: DataFrame, out: str, checkpoint: str, output_mode: str = "update",
                available_now: bool = True, trigger_interval: str | None = None) -> StreamingQuery:
     """Start ``df`` writing every micro-batch into the change log at ``out``."""
