@@ -55,13 +55,13 @@ def weekly_top_cities(readings: DataFrame, as_of, k: int = 5) -> DataFrame:
     Cities without any non-null value sort first (NULL peak), then by peak
     descending and city ascending (NULL city last).  Columns ``city, max_aqi``.
     """
-    return (
-        readings.where(F.col(TS) >= ts_lit(week_start(as_of)))
-        .groupBy("city")
-        .agg(F.max("aqi").alias("max_aqi"))
-        .orderBy(F.desc_nulls_first("max_aqi"), F.asc_nulls_last("city"))
-        .limit(k)
-    )
+    week = readings.where(F.col(TS) >= ts_lit(week_start(as_of)))
+    return top_cities(week.groupBy("city").agg(F.max("aqi").alias("max_aqi")), k)
+
+
+def top_cities(peaks: DataFrame, k: int = 5) -> DataFrame:
+    """The first ``k`` of ``peaks(city, max_aqi)``, in the order of ``weekly_top_cities``."""
+    return peaks.orderBy(F.desc_nulls_first("max_aqi"), F.asc_nulls_last("city")).limit(k)
 
 
 def reading_history(readings: DataFrame) -> DataFrame:

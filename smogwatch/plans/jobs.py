@@ -10,14 +10,18 @@ to behave; with ``strict=False`` they only report.
 from __future__ import annotations
 
 import datetime as dt
+import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from smogwatch import schemas
 from smogwatch.functions.clock import to_day, to_instant, ts_lit, use_utc
 from smogwatch.functions.payload import OK, classify
-from smogwatch.operators import alerts, ingest, quality, rollup
+from smogwatch.functions.text import redact_credentials
+from smogwatch.operators import alerts, ingest, quality, repair, rollup
 from smogwatch.operators import backfill as slots
 from smogwatch.sources import store
 from smogwatch.sources.checkpoint import pin
@@ -31,9 +35,10 @@ class CheckFailed(RuntimeError):
     """A data check failed; the job's writes were kept."""
 
 
-def _readings(spark: SparkSession, root: str, since=None, until=None) -> DataFrame:
+def _readings(spark: SparkSession, table: str, since=None, until=None) -> DataFrame:
     use_utc(spark)
-    return store.read_store(spark, root, since=since, until=until)
+    store.create(spark, table, schemas.READINGS)
+    return store.read_store(spark, table, since=since, until=until)
 
 
 def _strict_fail(report: DataFrame, strict: bool, what: str) -> None:
@@ -166,6 +171,7 @@ def refresh_daily_avg(spark: SparkSession, table: str, rollup_table: str, day) -
     """Recompute one day of the rollup and replace that day in the rollup store."""
     day = to_day(day)
     fresh = pin(rollup.daily_city_avg(_readings(spark, table, since=day, until=day), day))
+    store.create(spark, rollup_table, schemas.DAILY_AVG)
     store.replace_days(spark, rollup_table, fresh.select("city", "avg_aqi", "date"), [day])
     return fresh
 
@@ -195,6 +201,34 @@ def maintenance_day(spark: SparkSession, table: str, rollup_table: str, as_of,
     return report
 
 
+def _refresh_days(spark: SparkSession, table: str, rollup_table: str, days: set[dt.date | None]) -> None:
+    """Recompute the stored rollup of exactly these days."""
+    days = days - {None}
+    if days:
+        fresh = pin(rollup.rebuild_daily_avg(store.read_days(spark, table, days)))
+        store.replace_days(spark, rollup_table, fresh, days)
+
+
+def repair_readings(spark: SparkSession, table: str, rollup_table: str, arrivals: DataFrame, locations: DataFrame,
+                    offset_hours: int = 7) -> DataFrame:
+    """Correct cities and instants of stored readings, drop the repeats this reveals, and refresh the rollup.
+
+    Returns every reading as it is now, with its ``status``.  Days without a
+    change are not rewritten.  A corrected instant lies earlier than the stored
+    one, and older days are replaced first.  If the job stops halfway, a reading
+    can be stored twice, but none is lost; the next run drops the copy.
+    """
+    readings, taken = store.hold_days(spark, table, store.days_stored(spark, table))
+    result = pin(repair.repair_status(repair.corrected_readings(readings, arrivals, locations, offset_hours)))
+    changed = result.where("status <> 'kept'")
+    days = store.days_of(changed) | store.days_of(changed, "stored_utc")
+    if days:
+        kept = store.with_reading_date(quality.dedup_readings(result.where("status <> 'removed'")))
+        store.replace_days(spark, table, kept.where(store.in_days(days)), days, taken)
+        _refresh_days(spark, table, rollup_table, days)
+    return result.select("ingest_seq", "city", "aqi", TS, "status")
+
+
 # Backfill ------------------------------------------------------------------
 
 def _store_backfill(spark: SparkSession, locations_path: str, table: str, as_of, hours_back: int,
@@ -312,6 +346,54 @@ def land_poll(spark: SparkSession, locations_path: str, landing_root: str, as_of
     return target
 
 
+def poll_with_retries(spark: SparkSession, locations_path: str, landing_root: str, table: str, as_of,
+                      ask: Callable[[DataFrame, int], DataFrame], base_url: str = API_URL,
+                      max_rounds: int | None = None) -> DataFrame:
+    """A scheduled poll that asks throttled cities again, in further rounds.
+
+    ``ask(requests, round)`` answers the requests of one round; ``ask_api`` calls
+    the API.  Every round's answers are landed once, without credentials, before
+    anything reads them.  The next round asks just the cities that were answered
+    with status 429.  Rounds end when there are none, or after ``max_rounds``.
+    Accepted values are then appended to the stored readings, all with the instant
+    ``as_of``.  Returns for each location its number of ``rounds`` and last outcome.
+    """
+    use_utc(spark)
+    requests = _requests_for_poll(spark, locations_path, as_of, base_url)
+    epoch = int((to_instant(as_of) - dt.datetime(1970, 1, 1)).total_seconds())
+    rounds, number = f"{landing_root.rstrip('/')}/poll={epoch}", 0
+    while max_rounds is None or number < max_rounds:
+        number += 1
+        answers = ask(requests, number).select(
+            "request_id", "city", ts_lit(as_of).alias(TS), "status_code", "body", redact_credentials(F.col("error")).alias("error"))
+        store.write_once(answers, f"{rounds}/round={number}")
+        throttled = read_responses(spark, f"{rounds}/round={number}").where("status_code = 429").select("request_id")
+        requests = requests.join(throttled, "request_id", "left_semi")
+        if throttled.isEmpty():
+            break
+    schema = T.StructType([*schemas.RESPONSES.fields, T.StructField("round", T.IntegerType())])
+    landed = spark.read.schema(schema).parquet(rounds)
+    last = landed.groupBy("request_id").agg(F.max("round").alias("round"))
+    outcomes = pin(classify(landed.join(last, ["request_id", "round"])).select(
+        "request_id", "city", TS, F.col("round").alias("rounds"), "outcome", "aqi"))
+    # A request's number ends in its location's position.
+    place = F.col("request_id").bitwiseAND(F.lit((1 << 32) - 1))
+    rows = outcomes.where(F.col("outcome") == OK).withColumn("ingest_seq", F.lit(store.new_numbers()) + place)
+    store.append_readings(pin(rows.select("ingest_seq", "city", "aqi", TS)), table)
+    return outcomes.drop("request_id")
+
+
+def ask_api(transport=None, pause_s: float = 15.0, partitions: int | None = None) -> Callable[[DataFrame, int], DataFrame]:
+    """Answers rounds of ``poll_with_retries`` from the API, with ``pause_s`` between any two calls."""
+
+    def ask(requests: DataFrame, number: int) -> DataFrame:
+        if number > 1:
+            time.sleep(pause_s)
+        return fetch_responses(requests, transport, pause_s, partitions)
+
+    return ask
+
+
 def poll_snapshot(spark: SparkSession, locations_path: str, as_of, transport=None,
                   base_url: str = API_URL, pause_s: float = 15.0,
                   strict: bool = True) -> DataFrame:

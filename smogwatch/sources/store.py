@@ -91,12 +91,14 @@ def location(spark: SparkSession, table: str) -> str:
     return found["data_type"].rstrip("/")
 
 
-def _days_stored(spark: SparkSession, table: str) -> set[dt.date | None]:
+def days_stored(spark: SparkSession, table: str) -> set[dt.date | None]:
+    """The days that a stored table has partitions for."""
     names = [row["partition"].partition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
     return {None if name == NO_DATE else dt.date.fromisoformat(name) for name in names}
 
 
-def _in_days(days: Iterable[dt.date | None]) -> Column:
+def in_days(days: Iterable[dt.date | None]) -> Column:
+    """Whether ``date`` is one of ``days``; None stands for null."""
     days = set(days)
     found = F.col("date").isin([day for day in days if day is not None])
     return found | F.col("date").isNull() if None in days else found
@@ -119,7 +121,7 @@ def read_store(spark: SparkSession, table: str, schema: T.StructType = schemas.R
 def read_days(spark: SparkSession, table: str, days: Iterable[dt.date | None]) -> DataFrame:
     """All columns of the stored rows of exactly these days; ``None`` stands for rows without a date."""
     spark.catalog.refreshTable(table)
-    return spark.table(table).where(_in_days(days))
+    return spark.table(table).where(in_days(days))
 
 
 def days_of(rows: DataFrame, ts: str = "timestamp_utc") -> set[dt.date | None]:
@@ -172,6 +174,7 @@ def append(df: DataFrame, table: str) -> None:
 
 def append_readings(rows: DataFrame, table: str) -> None:
     """Append readings ``ingest_seq, city, aqi, timestamp_utc``."""
+    create(rows.sparkSession, table, schemas.READINGS)
     append(with_reading_date(rows), table)
 
 
@@ -201,7 +204,7 @@ def replace_days(spark: SparkSession, table: str, fresh: DataFrame, days, taken:
     if late:
         _write_days(with_reading_date(spark.read.schema(schemas.READINGS).parquet(*sorted(late))), f"{run}/days", "append")
     written = {name.rsplit("/", 2)[-2] for name in spark.read.schema(fresh.schema).parquet(f"{run}/days").inputFiles()}
-    stored = _days_stored(spark, table)
+    stored = days_stored(spark, table)
     empty = f"{run}/empty"
     if any(f"date={day or NO_DATE}" not in written for day in days & stored):
         spark.createDataFrame([], spark.table(table).drop("date").schema).write.parquet(empty)
@@ -213,7 +216,7 @@ def replace_days(spark: SparkSession, table: str, fresh: DataFrame, days, taken:
 
 def replace_store(spark: SparkSession, table: str, fresh: DataFrame) -> None:
     """Make a stored table hold exactly ``fresh`` (rows carrying ``date``), day by day."""
-    stored = _days_stored(spark, table)
+    stored = days_stored(spark, table)
     if not stored:
         append(fresh, table)
     else:

@@ -2,14 +2,16 @@
 
 A table is a Parquet file or a folder of Parquet files (optionally
 partitioned by ``date``).  Reads always pass the declared schema, so Spark
-neither infers types nor scans footers of every file, and the physical schema
-of one file is checked against it first: a column of another type fails the
-read instead of turning into NULLs.
+does not infer types, and the physical schema of every file is checked against
+it first: a column that is missing or of another type fails the read instead of
+turning into NULLs.
 """
 
 from __future__ import annotations
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,11 +42,23 @@ def _check_schema(found: T.StructType, declared: T.StructType, path: str) -> Non
             )
 
 
+def _check_files(spark: SparkSession, files: list[str], schema: T.StructType, path: str) -> None:
+    """Check the schema of every file, several at a time; only their footers are read."""
+    if len(files) < 2:
+        return _check_schema(spark.read.parquet(path).schema, schema, path)
+
+    def check(name: str) -> None:
+        _check_schema(spark.read.option("basePath", path).parquet(name).schema, schema, name)
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(check, map(unquote, files)))
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, check: bool = True) -> DataFrame:
     """Scan a stored table with ``schema``; a partition column ``date`` is kept if present."""
-    if check:
-        _check_schema(spark.read.parquet(path).schema, schema, path)
     df = spark.read.schema(schema).parquet(path)
+    if check:
+        _check_files(spark, df.inputFiles(), schema, path)
     return df.select(*[F.col(f.name) for f in schema.fields])
 
 

@@ -71,7 +71,7 @@ def test_poll_lands_and_stores_one_instant(spark, tmp_path):
     loc_path = str(tmp_path / "locations")
     spark.createDataFrame([("Good", "s", "c"), ("Slow", "s", "c"), ("Down", None, "c")],
                           schemas.LOCATIONS).coalesce(1).write.parquet(loc_path)
-    root = str(tmp_path / "readings")
+    root = store.new_table("readings")
     store.store_readings(spark.createDataFrame([], schemas.READINGS), root)
     outcomes = {r["city"]: r["outcome"] for r in
                 jobs.poll(spark, loc_path, str(tmp_path / "landing"), root, "2025-03-26 10:00:05",
@@ -102,7 +102,7 @@ def test_live_backfill_calls_only_cities_with_gaps(spark, tmp_path):
     loc_path = str(tmp_path / "locations")
     spark.createDataFrame([("Good", "s", "c"), ("Full", "s", "c")], schemas.LOCATIONS).coalesce(1).write.parquet(loc_path)
     hours = [dt.datetime(2025, 3, 26, h) for h in range(0, 10)] + [dt.datetime(2025, 3, 25, 22), dt.datetime(2025, 3, 25, 23)]
-    root = str(tmp_path / "readings")
+    root = store.new_table("readings")
     store.store_readings(spark.createDataFrame([(i + 1, "Full", 50, h) for i, h in enumerate(hours)], schemas.READINGS), root)
     log = str(tmp_path / "calls.log")
     outcomes = jobs.backfill_live(spark, loc_path, root, "2025-03-26 10:30:00", CountingTransport(log), pause_s=0)

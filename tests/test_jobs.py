@@ -14,8 +14,8 @@ from tests.fixtures import AS_OF, BOUNDARY_ROWS, LOCATIONS, payload, readings, t
 
 
 @pytest.fixture
-def stored(spark, tmp_path):
-    root = str(tmp_path / "readings")
+def stored(spark):
+    root = store.new_table("readings")
     store.store_readings(readings(spark), root)
     return root
 
@@ -35,7 +35,7 @@ def test_store_by_date_keeps_every_row(spark, stored):
     back = store.read_store(spark, stored)
     assert back.count() == len(BOUNDARY_ROWS)
     assert sorted(back.collect()) == sorted(readings(spark).collect())
-    parts = store.store_readings(readings(spark), stored + "_again")
+    parts = store.store_readings(readings(spark), store.new_table("again"))
     assert parts.agg(F.sum("rows")).first()[0] == len(BOUNDARY_ROWS)
 
 
@@ -82,7 +82,7 @@ def test_validate_and_clean_keeps_purge_when_strict_fails(spark, stored):
 
 
 def test_refresh_replaces_one_day_and_clears_empty_days(spark, stored, tmp_path):
-    rollup_root = str(tmp_path / "rollup")
+    rollup_root = store.new_table("rollup")
     stale = spark.createDataFrame(
         [("A", dt.date(2025, 3, 26), 1), ("A", dt.date(2025, 3, 26), 2), ("Q", dt.date(2025, 3, 1), 9),
          ("A", dt.date(2025, 3, 20), 5)],
@@ -122,7 +122,7 @@ def test_backfill_twice_inserts_nothing_the_second_time(spark, stored, tmp_path)
 
 
 def test_maintenance_runs_every_step(spark, stored, tmp_path):
-    rollup_root = str(tmp_path / "rollup")
+    rollup_root = store.new_table("rollup")
     store.store_daily_avg(spark.createDataFrame([], schemas.DAILY_AVG), rollup_root)
     report = {r["check"]: (r["observed"], r["passed"]) for r in
               jobs.maintenance_day(spark, stored, rollup_root, AS_OF, strict=False).collect()}
@@ -186,7 +186,7 @@ def test_quarantine_holds_no_credential(spark, tmp_path):
 def test_backfill_and_refresh_replaces_touched_days(spark, stored, tmp_path):
     loc = _locations(spark, tmp_path)
     landed = _landed(spark, tmp_path, [(1, "A", t("2025-03-26 10:00:03"), 200, payload("77"), None)])
-    rollup_root = str(tmp_path / "rollup")
+    rollup_root = store.new_table("rollup")
     store.store_daily_avg(spark.createDataFrame([("A", dt.date(2025, 3, 25), 1), ("A", dt.date(2025, 3, 1), 9)],
                                                 schemas.DAILY_AVG), rollup_root)
     fresh = {(r["city"], r["date"]): r["avg_aqi"] for r in
@@ -199,7 +199,7 @@ def test_backfill_and_refresh_replaces_touched_days(spark, stored, tmp_path):
 
 
 def test_rebuild_replaces_the_whole_rollup(spark, stored, tmp_path):
-    rollup_root = str(tmp_path / "rollup")
+    rollup_root = store.new_table("rollup")
     store.store_daily_avg(spark.createDataFrame([("Z", dt.date(2024, 1, 1), 3)], schemas.DAILY_AVG), rollup_root)
     jobs.rebuild_daily_avg(spark, stored, rollup_root)
     got = store.read_daily_avg_store(spark, rollup_root)

@@ -44,8 +44,8 @@ def test_dedup_aggregates_partially_before_the_shuffle(spark, tables):
     assert "partial_min" in plan
 
 
-def test_store_reads_prune_days(spark, tmp_path):
-    root = str(tmp_path / "store")
+def test_store_reads_prune_days(spark):
+    root = store.new_table("readings")
     store.store_readings(readings(spark), root)
     df = store.read_store(spark, root, since="2025-03-25", until="2025-03-26")
     days = {path.split("/date=", 1)[1].split("/", 1)[0] for path in df.inputFiles()}

@@ -74,16 +74,16 @@ def test_command_line_runs_a_report(spark, data_dir, tmp_path):
     assert spark.read.parquet(out).count() == 1
 
 
-def test_command_line_jobs_exit_non_zero_on_failed_checks(spark, tmp_path):
-    root, rollup_root = str(tmp_path / "readings"), str(tmp_path / "rollup")
+def test_command_line_jobs_exit_non_zero_on_failed_checks(spark):
+    root, rollup_root = store.new_table("readings"), store.new_table("rollup")
     store.store_readings(readings(spark), root)
     assert main(["validate", "--store", root, "--as-of", "2025-03-26 10:30:00"]) == 1
     assert main(["refresh", "--store", root, "--rollup", rollup_root, "--day", "2025-03-26"]) == 0
     assert store.read_daily_avg_store(spark, rollup_root).count() == 7
 
 
-def test_command_line_uses_the_current_time(spark, tmp_path):
-    root, rollup_root = str(tmp_path / "readings"), str(tmp_path / "rollup")
+def test_command_line_uses_the_current_time(spark):
+    root, rollup_root = store.new_table("readings"), store.new_table("rollup")
     store.store_readings(readings(spark), root)
     assert main(["alert", "--store", root]) == 0
     assert main(["validate", "--store", root]) == 1
@@ -93,7 +93,7 @@ def test_command_line_uses_the_current_time(spark, tmp_path):
 
 
 def test_command_line_polls_and_backfills_without_key(spark, tmp_path):
-    places, landing, root = (str(tmp_path / name) for name in ("locations", "landing", "readings"))
+    places, landing, root = str(tmp_path / "locations"), str(tmp_path / "landing"), store.new_table("readings")
     spark.createDataFrame([("A", "A state", "Testland")], schemas.LOCATIONS).write.parquet(places)
     common = ["--store", root, "--locations", places, "--api-url", "http://localhost/city"]
     assert main(["poll", *common, "--landing", landing]) == 0

@@ -37,26 +37,31 @@ def _land_readings(spark, folder):
     return BOUNDARY_ROWS + late
 
 
-def _run(df, out, ck, mode):
-    q = streams.run_to_log(df, out, ck, output_mode=mode)
-    q.awaitTermination()
+def _run(df, out, ck):
+    streams.run_to_log(df, out, ck, output_mode="append").awaitTermination()
+
+
+def _current(spark, df, ck, key, day="date"):
+    """The current result of an aggregating stream over everything landed so far."""
+    table = store.new_table("current")
+    streams.keep_current(df, table, key, str(ck), day, available_now=True).awaitTermination()
+    return store.read_store(spark, table, df.schema)
 
 
 def test_daily_trend_and_quality_match_batch(spark, tmp_path):
     src = str(tmp_path / "landed")
     all_rows = _land_readings(spark, src)
     stream = streams.landed_stream(spark, src, schemas.READINGS, max_files_per_trigger=1)
-    _run(streams.stream_daily_trend(stream), str(tmp_path / "trend"), str(tmp_path / "ck1"), "update")
-    trend = streams.latest_rows(spark, str(tmp_path / "trend"), ["date"],
-                                streams.stream_daily_trend(stream).schema)
+    trend = _current(spark, streams.stream_daily_trend(stream), tmp_path / "ck1", ["date"])
     got = {r["date"]: (r["readings"], r["avg_aqi"]) for r in trend.collect()}
     batch = spark.createDataFrame(all_rows, schemas.READINGS)
     want = {r["date"]: r["avg_aqi"] for r in reports.daily_trend(batch, "2025-03-26 10:30", days=30).collect()}
     assert {d: v[1] for d, v in got.items()} == want
     assert got[dt.date(2025, 3, 19)][0] == 5
 
-    streams.stream_quality_counts(stream, str(tmp_path / "q"), str(tmp_path / "ck2"), available_now=True).awaitTermination()
-    q = {r["date"]: r for r in streams.quality_by_day(spark, str(tmp_path / "q")).collect()}
+    table = store.new_table("counts")
+    streams.stream_quality_counts(stream, table, str(tmp_path / "ck2"), available_now=True).awaitTermination()
+    q = {r["date"]: r for r in store.read_store(spark, table, streams.DAY_RESULT).collect()}
     assert {d: r["rows"] for d, r in q.items()} == {d: v[0] for d, v in got.items()}
     assert q[dt.date(2025, 3, 19)]["repeated_rows"] == 1
     assert q[dt.date(2025, 3, 26)]["repeated_rows"] == 1
@@ -68,10 +73,10 @@ def test_alerts_survive_restart_without_repeats(spark, tmp_path):
     rows = _land_readings(spark, src)
     out, ck = str(tmp_path / "alerts"), str(tmp_path / "ck")
     stream = streams.landed_stream(spark, src, schemas.READINGS, max_files_per_trigger=2)
-    _run(streams.stream_alerts(stream), out, ck, "append")
+    _run(streams.stream_alerts(stream), out, ck)
     _land(spark, src, [(21, "Z", 400, t("2025-03-27 00:00:00"))], schemas.READINGS, "g00")
     stream = streams.landed_stream(spark, src, schemas.READINGS, max_files_per_trigger=2)
-    _run(streams.stream_alerts(stream), out, ck, "append")
+    _run(streams.stream_alerts(stream), out, ck)
     got = sorted(r["ingest_seq"] for r in spark.read.parquet(out).collect())
     want = sorted([r[0] for r in rows if r[2] is not None and r[2] >= 150] + [21])
     assert got == want
@@ -81,8 +86,7 @@ def test_weekly_top_and_dedup(spark, tmp_path):
     src = str(tmp_path / "landed")
     _land_readings(spark, src)
     stream = streams.landed_stream(spark, src, schemas.READINGS, max_files_per_trigger=1)
-    _run(streams.stream_weekly_peaks(stream), str(tmp_path / "w"), str(tmp_path / "ck"), "update")
-    peaks = streams.latest_rows(spark, str(tmp_path / "w"), ["week", "city"], streams.stream_weekly_peaks(stream).schema)
+    peaks = _current(spark, streams.stream_weekly_peaks(stream), tmp_path / "ck", ["week", "city"], "week")
     top = [(r["rank"], r["city"], r["max_aqi"]) for r in
            streams.top_per_week(peaks).where(F.col("week") == dt.date(2025, 3, 24)).orderBy("rank").collect()]
     assert top == [(1, "G", None), (2, "B", 200), (3, "C", 180), (4, "E", 170), (5, "A", 151)]
@@ -95,16 +99,16 @@ def test_dedup_keeps_every_key_once_however_late(spark, tmp_path):
     for row in sorted(rows):
         first.setdefault((row[1], row[3]), row[0])
     for files in (1, 100):
-        out, ck = str(tmp_path / f"d{files}"), str(tmp_path / f"ck{files}")
+        table, ck = store.new_table("first"), str(tmp_path / f"ck{files}")
         for _ in range(2):
             stream = streams.landed_stream(spark, src, schemas.READINGS, max_files_per_trigger=files)
-            streams.stream_dedup(stream, out, ck, available_now=True).awaitTermination()
-        got = [r["ingest_seq"] for r in streams.read_log(spark, out, schemas.READINGS).collect()]
+            streams.stream_dedup(stream, table, ck, available_now=True).awaitTermination()
+        got = [r["ingest_seq"] for r in store.read_store(spark, table).collect()]
         assert sorted(got) == sorted(first.values())
 
 
 def test_ingest_stream_inserts_new_keys_once(spark, tmp_path):
-    root = str(tmp_path / "readings")
+    root = store.new_table("readings")
     store.store_readings(spark.createDataFrame(BOUNDARY_ROWS, schemas.READINGS), root)
     src = str(tmp_path / "landed")
     ts = t("2025-03-26 11:00:04")
@@ -132,9 +136,7 @@ def test_latest_by_city(spark, tmp_path):
           schemas.RESPONSES, "b")
     stream = streams.landed_stream(spark, src, schemas.RESPONSES, max_files_per_trigger=1)
     df = streams.stream_latest_by_city(stream)
-    _run(df, str(tmp_path / "o"), str(tmp_path / "ck"), "update")
-    got = {r["city"]: (r["request_id"], r["aqi"]) for r in
-           streams.latest_rows(spark, str(tmp_path / "o"), ["city"], df.schema).collect()}
+    got = {r["city"]: (r["request_id"], r["aqi"]) for r in _current(spark, df, tmp_path / "ck", ["city"], None).collect()}
     assert got == {"A": (1, 11), "B": (2, 5)}
 
 
@@ -147,9 +149,30 @@ def test_daily_avg_stream_equals_batch_for_on_time_rows(spark, tmp_path):
         _land(spark, src, by_day[day], schemas.READINGS, f"f{i:02d}")
     stream = streams.landed_stream(spark, src, schemas.READINGS, max_files_per_trigger=1)
     df = streams.stream_daily_avg(stream)
-    _run(df, str(tmp_path / "o"), str(tmp_path / "ck"), "update")
-    got = {(r["city"], r["date"]): r["avg_aqi"] for r in
-           streams.latest_rows(spark, str(tmp_path / "o"), ["city", "date"], df.schema).collect()}
+    got = {(r["city"], r["date"]): r["avg_aqi"] for r in _current(spark, df, tmp_path / "ck", ["city", "date"]).collect()}
     want = {(r["city"], r["date"]): r["avg_aqi"] for r in
             rollup.rebuild_daily_avg(spark.createDataFrame(BOUNDARY_ROWS, schemas.READINGS)).collect()}
     assert got == want
+
+
+def test_a_replayed_batch_changes_no_counter(spark, tmp_path):
+    src, table = str(tmp_path / "landed"), store.new_table("counts")
+    _land_readings(spark, src)
+    results = []
+    for ck in ("ck1", "ck2"):  # a new checkpoint replays the one batch with its old number
+        stream = streams.landed_stream(spark, src, schemas.READINGS)
+        streams.stream_quality_counts(stream, table, str(tmp_path / ck), available_now=True).awaitTermination()
+        results.append(sorted(store.read_store(spark, table, streams.DAY_RESULT).collect()))
+    assert results[0] == results[1] and len(results[0]) == 6
+
+
+def test_small_appends_are_merged(spark):
+    table = store.new_table("readings")
+    for i in range(5):
+        store.append_readings(spark.createDataFrame([(i, "A", i, t("2025-03-26 10:00:00"))], schemas.READINGS), table)
+    day = [dt.date(2025, 3, 26)]
+    store.merge_files(spark, table, day, most=5)
+    assert len(store.read_days(spark, table, day).inputFiles()) == 5
+    store.merge_files(spark, table, day, most=4)
+    assert len(store.read_days(spark, table, day).inputFiles()) == 1
+    assert store.read_store(spark, table).count() == 5
