@@ -36,6 +36,9 @@ BITS = 1 << 26
 #: Bytes of text that a task handles at once, and how many grams or different runs it holds before it passes them on.
 CHUNK, HELD_GRAMS, HELD_RUNS = 1 << 20, 1 << 21, 1 << 18
 
+#: Parts of a language that are scored and ranked apart.
+SHARES = 64
+
 _END = b"."
 #: Everything that ends a piece becomes a full stop.
 _PIECES = bytes.maketrans(b",;:!?\n\x0b\x0c\r", _END * 9)
@@ -167,7 +170,10 @@ def _without_merged(phrases: DataFrame) -> DataFrame:
 
 
 def _scored(phrases: DataFrame, counts: DataFrame, totals: DataFrame) -> DataFrame:
-    """Adds ``l, r, n, score`` of each phrase's weakest cut; ``counts(lang, part, times)`` has words and phrases."""
+    """Adds ``l, r, n, score`` of each phrase's weakest cut; ``counts(lang, part, times)`` has words and phrases.
+
+    Each language is dealt into ``SHARES`` shares, so that no task gets all phrases of one.
+    """
     words = F.split("phrase", " ")
     cuts = phrases.select("*", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("cut"))
     sides = cuts.select(
@@ -183,8 +189,10 @@ def _scored(phrases: DataFrame, counts: DataFrame, totals: DataFrame) -> DataFra
     whole = "CAST({} AS DECIMAL(19, 0))".format
     score = F.expr(f"CAST(1000 * {whole('a')} AS DECIMAL(23, 0)) * CAST(n AS DECIMAL(15, 0)) DIV ({whole('l')} * {whole('r')})")
     weakest = F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("weakest")
-    return known.join(totals, "lang").groupBy("lang", "phrase", "a", "n").agg(weakest).select(
-        "lang", "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score"
+    shares = totals.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    dealt = known.withColumn("share", F.pmod(F.hash("phrase"), F.lit(SHARES))).join(shares, ["lang", "share"])
+    return dealt.groupBy("lang", "share", "phrase", "a", "n").agg(weakest).select(
+        "lang", "share", "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score"
     )
 
 
@@ -214,7 +222,6 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     scored = _scored(_without_merged(phrases), counts, words.groupBy("lang").agg(F.sum("n").alias("n")))
     # First the best of each share of a language, so that no task ranks all phrases of one.
     order = [F.desc("score"), F.desc("a"), "phrase"]
-    share = F.pmod(F.hash("phrase"), F.lit(64)).alias("share")
-    best = scored.select("*", share).withColumn("rank", F.row_number().over(Window.partitionBy("lang", "share").orderBy(*order)))
+    best = scored.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "share").orderBy(*order)))
     ranked = best.where(F.col("rank") <= top).withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
     return ranked.where(F.col("rank") <= top).select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
