@@ -5,15 +5,16 @@ trie.  A Levenshtein automaton runs over the trie together with each word of a
 text, so that a misspelled term is found as well.  The product of both automata
 is made deterministic step by step, and only for characters that occur.
 
-A hit between quotation marks counts as quotation, any other as abuse.  The
-score rests on how many hits of each kind a text has, and on how densely they
-stand within a window of words.
+A hit between two quotation marks of one line counts as quotation, any other as
+abuse.  The score rests on how many hits of each kind a text has, and on how
+densely they stand within a window of words.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -28,7 +29,6 @@ from smogwatch.llm.words import grams, utf8, word_hashes
 
 #: Labelled texts that training uses at most.
 TRAINING_TEXTS = 8000
-MAX_TERMS = 2000
 STEM_LENGTHS = range(4, 8)
 #: Terms from this length on also match with one edit.
 TOLERANT_LENGTH = 5
@@ -36,15 +36,18 @@ WINDOW = 12
 #: Least association with toxic texts (likelihood ratio statistic) and odds ratio of a term.
 MIN_STATISTIC, MIN_ODDS = 30.0, 12.0
 
-_TOKEN = re.compile(r'[^\W_]+|["“”„«»]')
-_QUOTES = frozenset('"“”„«»')
+_WORD = re.compile(r"[^\W_]+")
+#: Marks pair from left to right.  A straight one opens before and closes after a word or its marks, unlike an inch sign.
+_QUOTATION = re.compile(
+    r'(?<!\w)"(?=\S)[^"\n]*(?<=\S)"(?!\w)|“[^“”\n]*”|„[^„“”\n]*[“”]|«[^«»\n]*»|»[^«»\n]*«'
+)
 EXACT, EDITED = 1, 2
 
 
 class Matcher(dict):
-    """Maps a word to 0, ``EXACT`` or ``EDITED``; words seen before are remembered."""
+    """Maps a word to 0, ``EXACT`` or ``EDITED``; words of usual length are remembered."""
 
-    LIMIT = 200_000
+    LIMIT, LENGTH = 200_000, 40
 
     def __init__(self, terms: Iterable[str]) -> None:
         """A term that ends in ``*`` is a stem and matches any ending."""
@@ -117,23 +120,25 @@ class Matcher(dict):
             if number < 0 or not self.states[number]:
                 break
         found = EXACT if number < 0 else self.results[number]
-        if len(self) >= self.LIMIT:
-            self.clear()
-        self[word] = found
+        if len(word) <= self.LENGTH:
+            if len(self) >= self.LIMIT:
+                self.clear()
+            self[word] = found
         return found
 
 
 def features(text: str, matcher: Matcher) -> list[float]:
     """Abusive, edited and quoted hits, and the most hits in one window, each as log(1 + n)."""
-    words = _TOKEN.findall(text.lower())
-    hits = [(i, kind) for i, kind in enumerate(map(matcher.__getitem__, words)) if kind]
+    text = text.lower()
+    hits = [(i, kind) for i, kind in enumerate(map(matcher.__getitem__, _WORD.findall(text))) if kind]
     if not hits:
         return [0.0] * 4
+    starts = [word.start() for word in _WORD.finditer(text)]
+    edges = [edge for quotation in _QUOTATION.finditer(text) for edge in quotation.span()]
     counts = {"abuse": 0, "edited": 0, "quoted": 0}
     places = []
     for i, kind in hits:
-        before = sum(w in _QUOTES for w in words[max(0, i - WINDOW) : i])
-        if before % 2 and any(w in _QUOTES for w in words[i + 1 : i + 1 + WINDOW]):
+        if bisect(edges, starts[i]) % 2:
             counts["quoted"] += 1
             continue
         counts["abuse" if kind == EXACT else "edited"] += 1
@@ -150,7 +155,7 @@ def count_terms(texts: list[str]) -> Counter:
     """Texts that hold each word or stem."""
     counts = Counter()
     for text in texts:
-        words = {w for w in _TOKEN.findall(text.lower()) if len(w) > 2}
+        words = {w for w in _WORD.findall(text.lower()) if len(w) > 2}
         counts.update(words | {w[:n] + "*" for w in words for n in STEM_LENGTHS if len(w) > n})
     return counts
 
@@ -184,7 +189,7 @@ def choose_terms(toxic: Counter, clean: Counter, n_toxic: int, n_clean: int) ->
         covered = any(term[:n] + "*" in stems for n in STEM_LENGTHS if n < len(term.rstrip("*")))
         if not covered and (term in stems or not term.endswith("*")):
             chosen.append((rank, term))
-    terms = [term for _, term in sorted(chosen)[:MAX_TERMS]]
+    terms = [term for _, term in sorted(chosen)]
     stems = {term for term in terms if term.endswith("*")}
     forms = [w for w in marking if not w.endswith("*") and any(w[:n] + "*" in stems for n in STEM_LENGTHS if n < len(w))]
     return terms + sorted(forms)

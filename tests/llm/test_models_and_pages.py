@@ -60,6 +60,28 @@ def test_quoted_terms_count_apart():
     assert toxicity.features("you scoundrel", matcher)[0] > 0
 
 
+@pytest.mark.parametrize("marks", ['""', "“”", "„“", "«»", "»«"])
+def test_quotations_of_any_length_count_apart(marks):
+    # Made-up lines in which each hit is known to stand inside or outside a quotation.
+    matcher, rng = toxicity.Matcher(["scoundrel"]), np.random.default_rng(3)
+    for _ in range(60):
+        text, inside = "", 0
+        for part in range(int(rng.integers(1, 7))):
+            words = ["good"] * int(rng.integers(1, 40))
+            hit = bool(rng.random() < 0.5)
+            if hit:
+                words[int(rng.integers(0, len(words)))] = "scoundrel"
+            inside += hit and part % 2
+            text += " " + (marks[0] + " ".join(words) + marks[1] if part % 2 else " ".join(words)) + rng.choice(["", "\n"])
+        found = toxicity.features(text, matcher)
+        assert found[2] == pytest.approx(np.log1p(inside)) and found[0] == pytest.approx(np.log1p(text.count("scoundrel") - inside))
+
+
+def test_marks_without_a_partner_quote_nothing():
+    matcher = toxicity.Matcher(["scoundrel"])
+    assert all(toxicity.features(text, matcher)[2] == 0 for text in ('5" of you scoundrel is 6" tall', '"you scoundrel', '"so\nyou scoundrel"'))
+
+
 def accuracy(spark, folder, scored, label):
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col(label).alias("label"))
     rows = scored.where("held_out").join(labels, "doc_id").where("label IS NOT NULL").collect()
