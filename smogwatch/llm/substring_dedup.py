@@ -3,11 +3,13 @@
 A passage is any run of ``MIN_WORDS`` words or more, wherever in a sentence it
 starts or ends.
 
-1. Each window of ``MIN_WORDS`` words is represented by its smallest hash of
-   ``ANCHOR_WORDS`` consecutive words.  Neighbouring windows mostly share this
-   anchor, so there are few of them, and equal windows have equal anchors.
-2. Only windows whose anchor occurs more than once can repeat.  They are hashed
-   in full, and a join over all documents finds those that do.
+1. From every sentence on, the fewest consecutive sentences with ``SPAN_WORDS``
+   words are hashed as one span.  A join over all documents finds the spans that
+   occur more than once.  Sentences without end are cut at places that their own
+   words decide, so every repeated passage holds a whole span.
+2. Each hit is extended word by word into the sentences around it: all windows of
+   ``MIN_WORDS`` words that hold the span are hashed, and a second join finds
+   those that repeat.
 
 The first occurrence, by doc_id and position, stays.  In all others the words
 that a repeated window covers are removed.
@@ -26,12 +28,14 @@ from pyspark.sql import functions as F
 
 from smogwatch.llm.even_join import join_common_apart
 from smogwatch.llm.stored import stored
-from smogwatch.llm.words import grams, lists, utf8, word_hashes
+from smogwatch.llm.words import grams, lists, scramble, utf8, word_hashes
 
 MIN_WORDS = 30
-ANCHOR_WORDS = 10
-#: Anchors to choose from in one window.
-_CHOICE = MIN_WORDS - ANCHOR_WORDS + 1
+#: Most words of one sentence, and least words of a span.  With one word more, a span has two sentences at least.
+#: Any ``3 * SENTENCE_WORDS`` words hold a whole span.
+SENTENCE_WORDS = MIN_WORDS // 3
+SPAN_WORDS = SENTENCE_WORDS + 1
+_FACTOR = 0x9E3779B97F4A7C15
 
 #: A sentence with its closing marks and the white space after them.
 _SENTENCE = re.compile(rb"[^.!?\n]*+(?:[.!?\n]\s*+)*+")
@@ -43,26 +47,70 @@ def sentences(text: bytes) -> list[bytes]:
     return [piece for piece in _SENTENCE.findall(text) if piece]
 
 
+def _slide(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """``pick`` over every ``width`` neighbours."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = pick(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def _powers(factor: int, count: int) -> np.ndarray:
+    out = np.full(count, factor, np.uint64)
+    out[:1] = 1
+    return np.cumprod(out, dtype=np.uint64)
+
+
 class Windows:
     """All windows of ``MIN_WORDS`` words in some texts; words are compared in lower case."""
 
     def __init__(self, texts: list[bytes]) -> None:
         words = [text.lower().split() for text in texts]
         sizes = np.array([len(w) for w in words], np.int64)
-        self.hashes = word_hashes(list(chain.from_iterable(words)))
-        owner = np.repeat(np.arange(len(texts)), sizes)
+        self.words = list(chain.from_iterable(words))
+        self.hashes = word_hashes(self.words)
+        #: Text of each word, and where each text begins among all words.
+        self.text_of = np.repeat(np.arange(len(texts)), sizes)
+        self.begins = np.cumsum(sizes) - sizes
         #: Where each window starts among the words of all texts, its text, and where it starts there.
-        self.at = np.flatnonzero(owner[MIN_WORDS - 1 :] == owner[: max(len(owner) - MIN_WORDS + 1, 0)])
-        self.owner = owner[self.at]
-        self.start = self.at - (np.cumsum(sizes) - sizes)[self.owner]
-
-    def anchors(self) -> np.ndarray:
-        low, width = grams(self.hashes, ANCHOR_WORDS), 1
-        while width < _CHOICE:
-            step = min(width, _CHOICE - width)
-            low = np.minimum(low[:-step], low[step:])
-            width += step
-        return low[self.at]
+        self.at = np.flatnonzero(self.text_of[MIN_WORDS - 1 :] == self.text_of[: max(len(self.words) - MIN_WORDS + 1, 0)])
+        self.owner = self.text_of[self.at]
+        self.start = self.at - self.begins[self.owner]
+
+    def sentence_ends(self) -> np.ndarray:
+        """The last word of every sentence.
+
+        Where ``SENTENCE_WORDS`` words in a row have no full stop, question or exclamation
+        mark at their end, the one with the smallest hash ends a sentence.
+        """
+        marked = np.fromiter((word.endswith((b".", b"!", b"?")) for word in self.words), bool, len(self.words))
+        rank = np.where(marked, np.uint64(0), self.hashes)
+        low, beside = _slide(np.minimum, rank, SENTENCE_WORDS), np.zeros(SENTENCE_WORDS - 1, np.uint64)
+        low[self.text_of[SENTENCE_WORDS - 1 :] != self.text_of[: len(low)]] = 0
+        highest = _slide(np.maximum, np.concatenate([beside, low, beside]), SENTENCE_WORDS)[: len(rank)]
+        return np.flatnonzero(marked | (rank == highest)) if len(low) else np.flatnonzero(marked)
+
+    def spans(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First word, last word and hash of every span."""
+        ends = self.sentence_ends()
+        last = np.searchsorted(ends, ends + SPAN_WORDS)
+        whole = last < len(ends)
+        first, last = ends[whole] + 1, ends[last[whole]]
+        inside = self.text_of[first - 1] == self.text_of[last]
+        first, last = first[inside], last[inside]
+        sums = np.zeros(len(self.words) + 1, np.uint64)
+        np.cumsum(self.hashes * _powers(_FACTOR, len(self.words)), out=sums[1:])
+        back = _powers(pow(_FACTOR, -1, 1 << 64), len(self.words))
+        return first, last, scramble((sums[last + 1] - sums[first]) * back[first])
+
+    def around(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Which windows hold any of these spans."""
+        change = np.zeros(len(self.words) + 1, np.int64)
+        np.add.at(change, np.maximum(last - MIN_WORDS + 1, self.begins[self.text_of[first]]), 1)
+        np.subtract.at(change, first + 1, 1)
+        return np.cumsum(change)[self.at] > 0
 
     def full(self) -> np.ndarray:
         return grams(self.hashes, MIN_WORDS)[self.at]
@@ -72,23 +120,14 @@ class Windows:
         return np.split(values[picked], np.searchsorted(self.owner[picked], np.arange(1, n_texts)))
 
 
-def _hash_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One anchor for each stretch of windows that share it.
-
-    One place is in ``_CHOICE`` windows at most, so a longer stretch holds its anchor
-    several times and gives it several times.
-    """
+def _hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
         windows = Windows(list(utf8(batch.column("text"))))
-        anchors, places = windows.anchors(), np.arange(len(windows.at))
-        fresh = np.ones(len(places), bool)
-        fresh[1:] = (anchors[1:] != anchors[:-1]) | (windows.owner[1:] != windows.owner[:-1])
-        stretch = np.maximum.accumulate(np.where(fresh, places, 0))
-        picked = (places - stretch) % _CHOICE == 0
-        found = lists(windows.by_text(anchors, picked, batch.num_rows), pa.int64())
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], names=["doc_id", "anchor"])
+        first, _, spans = windows.spans()
+        found = np.split(spans, np.searchsorted(windows.text_of[first], np.arange(1, batch.num_rows)))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists(found, pa.int64())], names=["doc_id", "span"])
 
 
 def _hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,12 +135,15 @@ def _hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         if not batch.num_rows:
             continue
         windows = Windows(list(utf8(batch.column("text"))))
-        repeated = np.unique(batch.column("anchors").flatten().to_numpy()).view(np.uint64)
-        picked = np.isin(windows.anchors(), repeated)
+        first, last, spans = windows.spans()
+        again = np.isin(spans, np.unique(batch.column("spans").flatten().to_numpy()).view(np.uint64))
+        picked = windows.around(first[again], last[again])
         columns = [
             lists(windows.by_text(values, picked, batch.num_rows), pa.int64()) for values in (windows.full(), windows.start)
         ]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "run", "start"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), columns[0], columns[1].cast(pa.list_(pa.int32()))], names=["doc_id", "run", "start"]
+        )
 
 
 def _marks(run: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -147,12 +189,9 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 text, count = without(text, repeats.values.to_numpy())
             texts.append(text)
             counts.append(count)
-        where = batch.schema.get_field_index("text")
-        kind = batch.schema.field(where).type
-        text = pa.array(texts, pa.large_binary()).cast(kind)
+        text = pa.array(texts, pa.large_binary()).cast(batch.column("text").type)
         yield pa.RecordBatch.from_arrays(
-            [*(text if i == where else column for i, column in enumerate(batch.columns[:-1])), pa.array(counts, pa.int64())],
-            names=[*batch.schema.names[:-1], "n_removed"],
+            [batch.column("others"), text, pa.array(counts, pa.int64())], names=["others", "text", "n_removed"]
         )
 
 
@@ -167,21 +206,21 @@ def _with_key(rows: DataFrame) -> DataFrame:
 
 
 def _repeated_windows(keyed: DataFrame) -> DataFrame:
-    """``doc_id, run, start`` of every window whose anchor occurs more than once."""
-    hashed = stored(keyed.mapInArrow(_hash_anchors, "doc_id long, anchor array<long>"), "anchors")
-    n_anchors = hashed.agg(F.sum(F.size("anchor"))).first()[0] or 0
-    found = hashed.select("doc_id", F.explode("anchor").alias("anchor"))
-    again = stored(found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1"), "repeated_anchors")
-    anchors = (
-        join_common_apart(found, again, "anchor", n_anchors)
+    """``doc_id, run, start`` of every window around a span that occurs more than once."""
+    hashed = stored(keyed.mapInArrow(_hash_spans, "doc_id long, span array<long>"), "spans")
+    n_spans = hashed.agg(F.sum(F.size("span"))).first()[0] or 0
+    found = hashed.select("doc_id", F.explode("span").alias("span"))
+    again = stored(found.groupBy("span").agg(F.count("*").alias("times")).where("times > 1"), "repeated_spans")
+    spans = (
+        join_common_apart(found, again, "span", n_spans)
         .transform(_with_key)
         .groupBy("id_key", "no_id")
-        .agg(F.collect_set("anchor").alias("anchors"))
+        .agg(F.collect_set("span").alias("spans"))
     )
     return stored(
-        _with_key(keyed).join(anchors, ["id_key", "no_id"])
-        .select("doc_id", "text", "anchors")
-        .mapInArrow(_hash_windows, "doc_id long, run array<long>, start array<long>"),
+        _with_key(keyed).join(spans, ["id_key", "no_id"])
+        .select("doc_id", "text", "spans")
+        .mapInArrow(_hash_windows, "doc_id long, run array<long>, start array<int>"),
         "windows",
     )
 
@@ -195,7 +234,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     doc_id count as versions of one document.  An input column named ``n_removed``
     is replaced.
     """
-    docs = docs.drop("n_removed", "repeats", "id_key", "no_id")
+    docs = docs.drop("n_removed")
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     hashed = _repeated_windows(keyed)
     n_runs = hashed.agg(F.sum(F.size("run"))).first()[0] or 0
@@ -207,7 +246,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         .select("run", "times", F.col("first.doc_id").alias("first_id"), F.col("first.start").alias("first_start")),
         "repeated_runs",
     )
-    mark = F.shiftleft("start", 32).bitwiseOR(F.col("run").bitwiseAND(F.lit(0xFFFFFFFF)))
+    mark = F.shiftleft(F.col("start").cast("long"), 32).bitwiseOR(F.col("run").bitwiseAND(F.lit(0xFFFFFFFF)))
     repeats = (
         join_common_apart(found, firsts, "run", n_runs)
         .where(~(F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("start") == F.col("first_start"))))
@@ -215,10 +254,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         .groupBy("id_key", "no_id")
         .agg(F.collect_list(mark).alias("repeats"))
     )
-    columns = [c for c in docs.columns]
-    schema = docs.withColumn("n_removed", F.lit(0).cast("long")).schema
-    return (
-        _with_key(docs).join(repeats, ["id_key", "no_id"], "left")
-        .select(*columns, "repeats")
-        .mapInArrow(_remove, schema)
+    # All columns but the text travel as one, so that their names can't clash with those used here.
+    packed = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.struct("*").dropFields("text").alias("others"))
+    cleaned = _with_key(packed).join(repeats, ["id_key", "no_id"], "left").select("others", "text", "repeats").mapInArrow(
+        _remove, packed.select("others", "text", F.lit(0).cast("long").alias("n_removed")).schema
     )
+    return cleaned.select(*("text" if c == "text" else F.col("others").getField(c).alias(c) for c in docs.columns), "n_removed")
