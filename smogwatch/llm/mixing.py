@@ -1,8 +1,9 @@
 """Mix sources to target weights by temperature.
 
 Each source's share of all tokens is raised to one exponent and normalised again.
-An exponent of 1 keeps the natural shares and 0 makes all sources equal.  Bisection finds the exponent that meets a target entropy, or the
-flattest mix in which no source is repeated more often than allowed.
+An exponent of 1 keeps the natural shares and 0 makes all sources equal.  Bisection
+finds the exponent that meets a target entropy, or the flattest mix in which no source
+is repeated more often than allowed.
 
 The weights are realised within a token budget.  Every pass over a source deals
 its documents into blocks at random.  A source gets as many whole passes as fit
@@ -17,6 +18,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smogwatch.llm.stored import stored
+
 #: Tokens in one block; a source has as many blocks as it needs.
 BLOCK_TOKENS = 1 << 20
 _TOKEN = r"[^ \t\n\x0B\f\r]+"
@@ -87,67 +90,69 @@ def mix_sources(
     these names are replaced.  Null and empty sources are one source.  Documents
     without tokens are never drawn.  The sum of tokens differs from the budget by less than
     one document for each source, where documents do not repeat.
+
+    The plan has one row for each source and passes through the driver.
     """
-    docs = docs.drop("n_tokens", "weight", "pass", "position", "mix_source", "mix_block", "mix_order")
-    docs = docs.withColumn("n_tokens", count_tokens(F.col("text"))).withColumn(
-        "mix_source", F.coalesce(F.col("source").cast("string"), F.lit(""))
+    rows = docs.drop("n_tokens", "weight", "pass", "position").where(F.col("text").rlike(_TOKEN)).select(
+        F.struct("*").alias("row"),
+        count_tokens(F.col("text")).alias("n_tokens"),
+        F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
+        F.xxhash64("doc_id", F.lit(seed)).alias("deal"),
+        F.xxhash64("doc_id", "text", F.lit(seed)).alias("order"),
     )
-    sizes = docs.groupBy("mix_source").agg(F.sum("n_tokens").alias("n")).collect()
-    tokens = {row["mix_source"]: row["n"] for row in sizes if row["n"]}
+    sizes = stored(rows.drop("row"), "tokens")
+    tokens = {row["source"]: row["n"] for row in sizes.groupBy("source").agg(F.sum("n_tokens").alias("n")).collect()}
     budget = sum(tokens.values()) if budget is None else budget
     weights = solve_weights(tokens, budget, target_entropy, max_repeats)
     plan = [
         (source, weight, *divmod(round(weight * budget), tokens[source]), math.ceil(tokens[source] / BLOCK_TOKENS))
         for source, weight in weights.items()
     ]
-    plan_table = docs.sparkSession.createDataFrame(
-        plan, "mix_source string, weight double, whole long, rest long, blocks long"
-    )
-    drawn = (
-        docs.where("n_tokens > 0")
-        .join(F.broadcast(plan_table), "mix_source")
-        .withColumn("mix_block", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("blocks")))
-        .withColumn("mix_order", F.xxhash64("doc_id", "text", F.lit(seed)))
-    )
+    plan_table = docs.sparkSession.createDataFrame(plan, "source string, weight double, whole long, rest long, blocks long")
+    plan_table = plan_table.join(_last_pass(sizes, plan_table, seed), "source", "left")
+    in_last_pass = (F.col("place") < F.col("last")) | ((F.col("place") == F.col("last")) & (F.col("order") <= F.col("cut")))
     return (
-        drawn.join(_last_pass(drawn, seed), ["mix_source", "mix_block"], "left")
-        .withColumn("passes", F.col("whole") + F.when(F.col("mix_order") <= F.col("cut"), 1).otherwise(0))
+        rows.join(F.broadcast(plan_table), "source")
+        .withColumn("place", _place(seed))
+        .withColumn("passes", F.col("whole") + F.when(in_last_pass, 1).otherwise(0))
         .where("passes > 0")
         .withColumn("pass", F.explode(F.sequence(F.lit(0), (F.col("passes") - 1).cast("int"))))
-        .withColumn("position", _position(seed))
-        .drop("mix_source", "mix_block", "mix_order", "whole", "rest", "blocks", "cut", "passes")
+        .select("row.*", "n_tokens", "weight", "pass", _position(seed).alias("position"))
     )
 
 
+def _place(seed: int) -> Column:
+    """The block of a document, and before it a number that puts the blocks of a source in random order."""
+    block = F.pmod("deal", "blocks")
+    return F.struct(F.xxhash64(block, F.lit(seed)).alias("key"), block.alias("block"))
+
+
 def _position(seed: int) -> Column:
     """Blocks in random order for each pass, and documents in random order within them."""
-    block = F.shiftleft(F.xxhash64("mix_source", "mix_block", "pass", F.lit(seed)).bitwiseAND(F.lit(0x3FFFFFFF)), 32)
-    return block.bitwiseOR(F.xxhash64("mix_order", "pass").bitwiseAND(F.lit(0xFFFFFFFF)))
+    block = F.shiftleft(F.xxhash64("source", "place.block", "pass", F.lit(seed)).bitwiseAND(F.lit(0x3FFFFFFF)), 32)
+    return block.bitwiseOR(F.xxhash64("order", "pass").bitwiseAND(F.lit(0xFFFFFFFF)))
 
 
-def _last_pass(drawn: DataFrame, seed: int) -> DataFrame:
-    """For each block of the unfinished pass, the last ``mix_order`` that still fits.
+def _last_pass(sizes: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
+    """``source, last, cut``: the block in which each unfinished pass ends, and the last ``order`` that still fits there.
 
     Only block totals are summed up along a source, and only within the one block
-    that the budget ends in are documents summed up.  There is at most one such
-    block for each source, so their list is broadcast.
+    that the budget ends in are documents summed up.
     """
-    rows = drawn.where("rest > 0").select("mix_source", "mix_block", "mix_order", "n_tokens", "rest")
-    upto = Window.partitionBy("mix_source").orderBy(F.xxhash64("mix_block", F.lit(seed)), "mix_block")
-    blocks = (
-        rows.groupBy("mix_source", "mix_block", "rest")
+    rows = sizes.join(F.broadcast(plan.where("rest > 0")), "source").withColumn("place", _place(seed))
+    upto = Window.partitionBy("source").orderBy("place")
+    ending = (
+        rows.groupBy("source", "place", "rest")
         .agg(F.sum("n_tokens").alias("size"))
-        .withColumn("before", F.sum("size").over(upto) - F.col("size"))
-        .where("before < rest")
+        .withColumn("upto", F.sum("size").over(upto))
+        .where("upto >= rest AND upto - size < rest")
+        .select("source", F.col("place").alias("last"), (F.col("upto") - F.col("size")).alias("before"))
     )
-    full = blocks.where("before + size <= rest").select("mix_source", "mix_block", F.lit((1 << 63) - 1).alias("cut"))
-    ending = blocks.where("before + size > rest").select("mix_source", "mix_block", "before")
-    within = Window.partitionBy("mix_source", "mix_block").orderBy("mix_order")
-    part = (
-        rows.join(F.broadcast(ending), ["mix_source", "mix_block"])
-        .withColumn("upto", F.col("before") + F.sum("n_tokens").over(within))
-        .where("upto <= rest")
-        .groupBy("mix_source", "mix_block")
-        .agg(F.max("mix_order").alias("cut"))
+    within = Window.partitionBy("source").orderBy("order")
+    return (
+        rows.join(F.broadcast(ending), "source")
+        .where("place = last")
+        .withColumn("fits", F.col("before") + F.sum("n_tokens").over(within) <= F.col("rest"))
+        .groupBy("source", "last")
+        .agg(F.max(F.when(F.col("fits"), F.col("order"))).alias("cut"))
     )
-    return full.union(part)
