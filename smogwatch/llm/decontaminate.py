@@ -141,5 +141,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     If a doc_id is repeated, one contaminated row removes all rows with that id.
     """
-    hit = benchmark_overlap(docs, benchmark).where("contaminated").select(F.col("doc_id").alias("hit_id")).distinct()
-    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_anti")
+    hit = benchmark_overlap(docs, benchmark).where("contaminated").select("doc_id").distinct()
+    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["doc_id"]), "left_anti")

@@ -5,8 +5,8 @@ Every line is judged by itself:
 * punctuation: more than one punctuation mark for each word, as in shouted or
   garbled lines;
 * navigation: words strung together by separators such as ``|``;
-* boilerplate: stock phrases of web pages make up much of the line, or it copies
-  an earlier one.
+* boilerplate: stock phrases of web pages make up much of the line, or it has
+  several words and copies an earlier one.
 
 Failing lines are removed.  A document that loses more than ``MAX_LOSS`` of its
 word characters is rejected, as is one that is too short or mostly repeats itself.
@@ -28,7 +28,7 @@ from smogwatch.llm.words import grams, utf8, word_hashes
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_LOSS = 0.4
-#: Lines with fewer words are never judged by their punctuation.
+#: Lines with fewer words are never judged by their punctuation, and may repeat.
 MIN_LINE_WORDS = 4
 
 _SPACES = b" \t\n\v\f\r"
@@ -96,12 +96,12 @@ def judge(text: bytes) -> Verdict:
     for line in text.split(b"\n"):
         if not line.strip():
             lines.append(line)
-        elif line in seen:
-            copies += 1
-        else:
-            seen.add(line)
-            if not line_fails(line):
-                lines.append(line)
+            continue
+        again = line in seen
+        seen.add(line)
+        copies += again
+        if not (again and len(line.split()) >= MIN_LINE_WORDS) and not line_fails(line):
+            lines.append(line)
     clean = b"\n".join(lines)
     base_failed = len(words) < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * len(words)
     return Verdict(

@@ -13,7 +13,7 @@ from smogwatch.llm.decontaminate import benchmark_overlap, drop_contaminated
 from smogwatch.llm.line_quality import clean_documents, judge, line_fails, line_quality
 from smogwatch.llm.mixing import entropy, mix_sources, solve_weights
 from smogwatch.llm.near_dedup import drop_near_duplicates, near_duplicates
-from smogwatch.llm.substring_dedup import remove_repeats, sentences
+from smogwatch.llm.substring_dedup import MIN_WORDS, Windows, remove_repeats, sentences
 
 SCHEMA = "doc_id long, text string, source string, kept string, component string"
 
@@ -233,3 +233,35 @@ def test_empty_tables(spark):
         line_quality(docs), clean_documents(docs), mix_sources(docs, max_repeats=2.0),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_any_thirty_words_hold_a_span_that_their_surroundings_do_not_change():
+    rng = np.random.default_rng(8)
+    for i in range(300):
+        passage = [w + str(rng.choice(["", "", "", "", ".", "!"])) for w in words(300 + i, MIN_WORDS)]
+        if i % 3 == 0:
+            passage = [w.strip(".!") for w in passage]
+        spans = []
+        for seed in (1, 2):
+            before, after = int(rng.integers(0, 15)), int(rng.integers(0, 15))
+            text = words(seed, before) + passage + words(seed + 2, after)
+            spans.append(set(Windows([" ".join(text).encode()]).spans()[2].tolist()))
+        assert spans[0] & spans[1]
+
+
+def test_stages_keep_columns_with_any_name(spark):
+    names = ["blocks", "rest", "cut", "passes", "whole", "place", "order", "last", "row", "deal", "repeats", "id_key", "no_id", "others",
+             "hit_id", "run", "span", "start", "first_id", "node", "component", "kept", "set_key", "band", "items", "mark", "times"]
+    docs = table(spark, [prose(70 + i, 80) for i in range(6)]).drop("kept", "component")
+    docs = docs.select("*", *[F.concat(F.lit(name), F.col("doc_id").cast("string")).alias(name) for name in names])
+    benchmark = spark.createDataFrame([("q", prose(90, 20))], "item_id string, text string")
+    given = sorted(map(tuple, docs.collect()))
+    for stage in (clean_documents, drop_near_duplicates, remove_repeats, lambda d: drop_contaminated(d, benchmark),
+                  lambda d: mix_sources(d, max_repeats=1.0)):
+        assert sorted(map(tuple, stage(docs).select(*docs.columns).collect())) == given
+
+
+def test_short_lines_may_repeat():
+    text = "\n".join([prose(64, 70), "}", "}", "Yes.", "Yes.", "one two three four five", "one two three four five"])
+    assert judge(text.encode()).text == text.rsplit("\n", 1)[0].encode()
+    assert judge(text.encode()).n_dup_lines == 3
