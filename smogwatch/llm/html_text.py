@@ -1,10 +1,13 @@
 """Main text of web pages by two passes over their blocks.
 
 The first pass decides each block by itself.  Blocks in menus, headers, footers,
-forms, adverts and the like, and blocks that are mostly links, are boilerplate.
-So are long blocks with hardly any stop words, unless the page marks them as its
-article.  Long blocks with many stop words are content.  All others stay open: the second
+forms, adverts and the like, and lists of links, are boilerplate.  All others are content
+if the page marks them as its article.  Else long blocks are judged by their stop words:
+many mean content, and hardly any mean boilerplate.  Short blocks stay open: the second
 pass gives each the label of the nearest block of running text that is decided.
+
+Stop words are known for a few languages only.  On a page with hardly any, long blocks are
+content unless they are mostly links.
 """
 
 from __future__ import annotations
@@ -51,7 +54,7 @@ _CONTAINERS = frozenset(
 )
 #: Their end tags are never left out, unlike that of an option.
 _NEVER_TEXT = frozenset("script style title textarea select datalist svg iframe object canvas".split())
-_FRAME = frozenset("aside dialog footer form menu nav button noscript template".split())
+_FRAME = frozenset("aside dialog footer menu nav button noscript template".split())
 _ARTICLE = frozenset(["article", "main"])
 #: Words in class, id or role attributes that name parts around the main text.
 _FRAME_NAMES = re.compile(
@@ -60,27 +63,52 @@ _FRAME_NAMES = re.compile(
     r"toolbar|widget)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+#: Reader comments can be longer than the text they belong to.
+_COMMENT_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?=$|[\s_-])", re.IGNORECASE)
+#: Names that only tell how a part is laid out, such as ``has-sidebar`` or ``comments-open``.
+_LAYOUT_NAMES = re.compile(r"(?<!\S)(?:(?:has|hide|is|no|not|show|with|without)[_-]\S*|\S+[_-](?:closed|disabled|enabled|off|on|open))(?!\S)", re.IGNORECASE)
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+@dataclass
+class Part:
+    """An element that holds blocks.  ``frame`` is true for parts around the main text.
+
+    A ``doubtful`` frame is one only while it does not hold most of the page's text.
+    """
+
+    tag: str
+    parent: Part | None = None
+    frame: bool = False
+    doubtful: bool = False
+    article: bool = False
+    chars: int = 0
+
+
 @dataclass
 class Block:
     text: str
+    links: int
     link_chars: int
-    in_frame: bool
-    in_article: bool
+    part: Part
 
+    @property
+    def in_frame(self) -> bool:
+        return self.part.frame
 
-@dataclass
-class _Open:
-    tag: str
-    frame: bool
-    article: bool
+    @property
+    def in_article(self) -> bool:
+        return self.part.article
+
+    @property
+    def mostly_links(self) -> bool:
+        return self.link_chars > MAX_LINK_SHARE * len(self.text)
 
 
 @dataclass
 class _Pending:
     parts: list[str] = field(default_factory=list)
+    links: int = 0
     link_chars: int = 0
 
 
@@ -90,7 +118,8 @@ class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[_Open] = [_Open("", False, False)]
+        self.open: list[Part] = [Part("")]
+        self.parts: list[Part] = self.open[:]
         self.pending = _Pending()
         self.links = 0
         self.silent = ""
@@ -99,7 +128,8 @@ class _Reader(HTMLParser):
         text = " ".join("".join(self.pending.parts).split())
         if text:
             here = self.open[-1]
-            self.blocks.append(Block(text, self.pending.link_chars, here.frame, here.article))
+            here.chars += len(text) - self.pending.link_chars
+            self.blocks.append(Block(text, self.pending.links, self.pending.link_chars, here))
         self.pending = _Pending()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -109,6 +139,7 @@ class _Reader(HTMLParser):
             self.silent = tag
         elif tag == "a":
             self.links = 1
+            self.pending.links += 1
         elif tag == "br":
             self.pending.parts.append(" ")
         if tag in _BLOCKS or tag in _CONTAINERS:
@@ -116,9 +147,11 @@ class _Reader(HTMLParser):
             self.links = 0
         if tag in _CONTAINERS:
             here = self.open[-1]
-            names = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
-            frame = tag in _FRAME or (tag == "header" and not here.article) or bool(_FRAME_NAMES.search(names))
-            self.open.append(_Open(tag, here.frame or frame, here.article or tag in _ARTICLE))
+            names = _LAYOUT_NAMES.sub("", " ".join(value for name, value in attrs if name in ("class", "id", "role") and value))
+            sure = tag in _FRAME or (tag == "header" and not here.article) or bool(_COMMENT_NAMES.search(names))
+            doubtful = not sure and (tag == "form" or bool(_FRAME_NAMES.search(names)))
+            self.open.append(Part(tag, here, sure or doubtful, doubtful, here.article or tag in _ARTICLE))
+            self.parts.append(self.open[-1])
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -148,41 +181,68 @@ class _Reader(HTMLParser):
                 self.pending.link_chars += len(data)
 
 
+def settle_frames(parts: list[Part]) -> None:
+    """Pass frames on to the parts inside them; a doubtful one that holds most of the page's text is none.
+
+    ``parts`` come in the order in which they open.  Text of links and of sure frames does not count.
+    """
+    for part in reversed(parts[1:]):
+        if not part.frame or part.doubtful:
+            part.parent.chars += part.chars
+    for part in parts[1:]:
+        if part.doubtful and 2 * part.chars > parts[0].chars:
+            part.frame = False
+        part.frame |= part.parent.frame
+
+
 def blocks_of(html: str) -> list[Block]:
     reader = _Reader()
     reader.feed(html)
     reader.close()
     reader.end_block()
+    settle_frames(reader.parts)
     return reader.blocks
 
 
-def classify(block: Block, has_article: bool) -> bool | None:
+def stop_word_share(words: list[str]) -> float:
+    return sum(word in STOP_WORDS for word in words) / max(len(words), 1)
+
+
+def classify(block: Block, known_language: bool) -> bool | None:
     """True for content, False for boilerplate, None if the block alone does not tell."""
-    if block.in_frame or (has_article and not block.in_article):
-        return False
-    if block.link_chars > MAX_LINK_SHARE * len(block.text):
+    if block.mostly_links:
         return False
     words = _WORD.findall(block.text.lower())
     if len(words) >= LONG_WORDS:
-        share = sum(word in STOP_WORDS for word in words) / len(words)
-        if share >= MANY_STOP_WORDS:
+        share = stop_word_share(words)
+        if share >= MANY_STOP_WORDS or not known_language:
             return True
-        if share < FEW_STOP_WORDS and not block.in_article:
+        if share < FEW_STOP_WORDS:
             return False
     return None
 
 
+def without_link_lists(blocks: list[Block]) -> list[Block]:
+    """Drop blocks of several links, and neighbours that are links; a single one is a headline or a reference."""
+    links = [False, *(block.mostly_links for block in blocks), False]
+    return [b for i, b in enumerate(blocks, 1) if not links[i] or (b.links == 1 and not links[i - 1] and not links[i + 1])]
+
+
 def content_blocks(blocks: list[Block]) -> list[Block]:
-    """Second pass: open blocks inherit from the nearest decided running text.
+    """The article if the page marks one, else the second pass: open blocks inherit from the nearest decided running text.
 
     Menus and other parts that the page itself sets apart do not pass their label
     on.  Between two equally near neighbours the earlier one counts, and without
     any, an open block is content.  Article elements for comments or related links
     do not make a page one with an article.
     """
-    has_article = any(block.in_article and not block.in_frame for block in blocks)
-    running = [b for b in blocks if not b.in_frame and (b.in_article or not has_article)]
-    labels = [classify(block, has_article) for block in running]
+    running = [block for block in blocks if not block.in_frame]
+    article = [block for block in running if block.in_article]
+    if article:
+        return without_link_lists(article)
+    plain = " ".join(block.text for block in running if not block.mostly_links)
+    known_language = stop_word_share(_WORD.findall(plain.lower())) >= FEW_STOP_WORDS
+    labels = [classify(block, known_language) for block in running]
     before: list[tuple[int, bool] | None] = []
     last = None
     for i, label in enumerate(labels):

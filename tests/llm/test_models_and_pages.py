@@ -137,6 +137,43 @@ def test_page_text_without_article_uses_stop_words_and_neighbours():
     assert "Topic" not in main_text(f"<body>{menu}{story}</body>")
 
 
+ENGLISH = ["A day", "It was the first day of the year and the town was quiet.", "So it was.", "The wind rose over the hills and it was cold."]
+POLISH = ["Dzień", "Pierwszego dnia roku miasto było zupełnie ciche, choć wiatr wiał mocno nad wzgórzami.", "Tak było.",
+          "Potem spadł deszcz, rzeka wezbrała, a ludzie wrócili powoli do swoich domów."]
+FRAMES = """<nav><a href=/>Home</a> <a href=/n>News</a></nav><div class="sidebar">Most read of the week in our town</div>{}
+<div class="related"><a href=/1>One</a></div><footer>All about us and how to reach us</footer>"""
+
+
+@pytest.mark.parametrize("story", [ENGLISH, POLISH])
+@pytest.mark.parametrize("page", [
+    '<div class="has-sidebar"><article>{}</article></div>', '<article class="post no-sidebar comments-open">{}</article>',
+    '<div class="widget"><main>{}</main></div>', "<article>{}</article>", '<div id="content">{}</div>', '<section class="with-banner">{}</section>',
+])
+@pytest.mark.parametrize("form", ["{}", '<form action="/">{}</form>'])
+def test_layout_of_the_page_does_not_hide_its_text(story, page, form):
+    html = "".join(f"<p>{block}</p>" for block in story)
+    assert main_text("<body>" + form.format(FRAMES.format(page.format(html)))) == "\n\n".join(story)
+
+
+@pytest.mark.parametrize("story", [ENGLISH, POLISH])
+def test_linked_paragraphs_of_an_article_hide_nothing(story):
+    html = "".join(f"<p>{block}</p>" for block in story[:3])
+    links = "<ul><li><a href=/1>More</a></li><li><a href=/2>News</a></li></ul>"
+    page = f"<article><h1><a href=/>Headline</a></h1>{html}<p><a href=/s>{story[3]}</a></p><p>End.</p>{links}</article>"
+    assert main_text(FRAMES.format(page)) == "\n\n".join(["Headline", *story, "End."])
+
+
+def test_long_comments_do_not_replace_the_text():
+    comments = '<div id="comments">' + "<p>I was there and it was the best day of all the days.</p>" * 30 + "</div>"
+    assert main_text(f"<body><div><p>{ENGLISH[1]}</p></div>{comments}") == ENGLISH[1]
+
+
+def test_very_long_pages_keep_all_of_their_text():
+    blocks = [f"It was the day number {i} of the long year in the town." for i in range(20_000)]
+    page = "<div>" * 3000 + "<article>" + "".join(f"<p>{b}" for b in blocks) + "</article>"
+    assert main_text(page) == "\n\n".join(blocks)
+
+
 def test_urls(spark):
     urls = ["http://A.Com/x?y", "https://b.example.com/en/1", "http://www.example.com/en/", "ftp://q.net/es/1#a", "no url", None, "http://a.com",
             "http://www.casino-slots.example.org/en/1", "http://gardening.example.org/en/1"]
