@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogwatch.functions.clock import to_instant, ts_lit, utc_date
+from smogwatch.functions.payload import OK, classify
+from smogwatch.operators.backfill import missing_hours_history
 
 TS = "timestamp_utc"
 
@@ -87,6 +89,31 @@ def pollution_episodes(readings: DataFrame, threshold: int = 150, gap_hours: int
     )
 
 
+def outage_report(locations: DataFrame, readings: DataFrame, responses: DataFrame, start, end) -> DataFrame:
+    """Successive hours of ``[start, end)`` without any reading, joined into one row per outage and location.
+
+    The landed responses tell why hours are missing: a value arrived but is not stored
+    (``lost_hours``, which can be recovered), every request failed (``failed_hours``), or
+    none was made (``unasked_hours``).
+    """
+    answered = (
+        classify(responses.where((F.col(TS) >= ts_lit(start)) & (F.col(TS) < ts_lit(end))))
+        .groupBy("city", F.date_trunc("hour", F.col(TS)).alias("hour_start"))
+        .agg(F.max(F.col("outcome") == OK).alias("arrived"))
+    )
+    missing = missing_hours_history(locations, readings, start, end).join(answered, ["city", "hour_start"], "left")
+    hour = F.unix_seconds("hour_start") / 3600
+    outage = (hour - F.row_number().over(Window.partitionBy("city").orderBy("hour_start"))).cast("long")
+    return missing.withColumn("outage", outage).groupBy("city", "outage").agg(
+        F.min("hour_start").alias("started_at"),
+        (F.max("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("ended_at"),
+        F.count(F.lit(1)).alias("hours"),
+        F.count_if("arrived").alias("lost_hours"),
+        F.count_if(~F.col("arrived")).alias("failed_hours"),
+        F.count_if(F.col("arrived").isNull()).alias("unasked_hours"),
+    ).drop("outage")
+
+
 def hourly_series(locations: DataFrame, readings: DataFrame, start, end, max_gap: int = 12) -> DataFrame:
     """One row per location and whole hour of ``[start, end)``: ``city, hour_start, aqi, method``.
 

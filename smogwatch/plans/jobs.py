@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from smogwatch import schemas
-from smogwatch.functions.clock import to_day, to_instant, ts_lit, use_utc
+from smogwatch.functions.clock import to_day, to_instant, ts_lit, use_utc, utc_date
 from smogwatch.functions.payload import OK, classify
 from smogwatch.functions.text import redact_credentials
 from smogwatch.operators import alerts, ingest, quality, repair, rollup
@@ -229,6 +229,26 @@ def repair_readings(spark: SparkSession, table: str, rollup_table: str, arrivals
     return result.select("ingest_seq", "city", "aqi", TS, "status")
 
 
+def quarantine_readings(spark: SparkSession, table: str, rollup_table: str, quarantine_table: str,
+                        max_aqi: int = 500, max_jump: int = 40) -> DataFrame:
+    """Move impossible and implausible readings to a quarantine table, and refresh the rollup of their days.
+
+    Returns the moved readings with their ``reason``.  They are in the quarantine table
+    before they leave the stored readings, and a repeated run puts none there twice.
+    """
+    readings, taken = store.hold_days(spark, table, store.days_stored(spark, table))
+    judged = pin(quality.implausible_readings(readings, max_aqi, max_jump))
+    moved = judged.where("reason IS NOT NULL")
+    store.create(spark, quarantine_table, moved.schema)
+    days = store.days_of(moved)
+    if days:
+        store.put_rows(spark, quarantine_table, moved.withColumn("date", utc_date(F.col(TS))), ["ingest_seq"])
+        kept = store.with_reading_date(judged.where("reason IS NULL"))
+        store.replace_days(spark, table, kept.where(store.in_days(days)), days, taken)
+        _refresh_days(spark, table, rollup_table, days)
+    return moved
+
+
 # Backfill ------------------------------------------------------------------
 
 def _store_backfill(spark: SparkSession, locations_path: str, table: str, as_of, hours_back: int,

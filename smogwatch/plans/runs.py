@@ -379,3 +379,8 @@ def forecast_next_day(spark, tables_dir, as_of=AS_OF, days=7):
 
 def hourly_series(spark, tables_dir, start=HISTORY_START, end=HISTORY_END, max_gap=12):
     return history.hourly_series(_locations(spark, tables_dir), _readings(spark, tables_dir), start, end, max_gap)
+
+
+def outage_report(spark, tables_dir, start=HISTORY_START, end=HISTORY_END):
+    responses = tables.read_responses(spark, tables.table_path(tables_dir, "responses"))
+    return history.outage_report(_locations(spark, tables_dir), _readings(spark, tables_dir), responses, start, end)
