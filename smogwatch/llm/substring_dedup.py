@@ -9,7 +9,8 @@ starts or ends.
    words decide, so every repeated passage holds a whole span.
 2. Each hit is extended word by word into the sentences around it: all windows of
    ``MIN_WORDS`` words that hold the span are hashed, and a second join finds
-   those that repeat.
+   those that an earlier document holds.  Repeats within one document need no
+   join: they are found when its text is cleaned.
 
 The first occurrence, by doc_id and position, stays.  In all others the words
 that a repeated window covers are removed.
@@ -151,30 +152,31 @@ def _hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         first, last, spans = windows.spans()
         again = np.isin(spans, np.unique(batch.column("spans").flatten().to_numpy()).view(np.uint64))
         picked = windows.around(first[again], last[again])
-        columns = [
-            lists(windows.by_text(values, picked, batch.num_rows), pa.int64()) for values in (windows.full(), windows.start)
-        ]
+        runs, repeats = [], []
+        for hashes, start in zip(*(windows.by_text(v, picked, batch.num_rows) for v in (windows.full(), windows.start))):
+            run, first = _firsts(hashes)
+            runs.append(run)
+            repeats.append(bool((start - start[first] >= MIN_WORDS).any()))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), columns[0], columns[1].cast(pa.list_(pa.int32()))], names=["doc_id", "run", "start"]
+            [batch.column("doc_id"), lists(runs, pa.int64()), pa.array(repeats, pa.bool_())], names=["doc_id", "run", "repeats_itself"]
         )
 
 
-def _marks(run: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Start and half of the hash in one number, as rows that share a doc_id can differ."""
-    return (start << 32) | (run.view(np.int64) & 0xFFFFFFFF)
+def _firsts(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes, and for each hash the place where it occurs first."""
+    distinct, first, kind = np.unique(hashes, return_index=True, return_inverse=True)
+    return distinct, first[kind]
 
 
 def without(text: bytes, repeats: np.ndarray) -> tuple[bytes, int]:
-    """The text without the marked windows, and how many sentences lose words.
+    """The text without repeated windows, and how many sentences lose words.
 
-    A window that overlaps its own first occurrence is no second passage.
+    ``repeats`` are the hashes of windows that an earlier document holds.  Within the
+    text, a window that overlaps its own first occurrence is no second passage.
     """
     windows = Windows([text])
     hashes = windows.full()
-    marked = np.isin(_marks(hashes, windows.start), repeats)
-    _, first, kind = np.unique(hashes, return_index=True, return_inverse=True)
-    first = first[kind]
-    marked &= marked[first] | (windows.start - first >= MIN_WORDS)
+    marked = np.isin(hashes, repeats.view(np.uint64)) | (windows.start - _firsts(hashes)[1] >= MIN_WORDS)
     change = np.zeros(len(windows.hashes) + 1, np.int64)
     change[: len(marked)] += marked
     change[MIN_WORDS : MIN_WORDS + len(marked)] -= marked
@@ -219,7 +221,10 @@ def _with_key(rows: DataFrame) -> DataFrame:
 
 
 def _repeated_windows(keyed: DataFrame) -> DataFrame:
-    """``doc_id, run, start`` of every window around a span that occurs more than once."""
+    """For every text, the distinct windows around spans that occur more than once.
+
+    ``repeats_itself`` says whether the text holds one of them twice, apart from each other.
+    """
     hashed = stored(keyed.mapInArrow(_hash_spans, "doc_id long, span array<long>"), "spans")
     n_spans = hashed.agg(F.sum(F.size("span"))).first()[0] or 0
     found = hashed.select("doc_id", F.explode("span").alias("span"))
@@ -233,7 +238,7 @@ def _repeated_windows(keyed: DataFrame) -> DataFrame:
     return stored(
         _with_key(keyed).join(spans, ["id_key", "no_id"])
         .select("doc_id", "text", "spans")
-        .mapInArrow(_hash_windows, "doc_id long, run array<long>, start array<int>"),
+        .mapInArrow(_hash_windows, "doc_id long, run array<long>, repeats_itself boolean"),
         "windows",
     )
 
@@ -244,28 +249,27 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``n_removed`` is the number of sentences that lost all or some of their words.
     Texts without repeats stay exactly as they are, but null becomes empty.  All
     rows come back, also those that lose their whole text.  Rows that share a
-    doc_id count as versions of one document.  An input column named ``n_removed``
-    is replaced.
+    doc_id count as versions of one document, so they keep what only they share.
+    Rows without doc_id are versions of one document that comes last.  An input
+    column named ``n_removed`` is replaced.
     """
     docs = docs.drop("n_removed")
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     hashed = _repeated_windows(keyed)
     n_runs = hashed.agg(F.sum(F.size("run"))).first()[0] or 0
-    found = hashed.select("doc_id", F.inline(F.arrays_zip("run", "start")))
+    found = hashed.select("doc_id", F.explode("run").alias("run"))
     firsts = stored(
-        found.groupBy("run")
-        .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("times"))
-        .where("times > 1")
-        .select("run", "times", F.col("first.doc_id").alias("first_id"), F.col("first.start").alias("first_start")),
+        found.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("times")).where("times > 1"),
         "repeated_runs",
     )
-    mark = F.shiftleft(F.col("start").cast("long"), 32).bitwiseOR(F.col("run").bitwiseAND(F.lit(0xFFFFFFFF)))
     repeats = (
         join_common_apart(found, firsts, "run", n_runs)
-        .where(~(F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("start") == F.col("first_start"))))
+        .where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
+        .select("doc_id", "run")
+        .union(hashed.where("repeats_itself").select("doc_id", F.lit(None).cast("long")))
         .transform(_with_key)
         .groupBy("id_key", "no_id")
-        .agg(F.collect_list(mark).alias("repeats"))
+        .agg(F.collect_list("run").alias("repeats"))
     )
     # All columns but the text travel as one, so that their names can't clash with those used here.
     packed = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.struct("*").dropFields("text").alias("others"))

@@ -157,6 +157,15 @@ def test_repeated_passages_may_start_and_end_inside_sentences(spark):
     assert sum(r.n_removed > 0 for r in got.values()) > 30
 
 
+def test_repeated_passages_of_repeated_and_missing_ids(spark):
+    passage = prose(45, 60)
+    texts = [(3, f"{prose(46, 20)} {passage}"), (3, f"{passage} {prose(47, 20)}"), (8, passage), (None, passage), (None, prose(48, 60))]
+    texts += [(9, f"{prose(49, 60)} middle {prose(49, 60)}")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.text.strip()) for r in remove_repeats(docs).collect())
+    assert got == sorted([(3, texts[0][1]), (3, texts[1][1]), (8, ""), (0, ""), (0, prose(48, 60)), (9, f"{prose(49, 60)} middle")])
+
+
 @pytest.mark.parametrize("text", ["", "a", "A. B! c?\n\n d", "...", "no end  ", "é. è"])
 def test_sentences_join_to_the_text(text):
     assert b"".join(sentences(text.encode())) == text.encode()
