@@ -181,6 +181,26 @@ def _loose_groups(found: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents of ``docs`` that stay, one for each component, unchanged."""
-    gone = near_duplicates(docs, shingle_words, percent).where("NOT kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti")
+    """The documents of ``docs`` that stay, one for each component, unchanged.
+
+    Rows that share both doc_id and text are one document, and one of them stays.
+    Rows that share only the doc_id stay or go together.  Rows without doc_id are
+    documents too; they come after all others.
+    """
+    # An id made from the text stands for a missing one.  It lies above all ids below 2 ** 62.
+    made = F.lit((1 << 63) - 1) - F.shiftrightunsigned(F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))), 2)
+    packed = docs.select(F.coalesce(F.col("doc_id").cast("long"), made).alias("id"), F.struct("*").alias("row"))
+    found = near_duplicates(packed.select(F.col("id").alias("doc_id"), "row.text"), shingle_words, percent)
+    marks = stored(
+        found.groupBy("doc_id")
+        .agg(F.bool_and("kept").alias("stays"), F.count("*").alias("times"))
+        .where("NOT stays OR times > 1")
+        .select(F.col("doc_id").alias("id"), "stays"),
+        "marked_documents",
+    )
+    rest = packed.join(marks, "id", "left_anti").select("row")
+    repeated = marks.where("stays").select("id")
+    if not repeated.isEmpty():
+        once = packed.join(repeated, "id").groupBy("id", F.col("row.text").alias("text")).agg(F.first("row").alias("row"))
+        rest = rest.union(once.select("row"))
+    return rest.select("row.*")

@@ -84,7 +84,15 @@ def test_near_duplicates_of_repeated_and_missing_ids(spark):
     assert sorted((r.doc_id or 0, r.kept) for r in near_duplicates(docs).collect()) == [
         (0, True), (5, True), (5, True), (7, False), (9, True),
     ]
-    assert drop_near_duplicates(docs).count() == 4
+    assert sorted((r.doc_id or 0) for r in drop_near_duplicates(docs).collect()) == [0, 5, 9]
+
+
+def test_copies_with_repeated_or_missing_ids_leave_one_document(spark):
+    one, other, third = prose(4, 80), prose(8, 80), prose(9, 80)
+    rows = [(5, one), (5, one), (5, other), (None, one), (None, third), (None, third), (None, None), (6, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = drop_near_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in left) == sorted([(5, one), (5, other), (0, third), (0, "")])
 
 
 def test_benchmark_overlap_equals_direct_search(spark):
