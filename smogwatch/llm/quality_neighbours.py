@@ -1,9 +1,9 @@
 """Text quality by the votes of the most similar labelled texts.
 
-A text is described by two kinds of terms: runs of three character classes
-(letter, capital, digit, space, line end or one punctuation mark each), and how
-far back each three-word window occurred before.  Both depend little on the
-language.  A singular value decomposition of the labelled texts gives a latent
+A text is described by three kinds of terms: its words, runs of three character
+classes (letter, capital, digit, space, line end or one punctuation mark each),
+and how far back each three-word window occurred before.  The last two depend
+little on the language.  A singular value decomposition of the labelled texts gives a latent
 space.  Every text is compared with all labelled ones there by exact cosine
 products, a block of texts at a time, and the nearest ones vote with their
 similarity as weight.
@@ -26,8 +26,10 @@ TRAINING_TEXTS = 2000
 DIMENSIONS = 48
 NEIGHBOURS = 25
 BLOCK = 256
-_CLASS_TERMS, _GAP_TERMS = 2048, 16
+_CLASS_TERMS, _GAP_TERMS, _WORD_TERMS = 2048, 16, 4096
 _SHARPNESS = 16
+#: Length of the words' part of a description.  The topic of a text says less about its quality than its form.
+_WORD_SHARE = 0.5
 
 
 def _character_classes() -> bytes:
@@ -53,24 +55,28 @@ _CLASSES = _character_classes()
 
 
 def describe(text: bytes) -> np.ndarray:
-    """Term weights; each of the two kinds has length one, or zero if it has no terms."""
-    out = np.zeros(_CLASS_TERMS + _GAP_TERMS, np.float32)
+    """Term weights; each kind has a fixed length, or zero if it has no terms."""
+    out = np.zeros(_CLASS_TERMS + _GAP_TERMS + _WORD_TERMS, np.float32)
+    by_class, by_gap, by_word = np.split(out, [_CLASS_TERMS, _CLASS_TERMS + _GAP_TERMS])
     kinds = np.frombuffer(text.translate(_CLASSES), np.uint8)
     if len(kinds) > 2:
         runs = (kinds[:-2].astype(np.uint32) << np.uint32(12)) + (kinds[1:-1].astype(np.uint32) << np.uint32(6)) + kinds[2:]
         bins = (runs * np.uint32(2654435761)) >> np.uint32(21)
-        out[:_CLASS_TERMS] = np.bincount(bins, minlength=_CLASS_TERMS)
-    windows = grams(word_hashes(text.split()), 3)
+        by_class[:] = np.bincount(bins, minlength=_CLASS_TERMS)
+    words = word_hashes(text.lower().split())
+    by_word[:] = np.bincount((words % np.uint64(_WORD_TERMS)).astype(np.int64), minlength=_WORD_TERMS)
+    windows = grams(words, 3)
     if len(windows):
         order = np.argsort(windows, kind="stable")
         same = windows[order][1:] == windows[order][:-1]
         gaps = np.minimum(np.log2(np.diff(order)[same]).astype(np.int64) + 1, _GAP_TERMS - 1)
         counts = np.bincount(gaps, minlength=_GAP_TERMS)
         counts[0] = len(windows) - len(gaps)
-        out[_CLASS_TERMS:] = counts
-    out = np.sqrt(out)
-    for part in (out[:_CLASS_TERMS], out[_CLASS_TERMS:]):
+        by_gap[:] = counts
+    np.sqrt(out, out=out)
+    for part in (by_class, by_gap, by_word):
         part /= max(np.sqrt((part * part).sum()), 1e-9)
+    by_word *= _WORD_SHARE
     return out
 
 

@@ -107,6 +107,39 @@ def test_models_score_odd_texts(spark):
         assert len(scores) == 4 and all(0 <= s <= 1 for s in scores)
 
 
+def spoken(vocabulary: list[str], seed: int) -> str:
+    """Invented sentences that differ between vocabularies in their words only."""
+    rng = np.random.default_rng(seed)
+    return " ".join(" ".join(rng.choice(vocabulary, 8)).capitalize() + "." for _ in range(12))
+
+
+def test_quality_tells_texts_of_one_form_apart_by_their_words(spark):
+    plain, spam = (["".join(np.random.default_rng(i).choice(list(chars), 5)) for i in range(60)] for chars in ("abcdefg", "hijklmn"))
+    labelled = [(spoken(v, seed), label) for seed in range(40) for label, v in enumerate((spam, plain))]
+    model = quality_neighbours.train(spark.createDataFrame(labelled, "text string, label int"))
+    scores = model.score([spoken(v, seed).encode() for seed in range(100, 110) for v in (spam, plain)])
+    assert scores[::2].max() < 0.3 < 0.7 < scores[1::2].min()
+
+
+def test_quality_equals_a_direct_vote():
+    rng = np.random.default_rng(4)
+    texts = [spoken(["one", "two", "three", "Four", "5"][: 2 + i % 4], i).encode() for i in range(12)]
+    terms = np.array([quality_neighbours.describe(text) for text in texts])
+    projection = rng.normal(size=(terms.shape[1], 6))
+    latent = terms @ projection
+    vectors = latent / np.linalg.norm(latent, axis=1, keepdims=True)
+    labels = np.arange(12) % 2.0
+    model = quality_neighbours.QualityModel(np.ones(terms.shape[1]), projection, vectors, labels)
+    for row, score in zip(vectors, model.score(texts)):
+        votes = [max(float(row @ other), 0.0) ** 16 for other in vectors]
+        assert score == pytest.approx(sum(v for v, label in zip(votes, labels) if label) / sum(votes), abs=1e-6)
+
+
+def test_quality_needs_a_labelled_text(spark):
+    with pytest.raises(ValueError):
+        quality_neighbours.train(spark.createDataFrame([("a text", None)], "text string, label int"))
+
+
 def test_page_text_keeps_the_article_only(spark):
     html = """<html><head><title>T</title><script>var a="</p>";</script></head><body><header>Site</header>
     <nav><a href=/>Home</a></nav><div class="ad">Buy the best of it and be the first of all to have it now.</div>
