@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smogwatch.llm.words import grams, utf8, word_hashes
+from smogwatch.llm.words import grams, pieces, utf8, word_hashes
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -144,7 +144,7 @@ def line_quality(docs: DataFrame) -> DataFrame:
 
 
 def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in pieces(batches):
         verdicts = [judge(text) for text in utf8(batch.column("text"))]
         where = batch.schema.get_field_index("text")
         texts = pa.array([v.text for v in verdicts], pa.large_binary()).cast(batch.schema.field(where).type)

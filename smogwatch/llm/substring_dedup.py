@@ -24,21 +24,18 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogwatch.llm.even_join import join_common_apart
 from smogwatch.llm.stored import stored
-from smogwatch.llm.words import grams, lists, scramble, utf8, word_hashes
+from smogwatch.llm.words import grams, lists, pieces, scramble, utf8, word_hashes
 
 MIN_WORDS = 30
 #: Most words of one sentence, and least words of a span.  With one word more, a span has two sentences at least.
 #: Any ``3 * SENTENCE_WORDS`` words hold a whole span.
 SENTENCE_WORDS = MIN_WORDS // 3
 SPAN_WORDS = SENTENCE_WORDS + 1
-#: Bytes of text that a task hashes at once.
-PIECE = 1 << 21
 _FACTOR = 0x9E3779B97F4A7C15
 
 #: A sentence with its closing marks and the white space after them.
@@ -124,22 +121,8 @@ class Windows:
         return np.split(values[picked], np.searchsorted(self.owner[picked], np.arange(1, n_texts)))
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches with no more text than ``PIECE``, or one row."""
-    for batch in batches:
-        start = size = 0
-        lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist()
-        for row, length in enumerate(lengths):
-            if size and size + length > PIECE:
-                yield batch.slice(start, row - start)
-                start, size = row, 0
-            size += length
-        if start < len(lengths):
-            yield batch.slice(start)
-
-
 def _hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _pieces(batches):
+    for batch in pieces(batches):
         windows = Windows(list(utf8(batch.column("text"))))
         first, _, spans = windows.spans()
         found = np.split(spans, np.searchsorted(windows.text_of[first], np.arange(1, batch.num_rows)))
@@ -147,7 +130,7 @@ def _hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _pieces(batches):
+    for batch in pieces(batches):
         windows = Windows(list(utf8(batch.column("text"))))
         first, last, spans = windows.spans()
         again = np.isin(spans, np.unique(batch.column("spans").flatten().to_numpy()).view(np.uint64))
@@ -196,7 +179,7 @@ def without(text: bytes, repeats: np.ndarray) -> tuple[bytes, int]:
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in pieces(batches):
         texts, counts = [], []
         for text, repeats in zip(utf8(batch.column("text")), batch.column("repeats")):
             count = 0

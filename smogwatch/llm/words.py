@@ -10,11 +10,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
+#: Bytes of text that a task works on at once.
+PIECE = 1 << 21
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
+def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches with no more text than ``PIECE`` bytes, or one row."""
+    for batch in batches:
+        start = size = 0
+        lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist()
+        for row, length in enumerate(lengths):
+            if size and size + length > PIECE:
+                yield batch.slice(start, row - start)
+                start, size = row, 0
+            size += length
+        if start < len(lengths):
+            yield batch.slice(start)
+
+
 def utf8(column: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
     """The values of a string column as bytes; null is an empty text."""
     for value in column.cast(pa.large_binary()):
