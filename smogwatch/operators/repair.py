@@ -7,9 +7,11 @@ which are dropped once the keys are right.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smogwatch.functions.clock import utc_date
+
 TS = "timestamp_utc"
 
 
@@ -31,13 +33,13 @@ def corrected_readings(readings: DataFrame, arrivals: DataFrame, locations: Data
 
     A reading cannot be stored before its instant.  If it seems so, by no more than
     ``offset_hours``, a local clock was stored as UTC.  Without a time of storing, the
-    instant stays.
+    instant stays.  Misspelt names are few beside the readings, so every task gets them all.
     """
     fixes = spelling_fixes(readings, locations)
     stored = arrivals.where("stored_at IS NOT NULL").select("ingest_seq", "stored_at")
     ahead = (F.col("stored_at") < F.col(TS)) & (F.col(TS) <= F.col("stored_at") + F.make_dt_interval(hours=F.lit(offset_hours)))
     early = F.coalesce(ahead, F.lit(False))
-    return readings.join(fixes, "city", "left").join(stored, "ingest_seq", "left").select(
+    return readings.join(F.broadcast(fixes), "city", "left").join(stored, "ingest_seq", "left").select(
         "ingest_seq", F.coalesce("right", "city").alias("city"), "aqi",
         F.when(early, F.col(TS) - F.make_dt_interval(hours=F.lit(offset_hours))).otherwise(F.col(TS)).alias(TS),
         (F.col("right").isNotNull() | early).alias("changed"), F.col(TS).alias("stored_utc"),
@@ -45,11 +47,13 @@ def corrected_readings(readings: DataFrame, arrivals: DataFrame, locations: Data
 
 
 def repair_status(corrected: DataFrame) -> DataFrame:
-    """Adds ``status``: ``removed`` for rows that repeat an earlier key, else ``corrected`` or ``kept``.
+    """Adds ``date`` and ``status``: ``removed`` for rows that repeat an earlier key, else ``corrected`` or ``kept``.
 
-    The first rows are found by an aggregate and matched by their number, which never
-    repeats.  So rows of a frequent key don't meet in one task.
+    The rows come out in ranges of days and instants, as a store keeps them.  So one
+    shuffle serves both the search for repeats and a later write.
     """
-    first = corrected.groupBy("city", TS).agg(F.min("ingest_seq").alias("ingest_seq")).select("ingest_seq", F.lit(True).alias("first"))
-    status = F.when(F.col("first").isNull(), "removed").when(F.col("changed"), "corrected").otherwise("kept")
-    return corrected.join(first, "ingest_seq", "left").withColumn("status", status).drop("first")
+    key = ["date", TS, "city"]
+    place = F.row_number().over(Window.partitionBy(*key).orderBy("ingest_seq", "changed"))
+    status = F.when(F.col("place") > 1, "removed").when(F.col("changed"), "corrected").otherwise("kept")
+    rows = corrected.withColumn("date", utc_date(F.col(TS))).repartitionByRange(*key)
+    return rows.withColumn("place", place).withColumn("status", status).drop("place")

@@ -161,10 +161,14 @@ def _clustered(df: DataFrame) -> DataFrame:
     well-filled files whose row groups carry tight time statistics.  Adaptive
     execution merges small ranges, so a small append writes one or two files.
     """
-    order = ["date"] + [c for c in ("timestamp_utc", "city") if c in df.columns]
+    order = _order(df)
     return df.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
+def _order(df: DataFrame) -> list[str]:
+    return ["date"] + [c for c in ("timestamp_utc", "city") if c in df.columns]
+
+
 def append(df: DataFrame, table: str) -> None:
     """Append rows that carry ``date``; stored files are never rewritten."""
     _configure(df.sparkSession)
@@ -178,9 +182,10 @@ def append_readings(rows: DataFrame, table: str) -> None:
     append(with_reading_date(rows), table)
 
 
-def _write_days(fresh: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+def _write_days(fresh: DataFrame, folder: str, mode: str = "errorifexists", in_ranges: bool = False) -> None:
     _configure(fresh.sparkSession)
-    _clustered(fresh).write.mode(mode).partitionBy("date").parquet(folder)
+    rows = fresh.sortWithinPartitions(*_order(fresh)) if in_ranges else _clustered(fresh)
+    rows.write.mode(mode).partitionBy("date").parquet(folder)
 
 
 def _switch(spark: SparkSession, table: str, day: dt.date | None, folder: str, stored: bool) -> None:
@@ -189,17 +194,19 @@ def _switch(spark: SparkSession, table: str, day: dt.date | None, folder: str, s
     spark.sql(f"ALTER TABLE {table} {part} SET LOCATION '{folder}'" if stored else f"ALTER TABLE {table} ADD {part} LOCATION '{folder}'")
 
 
-def replace_days(spark: SparkSession, table: str, fresh: DataFrame, days, taken: frozenset[str] | None = None) -> None:
+def replace_days(spark: SparkSession, table: str, fresh: DataFrame, days, taken: frozenset[str] | None = None,
+                 in_ranges: bool = False) -> None:
     """Replace every day in ``days`` with the rows of ``fresh``, which carry ``date``, oldest day first.
 
     A day without rows in ``fresh`` ends up empty.  Days not listed are untouched.  ``None``
     stands for rows without a date.  ``taken`` names the files that ``fresh`` was computed
-    from; rows in newer files of these days stay.
+    from; rows in newer files of these days stay.  With ``in_ranges``, each partition of ``fresh``
+    already holds a range of days and instants, and rows are written where they are.
     """
     days = {None if day is None else to_day(day) for day in days}
     columns = spark.table(table).columns
     run = f"{location(spark, table)}/_replaced/{uuid.uuid4().hex}"
-    _write_days(fresh.select(*columns), f"{run}/days")
+    _write_days(fresh.select(*columns), f"{run}/days", in_ranges=in_ranges)
     late = _files(spark, table, days) - taken if taken is not None else None
     if late:
         _write_days(with_reading_date(spark.read.schema(schemas.READINGS).parquet(*sorted(late))), f"{run}/days", "append")

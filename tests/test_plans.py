@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from smogwatch.operators import repair
 from smogwatch.plans import runs
 from smogwatch.sources import store
 from tests.fixtures import readings
@@ -51,3 +52,9 @@ def test_store_reads_prune_days(spark):
     days = {path.split("/date=", 1)[1].split("/", 1)[0] for path in df.inputFiles()}
     assert days == {"2025-03-25", "2025-03-26"}
     assert sorted(r["ingest_seq"] for r in df.collect()) == list(range(7, 19))
+
+
+def test_repair_finds_repeats_in_the_shuffle_that_orders_rows_for_the_store(spark):
+    corrected = readings(spark).selectExpr("*", "false AS changed", "timestamp_utc AS stored_utc")
+    plan = _plan(repair.repair_status(corrected))
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
