@@ -1,19 +1,5 @@
 """Intermediate tables in the folder that all executors share."""
 
-from __future__ import annotations
+from smogwatch.sources.checkpoint import stored
 
-from pyspark.sql import DataFrame
-
-from smogwatch.sources.checkpoint import scratch_path
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once and read it back.
-
-    Later steps then read a few compact columns instead of repeating the work,
-    also after an executor is lost.  The files stay under the checkpoint folder,
-    because the result is read lazily.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

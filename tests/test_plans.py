@@ -1,10 +1,12 @@
 """Physical plans: filters reach the scan, only needed columns are read, no Python outside the fetch."""
 
+import datetime as dt
 import os
 
 import pytest
 
-from smogwatch.operators import repair
+from smogwatch import schemas
+from smogwatch.operators import quality, repair
 from smogwatch.plans import runs
 from smogwatch.sources import store
 from tests.fixtures import readings
@@ -58,3 +60,15 @@ def test_repair_finds_repeats_in_the_shuffle_that_orders_rows_for_the_store(spar
     corrected = readings(spark).selectExpr("*", "false AS changed", "timestamp_utc AS stored_utc")
     plan = _plan(repair.repair_status(corrected))
     assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+
+
+def test_implausible_readings_move_rows_once(spark):
+    assert _plan(quality.implausible_readings(readings(spark))).count("Exchange hashpartitioning") == 1
+
+
+def test_hours_beside_midnight_count_for_a_typical_value(spark):
+    rows = [(1, "A", 50, dt.datetime(2025, 3, 1, 23, 10)), (2, "A", 52, dt.datetime(2025, 3, 1, 23, 40)),
+            (3, "A", 200, dt.datetime(2025, 3, 2, 0, 10)), (4, None, 200, None), (5, "A", 501, None)]
+    found = quality.implausible_readings(spark.createDataFrame(rows, schemas.READINGS)).collect()
+    assert {r["ingest_seq"]: (r["reason"], r["typical_aqi"]) for r in found} == {
+        1: (None, None), 2: (None, None), 3: ("jump", 52.0), 4: (None, None), 5: ("range", None)}
