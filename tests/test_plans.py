@@ -72,3 +72,8 @@ def test_hours_beside_midnight_count_for_a_typical_value(spark):
     found = quality.implausible_readings(spark.createDataFrame(rows, schemas.READINGS)).collect()
     assert {r["ingest_seq"]: (r["reason"], r["typical_aqi"]) for r in found} == {
         1: (None, None), 2: (None, None), 3: ("jump", 52.0), 4: (None, None), 5: ("range", None)}
+
+
+@pytest.mark.parametrize("of_keys", [quality.dedup_readings])
+def test_keys_are_grouped_in_partitions_of_bounded_size(spark, of_keys):
+    assert "REBALANCE_PARTITIONS" in _plan(of_keys(readings(spark)))
