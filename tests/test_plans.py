@@ -74,6 +74,7 @@ def test_hours_beside_midnight_count_for_a_typical_value(spark):
         1: (None, None), 2: (None, None), 3: ("jump", 52.0), 4: (None, None), 5: ("range", None)}
 
 
-@pytest.mark.parametrize("of_keys", [quality.dedup_readings, lambda rows: quality.counts_by_day(rows, "2025-03-26 10:30:00")])
+@pytest.mark.parametrize("of_keys", [quality.dedup_readings, quality.duplicate_count, quality.duplicates_by_day,
+                                     lambda rows: quality.counts_by_day(rows, "2025-03-26 10:30:00")])
 def test_keys_are_grouped_in_partitions_of_bounded_size(spark, of_keys):
     assert "REBALANCE_PARTITIONS" in _plan(of_keys(readings(spark)))
