@@ -26,7 +26,7 @@ from smogwatch.functions.clock import monday_of, use_utc, utc_date
 from smogwatch.functions.payload import OK, classify
 from smogwatch.functions.rounding import rounded_mean
 from smogwatch.functions.text import alert_message, redact_credentials
-from smogwatch.operators import ingest
+from smogwatch.operators import ingest, quality
 from smogwatch.sources import store
 from smogwatch.sources.checkpoint import pin
 
@@ -169,7 +169,7 @@ def _store_new_keys(batch: DataFrame, batch_id: int, table: str) -> set:
     A replayed batch finds its keys stored and appends nothing.
     """
     spark, days = batch.sparkSession, store.days_of(batch)
-    first = batch.groupBy("city", TS).agg(F.min_by("aqi", "ingest_seq").alias("aqi"), F.min("ingest_seq").alias("ingest_seq"))
+    first = quality.dedup_readings(batch)
     seen = store.read_days(spark, table, days).select(F.col("city").alias("_city"), F.col(TS).alias("_ts"))
     same = F.col("city").eqNullSafe(F.col("_city")) & F.col(TS).eqNullSafe(F.col("_ts"))
     fresh = store.with_reading_date(first.join(seen, same, "left_anti"))
