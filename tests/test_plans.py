@@ -78,3 +78,7 @@ def test_hours_beside_midnight_count_for_a_typical_value(spark):
                                      lambda rows: quality.counts_by_day(rows, "2025-03-26 10:30:00")])
 def test_keys_are_grouped_in_partitions_of_bounded_size(spark, of_keys):
     assert "REBALANCE_PARTITIONS" in _plan(of_keys(readings(spark)))
+
+
+def test_cells_of_keys_are_dealt_out_before_they_are_counted(spark):
+    assert "REPARTITION_BY_COL" in _plan(quality.duplicate_rows(readings(spark)))
