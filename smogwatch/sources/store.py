@@ -182,9 +182,12 @@ def append_readings(rows: DataFrame, table: str) -> None:
     append(with_reading_date(rows), table)
 
 
-def _write_days(fresh: DataFrame, folder: str, mode: str = "errorifexists", in_ranges: bool = False) -> None:
-    _configure(fresh.sparkSession)
-    rows = fresh.sortWithinPartitions(*_order(fresh)) if in_ranges else _clustered(fresh)
+def _write_days(fresh: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+    _write_ranges(_clustered(fresh), folder, mode)
+
+
+def _write_ranges(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+    _configure(rows.sparkSession)
     rows.write.mode(mode).partitionBy("date").parquet(folder)
 
 
@@ -206,7 +209,10 @@ def replace_days(spark: SparkSession, table: str, fresh: DataFrame, days, taken:
     days = {None if day is None else to_day(day) for day in days}
     columns = spark.table(table).columns
     run = f"{location(spark, table)}/_replaced/{uuid.uuid4().hex}"
-    _write_days(fresh.select(*columns), f"{run}/days", in_ranges=in_ranges)
+    if in_ranges:
+        _write_ranges(fresh.select(*columns).sortWithinPartitions(*_order(fresh)), f"{run}/days")
+    else:
+        _write_days(fresh.select(*columns), f"{run}/days")
     late = _files(spark, table, days) - taken if taken is not None else None
     if late:
         _write_days(with_reading_date(spark.read.schema(schemas.READINGS).parquet(*sorted(late))), f"{run}/days", "append")
