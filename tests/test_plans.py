@@ -80,5 +80,12 @@ def test_keys_are_grouped_in_partitions_of_bounded_size(spark, of_keys):
     assert "REBALANCE_PARTITIONS" in _plan(of_keys(readings(spark)))
 
 
+@pytest.mark.parametrize("of_keys", [quality.dedup_readings, quality.duplicate_count, quality.duplicates_by_day,
+                                     lambda rows: quality.counts_by_day(rows, "2025-03-26 10:30:00")])
+def test_rows_are_dealt_out_without_sorting_them_first(spark, of_keys):
+    plan = _plan(of_keys(readings(spark)))
+    assert "hashpartitioning(ingest_seq" in plan and "RoundRobinPartitioning" not in plan
+
+
 def test_cells_of_keys_are_dealt_out_before_they_are_counted(spark):
     assert "REPARTITION_BY_COL" in _plan(quality.duplicate_rows(readings(spark)))
