@@ -14,11 +14,13 @@ a Hive metastore.  ``attach`` brings the files of a table into a new catalog.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import threading
 import time
 import uuid
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from random import SystemRandom
 from urllib.parse import unquote
 
@@ -144,6 +146,32 @@ def hold_days(spark: SparkSession, table: str, days: Iterable[dt.date | None]) -
     return spark.read.schema(schemas.READINGS).parquet(*sorted(taken)), taken
 
 
+# Partitions ------------------------------------------------------------------
+
+# Rows that one task groups or sorts at most, give or take the spread of a hash.
+TASK_ROWS = 1 << 21
+PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def enough_partitions(rows: DataFrame) -> Iterator[None]:
+    """Until the block ends, shuffle in as many partitions as ``rows`` need.
+
+    The session's own number is fixed, so with it a task's memory grows with the table.
+    It stays when it is high enough.  Only what runs inside the block is affected.
+    """
+    conf = rows.sparkSession.conf
+    own, needed = conf.get(PARTITIONS), math.ceil(rows.count() / TASK_ROWS)
+    if needed <= int(own):
+        yield
+        return
+    conf.set(PARTITIONS, needed)
+    try:
+        yield
+    finally:
+        conf.set(PARTITIONS, own)
+
+
 # Writes ----------------------------------------------------------------------
 
 def with_reading_date(readings: DataFrame) -> DataFrame:
@@ -241,7 +269,8 @@ def store_readings(readings: DataFrame, table: str) -> DataFrame:
     """Write readings as a stored table, replacing what it holds; returns rows per stored day."""
     spark = readings.sparkSession
     create(spark, table, schemas.READINGS)
-    replace_store(spark, table, with_reading_date(readings))
+    with enough_partitions(readings):
+        replace_store(spark, table, with_reading_date(readings))
     spark.catalog.refreshTable(table)
     return spark.table(table).groupBy("date").agg(F.count(F.lit(1)).cast("long").alias("rows"))
 

@@ -173,7 +173,8 @@ def _store_new_keys(batch: DataFrame, batch_id: int, table: str) -> set:
     seen = store.read_days(spark, table, days).select(F.col("city").alias("_city"), F.col(TS).alias("_ts"))
     same = F.col("city").eqNullSafe(F.col("_city")) & F.col(TS).eqNullSafe(F.col("_ts"))
     fresh = store.with_reading_date(first.join(seen, same, "left_anti"))
-    store.append(pin(fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))), table)
+    with store.enough_partitions(batch):
+        store.append(pin(fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))), table)
     store.merge_files(spark, table, days)
     return days
 

@@ -1,6 +1,7 @@
 """Jobs that write: appends, keyed inserts, purges, day replacement, backfill and the nightly run."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,6 +82,21 @@ def test_validate_and_clean_keeps_purge_when_strict_fails(spark, stored):
     assert after.where("aqi < 0").count() == 1
 
 
+@pytest.mark.parametrize("job", [jobs.purge_duplicates, lambda *args: jobs.validate_and_clean(*args, AS_OF, strict=False)])
+def test_keys_are_grouped_in_as_many_partitions_as_the_rows_need(spark, stored, monkeypatch, job):
+    plans, own = [], spark.conf.get("spark.sql.shuffle.partitions")
+
+    def pin(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df.checkpoint()
+
+    monkeypatch.setattr(jobs, "pin", pin)
+    monkeypatch.setattr(store, "TASK_ROWS", 1, raising=False)
+    job(spark, stored)
+    assert re.search(r"hashpartitioning\(city#\d+, timestamp_utc#\d+, 18\)", plans[0])
+    assert spark.conf.get("spark.sql.shuffle.partitions") == own
+
+
 def test_refresh_replaces_one_day_and_clears_empty_days(spark, stored, tmp_path):
     rollup_root = store.new_table("rollup")
     stale = spark.createDataFrame(
